@@ -31,15 +31,15 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on, or null if its quoting is broken."""
+    """The texts of a line's fields, or null if its quoting is broken. An empty field is null unless quoted."""
     closed = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         matches(closed, f"(?:(?:{_FIELD}),)++"), F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"))
     )
+    return F.transform(fields, _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field. An empty field is null unless it is quoted."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 

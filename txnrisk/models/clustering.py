@@ -30,7 +30,7 @@ def cluster_users(users: DataFrame, columns: Sequence[str], clusters: int = CLUS
         for name in columns
     )
     found = users.selectExpr("count(*) AS users", *summaries).first()
-    if not found.users:
+    if not any(found[name].varies for name in columns):
         return users.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     axes = (
         (F.log1p(name) - found[name].mean) / found[name].deviation if found[name].varies else F.lit(0.0)

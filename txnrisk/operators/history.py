@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import round_half_even
 from txnrisk.functions.times import whole_minutes
 from txnrisk.operators.frames import long_form
-from txnrisk.operators.slicing import Measure, Slicing, lookup, position
+from txnrisk.operators.slicing import SLICE, Measure, Slicing, lookup, position
 from txnrisk.sources.scratch import stage, stage_if_large
 
 ORDER = ("transaction_date", "id")
@@ -40,17 +40,19 @@ def with_history(
         raise ValueError(f"unknown history measures {sorted(unknown)}; choose from {MEASURES}")
     slicing = slice_histories(payments)
     counted = {name: column for name, column in DISTINCT_COUNTS.items() if name in measures}
-    rows = _mark_first_uses(payments, slicing, list(counted.values()))
+    rows = slicing.number(payments)
+    if slicing.has_cuts and counted:
+        rows = rows.unionByName(stage(_reminders(rows, slicing, list(counted.values()))), allowMissingColumns=True)
     rows = slicing.measure(
         rows,
         accounts,
-        txn_count=position(),
+        txn_count=Measure("sum", F.isnotnull("id").cast("int")),
         rolling_sum=Measure("sum", F.col("amount_usd")),
         _previous_date=Measure("max", F.col("transaction_date"), "before"),
         **{name: _distinct_so_far(slicing, column) for name, column in counted.items()},
     )
     pause = whole_minutes(F.col("_previous_date"), F.col("transaction_date"))
-    rows = rows.withColumns(
+    rows = rows.where("id IS NOT NULL").withColumns(
         {
             "time_since_last_transaction": F.coalesce(pause, F.lit(0)),
             "rolling_avg": round_half_even(F.col("rolling_sum") / F.col("txn_count"), 2),
@@ -60,26 +62,27 @@ def with_history(
     return rows.select(*payments.columns, *attributes, *measures)
 
 
-def _mark_first_uses(payments: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
-    """In cut histories, list on each row the columns whose value the user had not used before.
+def _reminders(numbered: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
+    """Extra rows that tell each slice of a cut history which of its values an earlier slice has had.
 
-    A slice cannot see that for itself, because the value may have occurred in an earlier one.
+    There is one per slice and value. Having no time and no id, it sorts before the transactions. If the
+    value is old, the reminder holds it and so takes its first use away. If it is new, ``_new_in`` names
+    its column, so that later slices can count it.
     """
-    if not (slicing.has_cuts and columns):
-        return payments
-    firsts = first_uses(payments.where(slicing.is_cut), columns)
-    marks = firsts.groupBy(F.col("first_id").alias("id")).agg(F.collect_list("feature").alias("_first_use_of"))
-    return payments.join(stage(marks), "id", "left")
+    values = long_form({name: F.col(name) for name in columns})
+    used = numbered.where(slicing.is_cut).select(*slicing.keys, values).where("value IS NOT NULL").distinct()
+    is_new = F.col(SLICE) == F.min(SLICE).over(Window.partitionBy("user_id", "feature", "value"))
+    return used.withColumn("is_new", is_new).selectExpr(
+        *slicing.keys,
+        *(f"if(feature = '{name}' AND NOT is_new, value, NULL) AS {name}" for name in columns),
+        "if(is_new, feature, NULL) AS _new_in",
+    )
 
 
 def _distinct_so_far(slicing: Slicing, column: str) -> Measure:
     """Count first uses, which takes constant memory where a running set of the values would not."""
-    first_in_slice = F.col(column).isNotNull() & (F.row_number().over(slicing.window(column)) == 1)
-    if not slicing.has_cuts:
-        return Measure("sum", first_in_slice.cast("int"))
-    marked = F.coalesce(F.array_contains("_first_use_of", column), F.lit(False))
-    is_first = F.when(slicing.is_cut, marked).otherwise(first_in_slice)
-    return Measure("sum", is_first.cast("int"), value_if_cut=marked.cast("int"))
+    is_first = F.isnotnull("id") & F.isnotnull(column) & (F.row_number().over(slicing.window(column)) == 1)
+    return Measure("sum", is_first.cast("int"), slice_value=(F.col("_new_in") == column).cast("int"))
 
 
 def history_table(payments: DataFrame) -> DataFrame:

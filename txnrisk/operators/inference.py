@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.csv_text import VALUE_FORMS, matches, parse_value, split_fields, unquote
+from txnrisk.functions.csv_text import VALUE_FORMS, matches, parse_value, split_fields
 
 _COLUMN = ("batch_id", "table_name", "width", "ordinal")
 
 
 def _cells(lines: DataFrame) -> DataFrame:
-    """One row per field of each line that is properly quoted. ``width`` is the line's number of fields."""
+    """One row per field. ``width`` is the line's number of fields, and null if its quoting is broken."""
     split = lines.select("batch_id", "table_name", split_fields(F.col("line")).alias("fields"))
-    cells = split.select("batch_id", "table_name", F.array_size("fields").alias("width"), F.posexplode("fields"))
-    return cells.withColumns({"ordinal": F.col("pos") + 1, "text": unquote(F.col("col"))}).select(*_COLUMN, "text")
+    cells = split.select("batch_id", "table_name", F.array_size("fields").alias("width"), F.posexplode_outer("fields"))
+    return cells.withColumns({"ordinal": F.col("pos") + 1, "text": F.col("col")}).select(*_COLUMN, "text")
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -24,20 +24,20 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     width without sending a whole file to one task.
     """
     text = F.col("text")
+    number_kind = F.when(F.isnull(parse_value(text, "bigint")), "double").otherwise("bigint")
     kind = (
         F.when(F.coalesce(text, F.lit("")) == "", None)
-        .when(F.isnotnull(parse_value(text, "bigint")), "bigint")
-        .when(matches(text, VALUE_FORMS["double"]), "double")
-        .when(matches(text, "(?i:true|false)"), "boolean")
+        .when(matches(text, VALUE_FORMS["double"]), number_kind)
+        .when(F.lower(text).isin("true", "false"), "boolean")
         .otherwise("string")
     )
     kinds = _cells(lines.where("line_no > 1")).groupBy(*_COLUMN, kind.alias("kind")).count()
-    headers = _cells(lines.where("line_no = 1")).withColumnRenamed("text", "column_name")
+    headers = _cells(lines.where("line_no = 1")).where("width IS NOT NULL").withColumnRenamed("text", "column_name")
 
-    def all_among(*names: str):
+    def all_among(*names: str) -> Column:
         return F.bool_and(F.col("kind").isin(*names))
 
-    def values(condition):
+    def values(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     return (

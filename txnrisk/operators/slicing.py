@@ -8,6 +8,7 @@ extremes across them. Small groups stay whole. The cuts only affect balance: any
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from txnrisk.session import is_small, shuffle_partitions
 
@@ -24,7 +25,7 @@ SLICE = "_slice"
 MIN_ROWS_SETTING = "spark.txnrisk.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 # Slices grow with the data instead of multiplying. That bounds the sample, the cuts and the summary.
-MAX_SLICES = 50_000
+MAX_SLICES = 30_000
 SAMPLES_PER_SLICE = 32
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -36,14 +37,14 @@ _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max"
 class Measure:
     """An aggregate of ``value`` over part of a row's group: ``so_far`` includes the row itself.
 
-    If ``value`` is itself a window expression, ``value_if_cut`` must give the same for the rows of cut
-    groups without one.
+    If ``value`` is itself a window expression, ``slice_value`` must do without one, and have the same
+    aggregate over each slice of a cut group.
     """
 
     aggregate: Literal["sum", "min", "max"]
     value: Column
     over: Literal["so_far", "before", "after", "all"] = "so_far"
-    value_if_cut: Column | None = None
+    slice_value: Column | None = None
 
 
 def position() -> Measure:
@@ -57,63 +58,54 @@ def group_size() -> Measure:
 
 @dataclass(frozen=True)
 class Slicing:
-    """How the groups of ``by``, each ascending in ``order``, are cut. ``order`` is unique in a group."""
+    """How the groups of ``by``, each ascending in ``order``, are cut. ``order`` is unique in a group.
+
+    ``number`` adds each row's slice, and ``repeat`` repeats a row for every slice of its group.
+    """
 
     by: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: Column | None = None
-    slice_of_row: Column | None = None
-    slices_of_group: Column | None = None
+    number: Callable[[DataFrame], DataFrame] = lambda df: df
+    repeat: Callable[[DataFrame], DataFrame] = lambda df: df
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slicing:
         """Find the large groups and their cuts in a sample. ``df`` should be cheap to scan."""
-        whole = cls(tuple(by), tuple(order))
-        if is_small(df):
-            return whole
-        rows = df.count()
-        least = int(df.sparkSession.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(least, math.ceil(rows / MAX_SLICES))
-        if rows <= 2 * slice_rows:
-            return whole
-
         # Groups are known by a hash. Two that collide share their cuts, which does no harm.
         group_sql = f"xxhash64({', '.join(by)})"
-        group = F.expr(group_sql)
-        every = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = df.select(group.alias("_group"), *order).sample(every / slice_rows, seed=0)
-        place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
-        count, groups, cuts_json = (
-            sample.withColumn("_place", place)
-            .where(F.col("_place") % every == 0)
-            .agg(
-                F.count("*"),
-                F.collect_set("_group"),
-                F.to_json(F.collect_list(F.struct(*sample.columns)), _EXACT_JSON),
-            )
-            .first()
-        )
-        if not count:
-            return whole
-
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema), _EXACT_JSON))
-        is_cut = F.expr(f"{group_sql} IN ({', '.join(f'{value}L' for value in groups)})")
-        own = _count_leading(cuts, count, lambda cut: cut < F.struct(group.alias("_group"), *order))
-        first = _count_leading(cuts, count, lambda cut: cut["_group"] < group)
-        last = _count_leading(cuts, count, lambda cut: cut["_group"] <= group)
-        return cls(
-            whole.by,
-            whole.order,
-            is_cut,
-            slice_of_row=F.coalesce(F.when(is_cut, own), F.lit(0)),
-            slices_of_group=F.when(is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(0))),
-        )
+        place = [F.expr(group_sql).alias("_group"), *order]
+        cuts = [] if is_small(df) else _sample_cuts(df.select(*place))
+        if not cuts:
+            return cls(tuple(by), tuple(order))
+        levels = _search_levels(cuts, df.select(*place).schema)
+        groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts}))
+        is_cut = F.expr(f"{group_sql} IN ({groups})")
+
+        def number(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("_place", F.when(is_cut, F.struct(*place)))
+            return _count_cuts(rows, SLICE, levels, lambda cut: cut < F.col("_place")).drop("_place")
+
+        def repeat(rows: DataFrame) -> DataFrame:
+            spans = rows.withColumn("_group", F.when(is_cut, F.expr(group_sql)))
+            spans = _count_cuts(spans, "_first", levels, lambda cut: cut["_group"] < F.col("_group"))
+            spans = _count_cuts(spans, "_last", levels, lambda cut: cut["_group"] <= F.col("_group"))
+            return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
+
+        return cls(tuple(by), tuple(order), is_cut, number, repeat)
 
     @classmethod
     def of_hashes(cls, spark: SparkSession, by: Sequence[str], order: Sequence[str]) -> Slicing:
         """Cut a fixed handful of groups that are ordered by a 64-bit hash. This needs no look at the data."""
         bits = min(2 * shuffle_partitions(spark), MAX_SLICES // 2).bit_length()
-        return cls(tuple(by), tuple(order), F.lit(True), F.shiftright(order[0], 64 - bits))
+        every_slice = F.sequence(F.lit(-(2 ** (bits - 1))), F.lit(2 ** (bits - 1) - 1))
+        return cls(
+            tuple(by),
+            tuple(order),
+            F.lit(True),
+            number=lambda rows: rows.withColumn(SLICE, F.shiftright(order[0], 64 - bits)),
+            repeat=lambda rows: rows.withColumn(SLICE, F.explode(every_slice)),
+        )
 
     @property
     def has_cuts(self) -> bool:
@@ -123,15 +115,10 @@ class Slicing:
     def keys(self) -> list[str]:
         return [*self.by, SLICE] if self.has_cuts else list(self.by)
 
-    def _numbered(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(SLICE, self.slice_of_row) if self.has_cuts else df
-
     def _joined(self, numbered: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         if is_small(dimension):
             return numbered.join(F.broadcast(dimension), list(self.by), how)
-        if self.has_cuts:
-            dimension = dimension.withColumn(SLICE, F.explode(self.slices_of_group))
-        return numbered.join(dimension, self.keys, how)
+        return numbered.join(self.repeat(dimension), self.keys, how)
 
     def window(self, *also_by: str) -> WindowSpec:
         """The ordered rows of one slice, divided further by the given columns."""
@@ -139,11 +126,11 @@ class Slicing:
 
     def join(self, df: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with one row per group: broadcast if it is small, else repeated for each slice."""
-        return self._joined(self._numbered(df), dimension, how).drop(SLICE)
+        return self._joined(self.number(df), dimension, how).drop(SLICE)
 
     def measure(self, df: DataFrame, dimension: DataFrame | None = None, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, and left-join ``dimension``, all on a single shuffle of ``df``."""
-        numbered = self._numbered(df)
+        numbered = df if SLICE in df.columns else self.number(df)
         rows = numbered.repartition(*self.keys).withColumns(
             {
                 name: _AGGREGATES[measure.aggregate](measure.value).over(_frame(measure.over, self.keys, self.order))
@@ -161,7 +148,7 @@ class Slicing:
         in_slice, elsewhere, completed = [], [], {}
         for name, measure in measures.items():
             aggregate, carried = _AGGREGATES[measure.aggregate], f"_carried_{name}"
-            value = measure.value if measure.value_if_cut is None else measure.value_if_cut
+            value = measure.value if measure.slice_value is None else measure.slice_value
             slices = _frame("before" if measure.over == "so_far" else measure.over, self.by, [SLICE])
             combine = F.coalesce if measure.over == "all" else _COMBINERS[measure.aggregate]
             in_slice.append(aggregate(value).alias(name))
@@ -204,11 +191,31 @@ def _frame(over: str, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _count_leading(items: Column, size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: the number of leading items of a sorted array for which a condition holds."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(holds(F.try_element_at(items, found + step)), found + step).otherwise(found),
-    )
+def _sample_cuts(places: DataFrame) -> list[dict]:
+    """Sorted rows of ``places`` that lie about a slice apart within their ``_group``; none for small groups."""
+    rows = places.count()
+    least = int(places.sparkSession.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    slice_rows = max(least, math.ceil(rows / MAX_SLICES))
+    if rows <= 2 * slice_rows:
+        return []
+    every = min(SAMPLES_PER_SLICE, slice_rows)
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy(*places.columns[1:]))
+    cuts = places.sample(every / slice_rows, seed=0).withColumn("_rank", rank).where(F.col("_rank") % every == 0)
+    in_order = F.sort_array(F.collect_list(F.struct(*places.columns)))
+    return json.loads(cuts.agg(F.to_json(in_order, _EXACT_JSON)).first()[0])
+
+
+def _search_levels(cuts: list[dict], schema: StructType) -> list[Column]:
+    """The cuts as a balanced search tree, with one constant array for each of its levels."""
+    steps = (2**bit for bit in reversed(range(len(cuts).bit_length())))
+    levels = (json.dumps(cuts[step - 1 :: 2 * step]) for step in steps)
+    return [F.from_json(F.lit(level), ArrayType(schema), _EXACT_JSON) for level in levels]
+
+
+def _count_cuts(df: DataFrame, name: str, levels: list[Column], is_passed: Callable[[Column], Column]) -> DataFrame:
+    """Add the number of cuts that a row has passed. One projection per level keeps the search in generated code."""
+    df, node = df.withColumn(name, F.lit(0)), F.col(name)
+    for level in levels:
+        df = df.withColumn(name, node * 2 + F.when(is_passed(F.get(level, node)), 1).otherwise(0))
+    # Exploding one value hides the steps from the optimizer, which would expand them into 2^levels terms.
+    return df.withColumn(name, F.explode(F.array(node)))

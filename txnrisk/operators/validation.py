@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.csv_text import parse_value, split_fields, unquote
+from txnrisk.functions.csv_text import parse_value, split_fields
 from txnrisk.operators.frames import union_all
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.layouts import Field, Layout
@@ -44,7 +44,7 @@ def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
         .select(
             *lines.columns,
             (F.array_size(fields) == len(layout.fields)).alias("well_formed"),
-            *(unquote(F.get(fields, i)).alias(f"text_{field.name}") for i, field in enumerate(layout.fields)),
+            *(F.get(fields, i).alias(f"text_{field.name}") for i, field in enumerate(layout.fields)),
         )
     )
     text = {field: F.col(f"text_{field.name}") for field in layout.fields}
@@ -56,7 +56,7 @@ def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
         F.expr(f"struct({', '.join(f'value_{name} AS {name}' for name in layout.columns)}) AS record"),
         F.lit(layout.key).cast("string").alias("key_column"),
         (F.col(f"value_{layout.key}") if layout.key else F.lit(None)).cast("string").alias("key"),
-        F.when(F.col("well_formed"), F.nullif(faults, F.lit(""))).otherwise("*:malformed").alias("faults"),
+        F.nullif(F.when(F.col("well_formed"), faults).otherwise("*:malformed"), F.lit("")).alias("faults"),
     )
 
 

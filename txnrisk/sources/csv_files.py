@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from txnrisk.operators.slicing import Measure, Slicing, lookup
 from txnrisk.session import shuffle_partitions
@@ -52,8 +52,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read any headed CSV files, with types inferred from all rows. Times stay without a zone."""
-    moment = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
-    return spark.read.options(**DIALECT, multiLine=True, inferSchema=True, timestampNTZFormat=moment).csv(path)
+    reader = spark.read.options(**DIALECT, multiLine=True)
+    schema = StructType()
+    for field in reader.csv(path, inferSchema=True).schema:
+        schema.add(field.name, TimestampNTZType() if field.dataType == TimestampType() else field.dataType)
+    return reader.schema(schema).csv(path)
 
 
 def number_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:

@@ -36,7 +36,7 @@ def split_by_hand(line):
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(letters) for size in range(8) for letters in itertools.product('",a', repeat=size)]
     lines += ['\\",a', '"\\",a', ' "a"', '"a" ', '"é,\n茶",😀\n', '"' + '""x' * 50_000 + '"', "a," * 50_000 + '""']
-    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields(F.col("line")))
+    found = spark.createDataFrame(lines, "string").select("value", split_fields(F.col("value")))
     assert dict(found.collect()) == {line: split_by_hand(line) for line in lines}
 
 

@@ -18,7 +18,8 @@ def test_quartiles_are_real_values_within_the_rank_error(spark, data_dir):
     exact = sql_frame(
         data_dir,
         f"""SELECT amount_usd, birth_year, failed_sign_in_attempts, time_since_last_transaction, rolling_sum
-            FROM ({history_sql.HISTORY_FEATURES}) h JOIN transactions USING (id) LEFT JOIN users u ON u.id = h.user_id""",
+            FROM ({history_sql.HISTORY_FEATURES}) h JOIN transactions USING (id)
+            LEFT JOIN users u ON u.id = h.user_id""",
     )
     found = estimates.approx_feature_quantiles(spark, data_dir).collect()
     assert {(row.feature, row.quartile) for row in found} == {(name, q) for name in exact for q in (1, 2, 3)}

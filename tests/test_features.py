@@ -70,6 +70,9 @@ def test_first_use_ranks_can_fall(spark, data_dir):
     assert column(rows, "currency_rank") == [1, 2, 1, 3, 1, 1, 1]
     assert column(rows, "country_rank") == [1, None, 2, 1, None, 1, 1]
     assert column(rows, "country_rank_filled") == [1.0, 1.0, 2.0, 1.0, 1.0, 1.0, 1.0]
+    table = features.feature_table(spark, data_dir, first_use_ranks=True).collect()
+    assert column(table, "currencies_used") == column(rows, "currency_rank")
+    assert column(table, "merch_countries_used") == column(rows, "country_rank_filled")
 
 
 def test_a_first_row_is_never_the_same_as_the_previous(spark, data_dir):
@@ -101,8 +104,12 @@ def test_vectors_hold_the_numbers_and_one_indicator_per_feature(spark, data_dir,
         assert {names[i]: value for i, value in enumerate(row.features.toArray()) if value} == expected
 
 
-def test_refresh_redoes_touched_users_only_and_survives_a_stop(spark, tmp_path, monkeypatch):
-    feed = [message(1, "t1", "d", "2023-12-01"), message(2, "late", "a", "2023-06-01"), message(3, "t6", "c", state=None)]
+def test_refresh_rewrites_affected_rows_only_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    feed = [
+        message(1, "t3", "d", "2023-12-01"),
+        message(2, "late", "a", "2024-01-01 00:02:00", currency="EUR"),
+        message(3, "t6", "c", state=None),
+    ]
     data_dir, out_dir = write_tables(tmp_path, transactions=TRANSACTIONS, transaction_feed=feed), str(tmp_path / "out")
     upsert = Table.upsert
 
@@ -118,4 +125,4 @@ def test_refresh_redoes_touched_users_only_and_survives_a_stop(spark, tmp_path,
         refreshed = history.incremental_history_features(spark, data_dir, out_dir)
         assert_matches_sql(refreshed, data_dir, history_sql.REFRESHED_HISTORY_FEATURES)
     written = spark.read.parquet(Warehouse(spark, out_dir).versions("history_features").latest().path)
-    assert {row.user_id for row in written.collect()} == {"a", "d"}
+    assert {row.id for row in written.collect()} == {"late", "t3", "t4"}

@@ -2,14 +2,32 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, landed_file, message, transaction, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    landed_file,
+    message,
+    transaction,
+    write_table,
+    write_tables,
+)
 from txnrisk.plans import loading, loading_sql
 from txnrisk.sources.csv_files import landed_lines
 from txnrisk.sources.layouts import COUNTRIES, CURRENCY_DETAILS, FRAUDSTERS, Field, Layout
 from txnrisk.sources.warehouse import Warehouse
 
 HEADER = "CCY,EXPONENT,IS_CRYPTO"
-FAULTY_FILE = (HEADER, "GBP,2,False", "GBP,2,f", "BTC,,1", "EUR,two,", "MUCHTOOLONGCODE,2,0", "", 'U"SD,2,0', 'EUR,"2",n')
+FAULTY_FILE = (
+    HEADER,
+    "GBP,2,False",
+    "GBP,2,f",
+    "BTC,,1",
+    "EUR,two,",
+    "MUCHTOOLONGCODE,2,0",
+    "",
+    'U"SD,2,0',
+    'EUR,"2",n',
+)
 
 
 def uuid(number):
@@ -96,7 +114,8 @@ def test_ingest_steps_are_optional_and_a_later_run_adds_only_new_files(spark, tm
     assert table.read().count() == 0
     assert run(first, drop=False, create=False) == {5: ("loaded", 1)}
 
-    later = landed_file(1, "currency_details", HEADER, "GBP,9,f") + landed_file(6, "currency_details", HEADER, "EUR,2,f")
+    later = landed_file(1, "currency_details", HEADER, "GBP,9,f")
+    later += landed_file(6, "currency_details", HEADER, "EUR,2,f")
     second = write_tables(tmp_path / "second", csv_lines=later)
     for _ in range(2):
         assert run(second, drop=False) == {1: ("conflict", 0), 6: ("loaded", 1)}
@@ -107,7 +126,8 @@ def test_ingest_steps_are_optional_and_a_later_run_adds_only_new_files(spark, tm
 
 
 def test_append_keeps_stored_rows_and_can_be_repeated(spark, tmp_path):
-    lines = landed_file(3, "transactions", "header", transaction_line(uuid(1).upper()), transaction_line(uuid(2)), "cut")
+    records = (transaction_line(uuid(1).upper()), transaction_line(uuid(2)), "cut")
+    lines = landed_file(3, "transactions", "header", *records)
     data_dir = write_tables(tmp_path, transactions=[transaction(uuid(1), "a", amount=77)], csv_lines=lines)
     out_dir = str(tmp_path / "out")
     for _ in range(2):

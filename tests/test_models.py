@@ -148,8 +148,9 @@ def test_the_production_model_survives_saving(spark):
 def test_importance_counts_the_splits_of_the_saved_trees(spark, data_dir, tmp_path):
     found = sorted(training.feature_importance(spark, data_dir, str(tmp_path), trees=2).collect())
     model = FraudModel.load(Warehouse(spark, str(tmp_path)).versions(training.WEIGHTED_MODEL))
-    (scorer,), names = model.scorers, dict(model.vocabulary.input_names().collect())
-    splits = Counter(names[scorer.inputs[int(i)]] for i in re.findall(r"If \(feature (\d+)", scorer.trees.toDebugString))
+    (scorer,), names = model.scorers, dict(model.encoder.vocabulary.input_names().collect())
+    tested = re.findall(r"If \(feature (\d+)", scorer.trees.toDebugString)
+    splits = Counter(names[scorer.inputs[int(place)]] for place in tested)
     ranked = sorted(splits.items(), key=lambda item: (-item[1], item[0]))[:10]
     assert found == [(place, name, count, splits.total()) for place, (name, count) in enumerate(ranked, 1)]
 
@@ -178,7 +179,7 @@ def test_nothing_is_learned_from_held_out_users(spark, tmp_path):
     tables = read_tables(spark, write_tables(tmp_path, transactions=payments, users=users), "transactions", "users")
     data = TrainingData.split_by_users(*tables)
     train = data.features.where("split = 'train'").toPandas()
-    levels = data.vocabulary.levels.where("feature = 'currency' AND category IS NOT NULL").collect()
+    levels = data.encoder.vocabulary.levels.where("feature = 'currency' AND category IS NOT NULL").collect()
     assert len(train) == 8 and {row.category for row in levels} == set(train.user_id)
     assert data.statistics.medians["birth_year"] == train.birth_year.median()
 
@@ -192,7 +193,8 @@ def test_without_any_fraud_everything_is_called_normal(spark, tmp_path, job):
 def test_report_compares_five_models_on_the_same_test_rows(spark, data_dir, tmp_path):
     figures = report.analysis_report(spark, data_dir, str(tmp_path), TREES, **SMALL_SEARCH).toPandas()
     assert not figures.duplicated(["section", "item", "metric"]).any()
-    assert {"user_classes", "correlations", "reliability", "thresholds", "importance", "outcomes"} < set(figures.section)
+    sections = {"user_classes", "correlations", "reliability", "thresholds", "importance", "outcomes"}
+    assert sections < set(figures.section)
 
     warehouse = Warehouse(spark, str(tmp_path))
     scores = warehouse.table("test_scores").read().toPandas()

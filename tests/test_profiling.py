@@ -11,7 +11,8 @@ from txnrisk.sources.layouts import LAYOUTS
 
 
 def correlations_by_numpy(data_dir):
-    rows = sql_frame(data_dir, f"FROM ({features_sql.TRAINING_TABLE}) WHERE user_id IN ({features_sql.TRAINABLE_USERS})")
+    query = f"FROM ({features_sql.TRAINING_TABLE}) WHERE user_id IN ({features_sql.TRAINABLE_USERS})"
+    rows = sql_frame(data_dir, query)
     variables = {name: rows[name].astype(float) for name in NUMERIC}
     variables = {name: values - values.min() for name, values in variables.items()}
     for name in ("transaction_state", "entry_method", "type", "source", "kyc", "terms_version"):

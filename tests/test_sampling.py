@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, sql_frame, write_table
+from txnrisk.models.encoder import Encoder
 from txnrisk.operators import sampling as draws
 from txnrisk.plans import sampling, steps, steps_sql
 from txnrisk.sources.warehouse import Warehouse
@@ -43,7 +44,7 @@ def test_a_fifth_of_each_user_is_held_out_and_the_sets_are_written(spark, data_d
         written = warehouse.table(f"{split}_set").read().collect()
         assert {row.id for row in written} == set(rows.index[rows.split == split])
         widths |= {row.features.size for row in written}
-    assert widths == {12 + spark.read.parquet(warehouse.versions("encoding").latest().path).count()}
+    assert widths == {12 + Encoder.read(spark, warehouse.versions("encoding").latest().path).vocabulary.levels.count()}
 
     alone = steps.stratified_split(spark, data_dir).toPandas().set_index("id")
     assert alone.split.to_dict() == rows.split[rows.split.isin(["train", "test"])].to_dict()
@@ -92,7 +93,13 @@ def test_holdout_puts_a_fifth_of_each_class_of_users_on_the_test_side(spark, dat
 
 @pytest.mark.parametrize(
     "job",
-    [steps.stratified_split, steps.seeded_shuffle, sampling.undersample, sampling.stratified_folds, sampling.user_holdout_split],
+    [
+        steps.stratified_split,
+        steps.seeded_shuffle,
+        sampling.undersample,
+        sampling.stratified_folds,
+        sampling.user_holdout_split,
+    ],
 )
 def test_draws_depend_on_the_seed_but_not_on_order_or_plan(spark, tmp_path, request, job):
     original = data_folder("sf0.001")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, transaction, user, write_tables
 from txnrisk.plans import exports, features_sql
-from txnrisk.sources import database, scratch, warehouse
+from txnrisk.sources import database, files, scratch, warehouse
 from txnrisk.sources.database import Database
 from txnrisk.sources.warehouse import Warehouse
 
@@ -62,6 +62,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = scratch.stage(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.stage(outside).inputFiles()
+    assert outside.count() == 3 and not any(files.exists(spark, path) for path in inside)
+
+
 def test_database_keeps_odd_values_and_replaces_an_older_table(spark, tmp_path):
     users = [
         user("a", phone_country="É|" * 150, kyc="", terms_version=date(2024, 3, 10), has_email=False),

@@ -44,7 +44,8 @@ def cluster_users(users: DataFrame, columns: Sequence[str], clusters: int = CLUS
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
 
     members = model.transform(points)
-    means = members.groupBy("cluster").agg(F.array(*(F.avg(F.get("point", i)) for i in range(len(columns)))).alias("mean"))
+    mean_point = F.array(*(F.avg(F.get("point", i)) for i in range(len(columns))))
+    means = members.groupBy("cluster").agg(mean_point.alias("mean"))
     distance = F.expr(f"sqrt({' + '.join(f'pow(point[{i}] - mean[{i}], 2)' for i in range(len(columns)))})")
     # One row per cluster.
     return members.join(F.broadcast(means), "cluster").select(*users.columns, "cluster", distance.alias("distance"))

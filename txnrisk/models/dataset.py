@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.models.encoder import Encoder
 from txnrisk.operators import cleaning, sampling
 from txnrisk.operators.encoding import Vocabulary
 from txnrisk.operators.features import FEATURE_COLUMNS, FeatureStatistics, describe
@@ -79,13 +80,13 @@ class TrainingData:
         return cls(stage(rows.select(*FEATURE_COLUMNS, "label", split.name.alias("split"), *extra)), statistics, seed)
 
     @cached_property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary.learn(self.features.where("split = 'train'"))
+    def encoder(self) -> Encoder:
+        return Encoder(self.statistics, Vocabulary.learn(self.features.where("split = 'train'")))
 
     @cached_property
     def encoded(self) -> DataFrame:
         """``KEY_COLUMNS``, ``txn_count`` and the input vector ``features`` of every row."""
-        return stage(self.vocabulary.with_vectors(self.features).select(*KEY_COLUMNS, "txn_count", "features"))
+        return stage(self.encoder.vocabulary.with_vectors(self.features).select(*KEY_COLUMNS, "txn_count", "features"))
 
     def part(self, *splits: str) -> DataFrame:
         return self.encoded.where(F.col("split").isin(*splits))

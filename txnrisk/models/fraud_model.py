@@ -12,19 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.models.boosting import Scorer, TreeParams
-from txnrisk.operators import cleaning
-from txnrisk.operators.encoding import Vocabulary
-from txnrisk.operators.features import FeatureStatistics, describe
+from txnrisk.models.encoder import Encoder
 from txnrisk.operators.frames import top_rows, union_all
 from txnrisk.sources.warehouse import Versions
 
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Date origins and medians, the encoding, and one or more scorers whose probabilities are averaged."""
+    """The encoding with its medians and date origins, and the scorers whose probabilities are averaged."""
 
-    statistics: FeatureStatistics
-    vocabulary: Vocabulary
+    encoder: Encoder
     scorers: list[Scorer]
 
     def score_encoded(self, encoded: DataFrame, name: str = "score") -> DataFrame:
@@ -36,24 +33,20 @@ class FraudModel:
 
     def score_features(self, features: DataFrame) -> DataFrame:
         """Add ``score`` to feature rows that were built with this model's statistics."""
-        return self.score_encoded(self.vocabulary.with_vectors(features)).select(*features.columns, "score")
+        return self.score_encoded(self.encoder.vocabulary.with_vectors(features)).select(*features.columns, "score")
 
     def score(self, transactions: DataFrame, users: DataFrame) -> DataFrame:
         """The features and ``score`` of raw transactions, which must hold their users' whole histories."""
-        return self.score_features(describe(cleaning.payments(transactions), cleaning.accounts(users), self.statistics))
+        return self.score_features(self.encoder.features(transactions, users))
 
     def save(self, target: Versions) -> None:
         """Publish the model in place of any older one. A stop leaves the older one in force."""
-        note = {
-            "statistics": asdict(self.statistics),
-            "vocabulary": self.vocabulary.sizes,
-            "scorers": [
-                {"params": asdict(scorer.params), "inputs": scorer.inputs, "calibrated": scorer.calibration is not None}
-                for scorer in self.scorers
-            ],
-        }
-        with target.writing("model", note) as version:
-            self.vocabulary.levels.write.parquet(f"{version.path}/vocabulary")
+        scorers = [
+            {"params": asdict(scorer.params), "inputs": scorer.inputs, "calibrated": scorer.calibration is not None}
+            for scorer in self.scorers
+        ]
+        with target.writing("model", {"scorers": scorers}) as version:
+            self.encoder.write(version.path)
             for number, scorer in enumerate(self.scorers):
                 scorer.trees.save(f"{version.path}/trees-{number}")
                 if scorer.calibration is not None:
@@ -63,7 +56,6 @@ class FraudModel:
     def load(cls, source: Versions) -> FraudModel:
         """The model that was saved last, from its files alone."""
         version = source.latest()
-        note = source.note(version)
         scorers = [
             Scorer(
                 GBTClassificationModel.load(f"{version.path}/trees-{number}"),
@@ -71,23 +63,21 @@ class FraudModel:
                 saved["inputs"],
                 IsotonicRegressionModel.load(f"{version.path}/calibration-{number}") if saved["calibrated"] else None,
             )
-            for number, saved in enumerate(note["scorers"])
+            for number, saved in enumerate(source.note(version)["scorers"])
         ]
-        vocabulary = Vocabulary.read(source.spark, f"{version.path}/vocabulary", note["vocabulary"])
-        return cls(FeatureStatistics(**note["statistics"]), vocabulary, scorers)
+        return cls(Encoder.read(source.spark, version.path), scorers)
 
 
 def most_split_inputs(source: Versions, count: int) -> DataFrame:
     """The inputs that the trees of a saved model test most often, counted in its files."""
     spark, version = source.spark, source.latest()
-    note = source.note(version)
     splits = union_all(
         spark.read.parquet(f"{version.path}/trees-{number}/data")
         .where("nodeData.leftChild >= 0")
         .select(F.lit(saved["inputs"])[F.col("nodeData.split.featureIndex")].alias("input"))
-        for number, saved in enumerate(note["scorers"])
+        for number, saved in enumerate(source.note(version)["scorers"])
     )
-    names = Vocabulary.read(spark, f"{version.path}/vocabulary", note["vocabulary"]).input_names()
+    names = Encoder.read(spark, version.path).vocabulary.input_names()
     counts = splits.groupBy("input").agg(F.count("*").alias("split_count")).join(names, "input")
     ranked = top_rows(counts.select("feature", "split_count"), [-F.col("split_count"), F.col("feature")], count)
     return ranked.withColumn("total_splits", splits.agg(F.count("*")).scalar())

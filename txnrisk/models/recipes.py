@@ -31,7 +31,7 @@ class Trainer:
     search_trees: int = SEARCH_TREES
 
     def _model(self, *scorers: Scorer) -> FraudModel:
-        return FraudModel(self.data.statistics, self.data.vocabulary, list(scorers))
+        return FraudModel(self.data.encoder, list(scorers))
 
     def _fit(self, encoded: DataFrame, params: TreeParams) -> Scorer:
         params = replace(params, trees=self.trees)

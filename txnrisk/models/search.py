@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from statistics import fmean
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.risk import predict
 from txnrisk.models.boosting import Matrix, Scorer, TreeParams
+from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.sampling import SEED
 from txnrisk.session import run_concurrently
 
@@ -29,6 +30,11 @@ FRAUD_WEIGHT = (2, 89)
 # The leaf sizes suit a sample of at least this many rows. On a smaller one they shrink in proportion.
 FULL_SAMPLE_ROWS = 20_000
 
+_REPORT_SCHEMA = (
+    "candidate int, max_leaves int, row_share double, feature_share double, min_leaf_rows int, max_bins int, "
+    "fraud_weight int, l1_penalty double, l2_penalty double, mean_f1 double, is_best boolean"
+)
+
 
 def draw_candidates(count: int, trees: int, seed: int = SEED) -> list[TreeParams]:
     chance = random.Random(seed)
@@ -94,21 +100,13 @@ class Search:
 
     def report(self) -> DataFrame:
         """One row per candidate. MLlib's trees have no leaf penalties, so those columns are null."""
-        rows = [
-            (
-                index + 1,
-                *(params.max_leaves, params.row_share, params.feature_share, params.min_leaf_rows),
-                *(params.max_bins, params.fraud_weight, None, None),
-                *(mean_f1, index == self.best_index, self.matrix.size),
-            )
+        trials = (
+            {**asdict(params), "candidate": index + 1, "mean_f1": mean_f1, "is_best": index == self.best_index}
             for index, (params, mean_f1) in enumerate(zip(self.candidates, self.mean_f1))
-        ]
-        return self.matrix.rows.sparkSession.createDataFrame(
-            rows,
-            "candidate int, max_leaves int, row_share double, feature_share double, min_leaf_rows int, "
-            "max_bins int, fraud_weight int, l1_penalty double, l2_penalty double, "
-            "mean_f1 double, is_best boolean, balanced_rows bigint",
         )
+        sample = self.matrix.rows
+        report = literal_rows(sample.sparkSession, trials, _REPORT_SCHEMA)
+        return report.withColumn("balanced_rows", sample.agg(F.count("*")).scalar())
 
 
 def _fraud_f1(scored: DataFrame) -> float:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.history import WEIGHT
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.layouts import TRANSACTIONS
 from txnrisk.sources.scratch import stage, stage_if_large
@@ -55,11 +56,11 @@ def overlay(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Revision:
-    """What a set of messages changes, and all that is needed to redo the affected users.
+    """What a set of messages changes, and all that is needed to redo the affected rows.
 
-    ``changes`` are the new winning versions. ``users`` are those who gain, lose or change a transaction,
-    with the earliest such time as ``revised_from``. ``histories`` are all their transactions afterwards,
-    again with ``revised_from``.
+    ``changes`` are the new winning versions, and ``users`` those who gain, lose or change a transaction.
+    ``histories`` holds these users' transactions from their earliest change on, marked ``is_revised``.
+    The time before it is unchanged, and comes summed up in a few weighted rows per user.
     """
 
     changes: DataFrame
@@ -67,13 +68,30 @@ class Revision:
     histories: DataFrame
 
     @classmethod
-    def of(cls, current: DataFrame, feed: DataFrame) -> Revision:
-        changes = stage(
-            newer_versions(current, feed).selectExpr(
-                *VERSION_COLUMNS, "struct(replaced.user_id, replaced.created_date) AS was"
-            )
-        )
+    def of(cls, current: DataFrame, feed: DataFrame) -> Revision | None:
+        """None if ``current`` has seen all of ``feed``."""
+        was = "struct(replaced.user_id, replaced.created_date) AS was"
+        changes = stage(newer_versions(current, feed).selectExpr(*VERSION_COLUMNS, was))
+        if changes.isEmpty():
+            return None
         places = changes.select(F.inline(F.array(F.struct("user_id", "created_date"), "was"))).dropna()
         users = stage_if_large(places.groupBy("user_id").agg(F.min("created_date").alias("revised_from")))
-        histories = overlay(lookup(current, users, ["user_id"], "inner"), lookup(changes, users, ["user_id"], "inner"))
-        return cls(changes.select(*VERSION_COLUMNS), users, stage_if_large(histories))
+        changes = changes.drop("was")
+
+        kept = lookup(current, users, ["user_id"], "inner")
+        kept = kept.withColumn("is_revised", F.col("created_date") >= F.col("revised_from")).drop("revised_from")
+        revised = overlay(kept.where("is_revised"), changes.withColumn("is_revised", F.lit(True)))
+        histories = revised.withColumn(WEIGHT, F.lit(1)).unionByName(
+            _summed_up(kept.where("NOT is_revised")), allowMissingColumns=True
+        )
+        return cls(changes, users.select("user_id"), stage_if_large(histories))
+
+
+def _summed_up(transactions: DataFrame) -> DataFrame:
+    """Rows that leave the same trace on all later history measures as the transactions they stand for."""
+    return transactions.groupBy("user_id", "currency", "merchant_country", "is_revised").agg(
+        F.lit("").alias("id"),
+        F.count("*").alias(WEIGHT),
+        F.sum("amount_usd").alias("amount_usd"),
+        F.max("created_date").alias("created_date"),
+    )

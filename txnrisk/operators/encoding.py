@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.features import CATEGORICAL, NUMERIC
-from txnrisk.operators.frames import long_form
+from txnrisk.operators.frames import literal_rows, long_form
 from txnrisk.operators.slicing import Slicing, lookup, position
 from txnrisk.session import is_small
 from txnrisk.sources.scratch import stage, stage_if_large
 
-_LEVELS_SCHEMA = "column_index int, feature string, category string, row_count bigint"
+LEVELS_SCHEMA = "column_index int, feature string, category string, row_count bigint"
 
 
 def indicator_name(feature: Column, category: Column) -> Column:
@@ -37,8 +37,9 @@ class Vocabulary:
     def learn(cls, rows: DataFrame) -> Vocabulary:
         """Count the levels of all categorical features in one pass over ``rows``."""
         seen = long_form({name: F.col(name).cast("string") for name in CATEGORICAL}, value="category")
-        nulls = long_form(dict.fromkeys(CATEGORICAL, F.lit(None).cast("string")), value="category")
-        uses = rows.select(seen, F.lit(1).alias("uses")).union(rows.sparkSession.range(0, 1, 1, 1).select(nulls, F.lit(0)))
+        null_levels = ({"feature": name, "uses": 0} for name in CATEGORICAL)
+        uses = literal_rows(rows.sparkSession, null_levels, "feature string, category string, uses int")
+        uses = uses.union(rows.select(seen, F.lit(1)))
         counts = stage(uses.groupBy("feature", "category").agg(F.sum("uses").alias("row_count")))
         found = dict(counts.groupBy("feature").count().collect())
         sizes = {name: found[name] for name in CATEGORICAL}
@@ -49,10 +50,6 @@ class Vocabulary:
         index = (start + F.col("place") - 1).cast("int").alias("column_index")
         return cls(stage(numbered.select(index, "feature", "category", "row_count")), sizes)
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str, sizes: dict[str, int]) -> Vocabulary:
-        return cls(spark.read.schema(_LEVELS_SCHEMA).parquet(path), sizes)
-
     @property
     def width(self) -> int:
         return sum(self.sizes.values())
@@ -96,9 +93,8 @@ class Vocabulary:
 
     def input_names(self) -> DataFrame:
         """The name (``feature``) of each position (``input``) of the vectors."""
-        numeric = self.levels.sparkSession.range(0, 1, 1, 1).select(
-            F.posexplode(F.lit(list(NUMERIC))).alias("input", "feature")
-        )
+        numbers = ({"input": place, "feature": name} for place, name in enumerate(NUMERIC))
+        numeric = literal_rows(self.levels.sparkSession, numbers, "input int, feature string")
         name = indicator_name(F.col("feature"), F.col("category"))
         return numeric.union(self.levels.select(F.col("column_index") + len(NUMERIC), name))
 

@@ -90,7 +90,18 @@ def describe(payments: DataFrame, accounts: DataFrame, statistics: FeatureStatis
     return statistics.fill_numbers(statistics.to_day_offsets(rows))
 
 
-def build_features(transactions: DataFrame, users: DataFrame, mask: bool = True) -> DataFrame:
-    """The training table of two raw tables, with statistics learned from those same rows."""
+def build_features(
+    transactions: DataFrame, users: DataFrame, mask: bool = True, first_use_ranks: bool = False
+) -> DataFrame:
+    """The training table of two raw tables, with statistics learned from those same rows.
+
+    With ``first_use_ranks``, the two distinct counts give way to the rank of the row's own value by first use.
+    """
     payments, accounts = cleaning.payments(transactions, mask), cleaning.accounts(users)
-    return describe(payments, accounts, FeatureStatistics.learn(payments, accounts)).select(*FEATURE_COLUMNS)
+    rows = describe(payments, accounts, FeatureStatistics.learn(payments, accounts))
+    if first_use_ranks:
+        names = {column: name for name, column in history.DISTINCT_COUNTS.items()}
+        ranked = history.with_first_use_ranks(payments, names, filled=list(names))
+        ranks = ranked.selectExpr("id", *(f"{name}_filled AS {name}" for name in names.values()))
+        rows = rows.drop(*names.values()).join(ranks, "id")
+    return rows.select(*FEATURE_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numbers import round_half_even
 from txnrisk.functions.times import whole_minutes
 from txnrisk.operators.frames import long_form
+from txnrisk.operators.quantiles import exact_median
 from txnrisk.operators.slicing import SLICE, Measure, Slicing, lookup, position
 from txnrisk.sources.scratch import stage, stage_if_large
 
@@ -22,7 +23,14 @@ ORDER = ("transaction_date", "id")
 # Each running count of distinct values, and the column whose values it counts.
 DISTINCT_COUNTS = {"currencies_used": "currency", "merch_countries_used": "merchant_country"}
 MEASURES = (*DISTINCT_COUNTS, "time_since_last_transaction", "txn_count", "rolling_avg", "rolling_sum")
-HISTORY_INPUTS = ("id", "user_id", "transaction_date", "currency", "merchant_country", "amount_usd")
+HISTORY_COLUMNS = ("id", "user_id", "transaction_date", *MEASURES)
+
+# If the rows have this column, each stands for that many transactions.
+WEIGHT = "transactions"
+
+
+def _weight(payments: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in payments.columns else F.lit(1)
 
 
 def slice_histories(payments: DataFrame) -> Slicing:
@@ -46,7 +54,7 @@ def with_history(
     rows = slicing.measure(
         rows,
         accounts,
-        txn_count=Measure("sum", F.isnotnull("id").cast("int")),
+        txn_count=Measure("sum", F.when(F.isnotnull("id"), _weight(payments))),
         rolling_sum=Measure("sum", F.col("amount_usd")),
         _previous_date=Measure("max", F.col("transaction_date"), "before"),
         **{name: _distinct_so_far(slicing, column) for name, column in counted.items()},
@@ -85,11 +93,6 @@ def _distinct_so_far(slicing: Slicing, column: str) -> Measure:
     return Measure("sum", is_first.cast("int"), slice_value=(F.col("_new_in") == column).cast("int"))
 
 
-def history_table(payments: DataFrame) -> DataFrame:
-    """Each transaction's keys and time, with all of ``MEASURES``."""
-    return with_history(payments.select(*HISTORY_INPUTS)).select("id", "user_id", "transaction_date", *MEASURES)
-
-
 def first_uses(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per user, column (``feature``) and non-null value (``category``): its first use and number of uses."""
     values = long_form({name: F.col(name) for name in columns}, value="category")
@@ -125,6 +128,20 @@ def join_back(payments: DataFrame, per_value: DataFrame, measure: str, names: di
     return rows
 
 
+def with_first_use_ranks(payments: DataFrame, names: dict[str, str], filled: Sequence[str] = ()) -> DataFrame:
+    """Add as ``names[column]`` the rank of each row's value by first use: A, B, A gives 1, 2, 1.
+
+    A null value has no rank. For the columns in ``filled``, ``<name>_filled`` gives it the median rank.
+    """
+    ranks = stage(numbered_first_uses(payments, list(names)).drop("first_id", "first_date"))
+    rows = join_back(payments, ranks, "ordinal", names)
+    for column in filled:
+        median = exact_median(ranks.where(F.col("feature") == column), "ordinal", weight="uses")
+        rank = F.col(names[column]).cast("double")
+        rows = rows.withColumn(f"{names[column]}_filled", F.coalesce(rank, F.lit(median)))
+    return rows
+
+
 def compare_with_previous(payments: DataFrame, names: dict[str, str]) -> DataFrame:
     """Add ``previous_id``, and as ``names[column]`` whether that row has the same value, null or not."""
     previous = Measure("max", F.struct(*ORDER, *names), "before")
@@ -155,7 +172,7 @@ def user_activity(payments: DataFrame, **extra: Column) -> DataFrame:
     Partial aggregation shrinks a long history before the shuffle, and unused columns cost nothing.
     """
     return payments.groupBy("user_id").agg(
-        F.count("*").alias("txn_count"),
+        F.sum(_weight(payments)).alias("txn_count"),
         F.sum("amount_usd").alias("total_usd"),
         *(F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
         F.min("transaction_date").alias("first_date"),

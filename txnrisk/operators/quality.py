@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators import cleaning
-from txnrisk.operators.frames import long_form, top_rows
+from txnrisk.operators.frames import literal_rows, long_form, top_rows
 
 
 def preview(table: DataFrame, count: int) -> DataFrame:
@@ -25,7 +25,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls and exact distinct values, and for text the empty strings and greatest length."""
     cells = long_form({name: F.col(name).cast("string") for name in table.columns}, "column_name")
     # One weightless cell per column keeps the columns of an empty table in the result.
-    columns = table.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(table.columns)), F.lit(None), F.lit(0))
+    blanks = ({"column_name": name, "rows": 0} for name in table.columns)
+    columns = literal_rows(table.sparkSession, blanks, "column_name string, value string, rows int")
     values = table.select(cells, F.lit(1).alias("rows")).union(columns).groupBy("column_name", "value")
     is_text = F.col("column_name").isin([name for name, kind in table.dtypes if kind == "string"])
     return (

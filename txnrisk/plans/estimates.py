@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.risk import user_class
 from txnrisk.operators import cleaning, history, ranking, score_log, sketches
-from txnrisk.operators.frames import long_form
+from txnrisk.operators.frames import literal_rows, long_form
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.inputs import read_table, read_tables
 
@@ -20,9 +20,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["time_since_last_transaction", "rolling_sum"]
     names = ["amount_usd", "birth_year", "failed_sign_in_attempts", *measures]
     rows = history.with_history(cleaning.payments(transactions), measures, cleaning.accounts(users))
-    # One row of nulls keeps every feature in the result even without transactions.
-    rows = rows.select(*names).unionByName(spark.range(0, 1, 1, 1).select(), allowMissingColumns=True)
     values = rows.select(long_form({name: F.col(name).cast("bigint") for name in names}))
+    # One null per feature keeps it in the result even without transactions.
+    values = values.union(literal_rows(spark, ({"feature": name} for name in names), "feature string, value bigint"))
     return sketches.estimate_quantiles(values, "feature", QUARTILES, "quartile")
 
 
@@ -31,7 +31,8 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions, users = read_tables(spark, data_dir, "transactions", "users")
     rows = lookup(transactions, cleaning.fraud_flags(users), ["user_id"])
     month = F.expr("substring(string(date(created_date)), 1, 7)").alias("period")
-    return sketches.estimate_users(rows.select("user_id", month, user_class().alias("user_class")), "period", "user_class")
+    visits = rows.select("user_id", month, user_class().alias("user_class"))
+    return sketches.estimate_users(visits, "period", "user_class")
 
 
 def approx_top_amounts(spark: SparkSession, data_dir: str, min_share: float = 0.004) -> DataFrame:

@@ -36,10 +36,19 @@ def load_transactions_and_users(spark: SparkSession, data_dir: str, warehouse: W
 
 
 def feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, mask_entry_method: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    mask_entry_method: bool = True,
+    first_use_ranks: bool = False,
 ) -> DataFrame:
-    """Build and publish the training table: cleaned transactions, history measures, day offsets, no gaps."""
-    features = build_features(*read_tables(spark, data_dir, "transactions", "users"), mask_entry_method)
+    """Build the training table: cleaned transactions with history measures, day offsets and filled numbers.
+
+    It replaces the table ``training_data`` and its copy ``training_data_csv``. With ``first_use_ranks``, the
+    currencies and countries used so far give way to the ranks of ``first_seen_ordinal``.
+    """
+    transactions, users = read_tables(spark, data_dir, "transactions", "users")
+    features = build_features(transactions, users, mask_entry_method, first_use_ranks)
     return publish_features(features, Warehouse(spark, out_dir))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import changes, cleaning, history, sampling
-from txnrisk.operators.quantiles import exact_median
+from txnrisk.operators.history import HISTORY_COLUMNS
+from txnrisk.operators.slicing import lookup
 from txnrisk.plans.ledger import Ledger
 from txnrisk.sources.inputs import read_table, read_tables
 from txnrisk.sources.scratch import stage
@@ -19,7 +20,7 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each user's history as it stood at every transaction."""
-    return history.history_table(_payments(spark, data_dir))
+    return history.with_history(_payments(spark, data_dir)).select(*HISTORY_COLUMNS)
 
 
 def first_seen_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +28,9 @@ def first_seen_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``country_rank_filled`` gives transactions without a country the median rank.
     """
-    payments, names = _payments(spark, data_dir), {"currency": "currency_rank", "merchant_country": "country_rank"}
-    ranks = stage(history.numbered_first_uses(payments, list(names)).drop("first_id", "first_date"))
-    median = exact_median(ranks.where("feature = 'merchant_country'"), "ordinal", weight="uses")
-    filled = F.coalesce(F.col("country_rank").cast("double"), F.lit(median)).alias("country_rank_filled")
-    return history.join_back(payments, ranks, "ordinal", names).select("id", "user_id", *names.values(), filled)
+    names = {"currency": "currency_rank", "merchant_country": "country_rank"}
+    ranked = history.with_first_use_ranks(_payments(spark, data_dir), names, filled=["merchant_country"])
+    return ranked.select("id", "user_id", *names.values(), "country_rank_filled")
 
 
 def same_as_previous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,22 +76,30 @@ def zero_amount_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revised_history(revision: changes.Revision) -> DataFrame:
+    """The history features of the rows that a revision adds or alters."""
+    return history.with_history(cleaning.payments(revision.histories)).where("is_revised").select(*HISTORY_COLUMNS)
+
+
 def incremental_history_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored history features up to date with the feed, redoing only the users it touches.
+    """Bring the table ``history_features`` up to date with the feed, and mark the users it has touched.
 
-    The first run also stores the features of the starting table. Incomplete messages go to
-    ``feed_quarantine``.
+    Only those users are redone, each from their earliest change on. The first run also stores the features
+    of the starting table. Incomplete messages go to ``feed_quarantine``.
     """
     transactions, feed = read_tables(spark, data_dir, "transactions", "transaction_feed")
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.table("history_features", key=["id"])
-
-    def features(rows: DataFrame, touched: bool) -> DataFrame:
-        return history.history_table(cleaning.payments(rows)).withColumn("user_touched", F.lit(touched))
-
+    touched = warehouse.table("touched_users", key=["user_id"]).create("user_id string")
     if not table.exists():
-        table.replace(features(transactions, touched=False))
+        table.replace(history_features(spark, data_dir))
     warehouse.publish("feed_quarantine", changes.incomplete_messages(feed))
-    ledger = Ledger(warehouse, "history_features_ledger", transactions)
-    ledger.apply(feed, lambda revision: table.upsert(features(revision.histories, touched=True)))
-    return table.read()
+
+    def update(revision: changes.Revision) -> None:
+        touched.upsert(revision.users)
+        table.upsert(revised_history(revision))
+
+    Ledger(warehouse, "history_features_ledger", transactions).apply(feed, update)
+    marks = touched.read().withColumn("user_touched", F.lit(True))
+    marked = lookup(table.read(), marks, ["user_id"], sample_from=transactions)
+    return marked.select(*HISTORY_COLUMNS, "user_touched").fillna(False, ["user_touched"])

@@ -28,6 +28,6 @@ class Ledger:
         revision again, and afterwards they give none.
         """
         revision = Revision.of(self.current(), feed)
-        if not revision.changes.isEmpty():
+        if revision is not None:
             update(revision)
             self.applied.upsert(revision.changes)

@@ -39,7 +39,9 @@ def ingest(
     """
     warehouse = Warehouse(spark, out_dir)
     lines = landed_lines(spark, data_dir)
-    records = run_concurrently(spark, lambda layout: stage(validation.check_records(lines, layout).drop("line")), layouts)
+    records = run_concurrently(
+        spark, lambda layout: stage(validation.check_records(lines, layout).drop("line")), layouts
+    )
     verdicts = stage(
         validation.judge_files(
             lines.where(F.col("table_name").isin([layout.name for layout in layouts])).select(*FILE).distinct(),

@@ -4,6 +4,7 @@ from txnrisk.sources.layouts import LAYOUTS, TRANSACTIONS, USERS, Field, Layout
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 _DAY = r"\d{4}-\d\d-\d\d"
+_TIME = r"([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?"
 
 _SPLIT_LINES = f"""
 SELECT batch_id, table_name, line_no,
@@ -25,7 +26,7 @@ def _typed(field: Field, text: str) -> str:
         "boolean": f"CASE WHEN lower({text}) IN ('true', 't', 'yes', 'y', '1') THEN true "
         f"WHEN lower({text}) IN ('false', 'f', 'no', 'n', '0') THEN false END",
         "date": f"CASE WHEN regexp_full_match({text}, '{_DAY}') AND {text} >= '0001' THEN try_cast({text} AS DATE) END",
-        "timestamp_ntz": rf"CASE WHEN regexp_full_match({text}, '{_DAY}[ T]([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?') "
+        "timestamp_ntz": f"CASE WHEN regexp_full_match({text}, '{_DAY}[ T]{_TIME}') "
         f"AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END",
     }[field.kind]
 
@@ -74,7 +75,8 @@ files AS (
           WHERE table_name IN {tuple(layout.name for layout in LAYOUTS)})
     LEFT JOIN checked USING (batch_id, table_name)
     GROUP BY batch_id, table_name),
-valid AS (SELECT batch_id, table_name, key_value FROM checked JOIN files USING (batch_id, table_name) WHERE NOT invalid),
+valid AS (
+    SELECT batch_id, table_name, key_value FROM checked JOIN files USING (batch_id, table_name) WHERE NOT invalid),
 conflicts AS (
     SELECT DISTINCT later.batch_id, table_name, true AS clashes
     FROM valid later JOIN valid earlier USING (table_name, key_value) WHERE earlier.batch_id < later.batch_id)

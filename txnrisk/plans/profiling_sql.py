@@ -4,7 +4,9 @@ from txnrisk.plans.history_sql import HISTORY_FEATURES
 
 _WITH_USERS = "transactions t LEFT JOIN users u ON u.id = t.user_id"
 _LABELED_HISTORY = f"SELECT h.*, is_fraudster FROM ({HISTORY_FEATURES}) h JOIN users ON users.id = h.user_id"
-_RATES = "count(*) AS user_count, count(*) FILTER (is_fraudster) AS fraudster_count, avg(is_fraudster::INT) AS fraud_rate"
+_RATES = """
+count(*) AS user_count, count(*) FILTER (is_fraudster) AS fraudster_count, avg(is_fraudster::INTEGER) AS fraud_rate
+"""
 
 USER_CLASS = "CASE is_fraudster WHEN true THEN 'fraud' WHEN false THEN 'normal' ELSE 'unknown' END"
 

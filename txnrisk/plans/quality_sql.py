@@ -37,7 +37,8 @@ FROM suspects s LEFT JOIN users u ON u.id = s.user_id
 """
 
 STATE_LEAKAGE = """
-SELECT *, (SELECT nullif(corr((u.state = s.state)::INTEGER, u.is_fraudster::INTEGER), 'NaN') FROM users u) AS correlation
+SELECT *,
+       (SELECT nullif(corr((u.state = s.state)::INTEGER, u.is_fraudster::INTEGER), 'NaN') FROM users u) AS correlation
 FROM (SELECT state, count(*) AS user_count, count(*) FILTER (is_fraudster) AS fraudster_count,
              avg(is_fraudster::INTEGER) AS fraud_rate
       FROM users GROUP BY state) s

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def prepare_training(
     """Split each user's transactions into train and test, publish the encoded sets, and list the split.
 
     The tables ``unlabeled_set``, ``train_set`` and ``test_set`` hold the keys and the label beside one
-    input vector. ``encoding`` holds the vocabulary, with the medians and date origins in its note.
+    input vector. ``encoding`` holds the ``Encoder`` that gives later rows the same inputs.
     """
     data = TrainingData.split_within_users(*read_tables(spark, data_dir, "transactions", "users"), test_share, seed)
     warehouse = Warehouse(spark, out_dir)
@@ -37,9 +35,8 @@ def prepare_training(
             for split in ("unlabeled", "train", "test")
         }
     )
-    note = {"statistics": asdict(data.statistics), "vocabulary": data.vocabulary.sizes}
-    with warehouse.versions("encoding").writing("vocabulary", note) as version:
-        data.vocabulary.levels.write.parquet(version.path)
+    with warehouse.versions("encoding").writing("encoder") as version:
+        data.encoder.write(version.path)
     return data.features.select(*KEY_COLUMNS, "user_rows", "user_test_rows")
 
 

@@ -188,7 +188,8 @@ def union_all(spark: SparkSession, data_dir: str, seed: int = sampling.SEED) ->
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = sampling.SEED) -> DataFrame:
     """Each transaction's place in a repeatable random order."""
-    return sampling.shuffled(_payments(spark, data_dir), "shuffle", seed).selectExpr("id", "position AS shuffle_position")
+    shuffled = sampling.shuffled(_payments(spark, data_dir), "shuffle", seed)
+    return shuffled.selectExpr("id", "position AS shuffle_position")
 
 
 def attach_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ USED_COLUMNS = f"SELECT * EXCLUDE (amount, merchant_category, user_state) FROM (
 MASKED_ENTRY_METHODS = f"SELECT id, type, entry_method FROM ({CLEANED_TRANSACTIONS})"
 FILLED_COUNTRIES = "SELECT id, coalesce(merchant_country, '0') AS merchant_country FROM transactions"
 DAY_OFFSETS = f"SELECT id, transaction_date, account_created_date FROM ({CLEANED_WITH_DAY_OFFSETS})"
-FILLED_NUMBERS = f"SELECT id, has_email, account_created_date, birth_year, failed_sign_in_attempts FROM ({TRAINING_TABLE})"
+FILLED_NUMBERS = f"""
+SELECT id, has_email, account_created_date, birth_year, failed_sign_in_attempts FROM ({TRAINING_TABLE})
+"""
 NARROW_FEATURES = f"SELECT * EXCLUDE (currency, merchant_country, phone_country, country) FROM ({TRAINING_TABLE})"
 
 SORTED_HISTORY = "SELECT * FROM transactions ORDER BY user_id, created_date, id"
@@ -56,7 +58,9 @@ FRAUD_TRANSACTIONS = f"SELECT * FROM ({CLEANED_TRANSACTIONS}) WHERE is_fraudster
 TRAINABLE_TRANSACTIONS = f"SELECT * FROM ({LABELS}) WHERE user_id IN ({TRAINABLE_USERS})"
 
 TRANSACTION_LIVE_SCORES = f"SELECT id, user_id, live_score FROM ({ATTACHED_SCORES})"
-ROUNDED_SCORES = f"SELECT model, transaction_id, score, round_even(score * 1000, 0) / 1000 AS rounded FROM ({USABLE_SCORES})"
+ROUNDED_SCORES = f"""
+SELECT model, transaction_id, score, round_even(score * 1000, 0) / 1000 AS rounded FROM ({USABLE_SCORES})
+"""
 PREDICTIONS = f"SELECT model, transaction_id, score, (score > 0.5)::INTEGER AS prediction FROM ({USABLE_SCORES})"
 PRECISION_AND_RECALL = f"SELECT model, fraud_precision, fraud_recall FROM ({CONFUSION_COUNTS})"
 HIGHEST_SCORES = f"SELECT user_id, max_score FROM ({USER_ACTIONS})"

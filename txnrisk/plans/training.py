@@ -18,7 +18,7 @@ from txnrisk.models.fraud_model import FraudModel, most_split_inputs
 from txnrisk.models.recipes import Trainer
 from txnrisk.models.search import CANDIDATES, SEARCH_TREES
 from txnrisk.operators import evaluation, policy, ranking
-from txnrisk.operators.frames import long_form
+from txnrisk.operators.frames import literal_rows, long_form
 from txnrisk.operators.sampling import CALIBRATION_FOLDS, MIN_TRANSACTIONS
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.inputs import read_tables
@@ -44,7 +44,11 @@ def _save_and_reload(model: FraudModel, warehouse: Warehouse, name: str) -> Frau
 
 
 def gbt_fit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, params: TreeParams | None = None, trees: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    params: TreeParams | None = None,
+    trees: int | None = None,
 ) -> DataFrame:
     """Fit boosted trees on the balanced train rows, and score all train and test rows.
 
@@ -122,12 +126,13 @@ def score_test_rows(trainer: Trainer, warehouse: Warehouse) -> DataFrame:
     for name, model in models.items():
         scored = model.score_encoded(scored, name)
     scores = long_form({name: F.col(name) for name in models}, "model", "score")
-    return warehouse.publish("test_scores", scored.select(F.col("id").alias("transaction_id"), "user_id", "label", scores))
+    test_scores = scored.select(F.col("id").alias("transaction_id"), "user_id", "label", scores)
+    return warehouse.publish("test_scores", test_scores)
 
 
 def compare_models(test_scores: DataFrame) -> DataFrame:
     """One row for each of the five models, even if there are no test rows."""
-    names = test_scores.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(Trainer.MODELS))).alias("model"))
+    names = literal_rows(test_scores.sparkSession, ({"model": name} for name in Trainer.MODELS), "model string")
     judged = evaluation.confusion_counts(test_scores).join(ranking.areas(test_scores), "model")
     return names.join(judged, "model", "left").selectExpr(
         "model",
@@ -160,8 +165,8 @@ def score_transactions(
     fitted = Trainer(data, trees).weighted()
     loaded = _save_and_reload(fitted, warehouse, name)
     before = fitted.score_features(data.features).withColumnRenamed("score", "score_before_save")
-    scores = loaded.score_features(before).select(*KEY_COLUMNS, "score_before_save", "score", predict().alias("prediction"))
-    return warehouse.publish("transaction_scores", scores)
+    scores = loaded.score_features(before).select(*KEY_COLUMNS, "score_before_save", "score")
+    return warehouse.publish("transaction_scores", scores.withColumn("prediction", predict()))
 
 
 def model_roundtrip(

@@ -74,7 +74,8 @@ def number_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame
         "_read": F.monotonically_increasing_id(),
     }
     rows = stage(scan.select("*", *(column.alias(alias) for alias, column in where_read.items())))
-    blocks = stage_if_large(rows.groupBy("_sequence", *block).agg(F.count("*").alias("size"), F.max("_read").alias("last")))
+    extent = (F.count("*").alias("size"), F.max("_read").alias("last"))
+    blocks = stage_if_large(rows.groupBy("_sequence", *block).agg(*extent))
     ends = Slicing.of(blocks, ["_sequence"], block).measure(blocks, end=Measure("sum", F.col("size")))
     shifts = stage_if_large(ends.select(*block, (F.col("end") - F.col("last")).alias("_shift")))
     numbered = lookup(rows, shifts, block, spread_by=["_read"])

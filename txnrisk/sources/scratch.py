@@ -5,14 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.session import is_local, is_small
-from txnrisk.sources import files
+from txnrisk.sources.files import OwnFolder
 
-_run_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,15 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own part of the shared folder, which goes when it ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _run_folders:
-            folder = f"{shared_folder(spark)}/txnrisk-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
-            _run_folders[application] = folder
-    return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
+        if application not in _application_folders:
+            folder = OwnFolder(spark, shared_folder(spark))
+            folder.remove_at_exit()
+            _application_folders[application] = folder.path
+    return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. It lasts as long as the application, or the enclosing scope."""
+    return f"{_scope.get(None) or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stages inside the block when the block ends, as a stream must for each batch."""
+    folder = OwnFolder(spark, _application_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def stage(df: DataFrame) -> DataFrame:

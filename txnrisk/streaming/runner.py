@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from txnrisk.sources.inputs import read_stream
+from txnrisk.sources.scratch import scratch_scope
 from txnrisk.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -36,8 +37,13 @@ class Pace:
         Progress is kept in the warehouse as ``<name>_checkpoint``. After a stop the last batch may come
         again under the same number, so ``write_batch`` must be safe to repeat.
         """
+
+        def process(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(warehouse.spark):
+                write_batch(rows, batch)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
         # Without a watermark, state only grows, so it belongs on disk unless the session says otherwise.
         settings = stream.sparkSession.conf
         use_default = settings.get(_STATE_STORE, None) is None

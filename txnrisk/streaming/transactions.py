@@ -1,8 +1,8 @@
 """Jobs that follow transactions as they arrive. Each returns its table as it stands when the stream ends.
 
 Late and corrected transactions change a user's later rows, and one user's history can be too long for a
-state store entry. These jobs therefore keep their state in a ``Ledger`` table, and redo the touched users
-of each batch with the batch operators.
+state store entry. These jobs therefore keep their state in a ``Ledger`` table, and each batch redoes the
+users it touches, from their earliest change on, with the batch operators.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from txnrisk.models.fraud_model import FraudModel
 from txnrisk.models.recipes import Trainer
 from txnrisk.operators import changes, cleaning, history
 from txnrisk.operators.changes import Revision
+from txnrisk.plans.history import revised_history
 from txnrisk.plans.ledger import Ledger
 from txnrisk.plans.training import WEIGHTED_MODEL
 from txnrisk.sources.inputs import read_table, read_tables
@@ -34,7 +35,6 @@ _HISTORY_SCHEMA = (
 _SCORE_SCHEMA = (
     "id string, message_id bigint, user_id string, txn_count bigint, rolling_sum bigint, score double, prediction int"
 )
-_IS_REVISED = "created_date >= revised_from"
 
 
 def stream_clean_transactions(
@@ -85,8 +85,7 @@ def stream_history_features(
     ledger = Ledger(warehouse, "live_history_features_ledger")
 
     def update(revision: Revision) -> None:
-        histories = revision.histories.withColumn("is_revised", F.expr(_IS_REVISED))
-        table.upsert(history.with_history(cleaning.payments(histories)).where("is_revised"))
+        table.upsert(revised_history(revision))
 
     # A booked transaction has only one version, so a repeat never counts as newer.
     stream = changes.as_versions(pace.read(spark, data_dir, "transactions"), message_id=0)
@@ -117,8 +116,8 @@ def stream_score_transactions(
     ledger = Ledger(warehouse, "feed_scores_ledger", transactions)
 
     def update(revision: Revision) -> None:
-        histories = revision.histories.withColumn("is_due", F.expr(f"message_id IS NOT NULL AND {_IS_REVISED}"))
-        table.upsert(model.score(histories, users).where("is_due").withColumn("prediction", predict()))
+        scored = model.score(revision.histories, users).where("is_revised AND message_id IS NOT NULL")
+        table.upsert(scored.withColumn("prediction", predict()))
 
     stream = pace.read(spark, data_dir, "transaction_feed")
     pace.run(stream, lambda messages, _: ledger.apply(messages, update), warehouse, "feed_scores")

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, message, transaction, user, write_tables
-from txnrisk.operators import cleaning
+from txnrisk.operators import cleaning, encoding
 from txnrisk.operators.encoding import Vocabulary
 from txnrisk.operators.features import CATEGORICAL, NUMERIC, build_features
 from txnrisk.plans import features, features_sql, history, history_sql
@@ -89,7 +89,9 @@ def test_times_ignore_daylight_saving(spark, tmp_path):
     assert_matches_sql(table, data_dir, features_sql.TRAINING_TABLE)
 
 
-def test_vectors_hold_the_numbers_and_one_indicator_per_feature(spark, data_dir, either_size):
+@pytest.mark.parametrize("broadcast_bytes", [encoding.MAX_BROADCAST_BYTES, 0])
+def test_vectors_hold_the_numbers_and_one_indicator_each(spark, data_dir, as_if_large, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = stage(build_features(*read_tables(spark, data_dir, "transactions", "users")))
     vocabulary = Vocabulary.learn(rows.where("user_id = 'a'"))
     names = dict(vocabulary.input_names().collect())

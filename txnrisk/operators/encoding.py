@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from txnrisk.operators.features import CATEGORICAL, NUMERIC
 from txnrisk.operators.frames import literal_rows, long_form
 from txnrisk.operators.slicing import Slicing, lookup, position
-from txnrisk.session import is_small
-from txnrisk.sources.scratch import stage, stage_if_large
+from txnrisk.session import input_bytes
+from txnrisk.sources.scratch import stage
 
 LEVELS_SCHEMA = "column_index int, feature string, category string, row_count bigint"
+# A larger vocabulary is looked up feature by feature, so that only the features with many levels shuffle.
+MAX_BROADCAST_BYTES = 4 * 2**20
 
 
 def indicator_name(feature: Column, category: Column) -> Column:
@@ -56,18 +58,21 @@ class Vocabulary:
 
     def with_indexes(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_index``, the indicator that is set. Unseen values take the null indicator."""
-        if not is_small(self.levels):
-            rows = stage(rows)
-        indexed = texts = rows.withColumns({f"_{name}": F.col(name).cast("string") for name in self.sizes})
+        fits_a_task = input_bytes(self.levels) <= MAX_BROADCAST_BYTES
+        texts = rows.selectExpr("*", *(f"string({name}) AS _{name}" for name in self.sizes))
+        indexed = texts = texts if fits_a_task else stage(texts)
         for name in self.sizes:
             known = self.levels.where(f"feature = '{name}'")
-            known = stage_if_large(known.selectExpr(f"category AS _{name}", f"column_index AS {name}_index"))
-            indexed = lookup(indexed, known, [f"_{name}"], sample_from=texts)
-        indexes = [
-            F.coalesce(f"{name}_index", F.lit(start + self.sizes[name] - 1)).alias(f"{name}_index")
+            known = known.selectExpr(f"category AS _{name}", f"column_index AS {name}_index")
+            if fits_a_task:
+                indexed = indexed.join(F.broadcast(known), f"_{name}", "left")
+            else:
+                indexed = lookup(indexed, stage(known), [f"_{name}"], sample_from=texts)
+        indexes = (
+            f"coalesce({name}_index, {start + self.sizes[name] - 1}) AS {name}_index"
             for name, start in _starts(self.sizes).items()
-        ]
-        return indexed.select(*rows.columns, *indexes)
+        )
+        return indexed.selectExpr(*rows.columns, *indexes)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, a sparse vector of the ``NUMERIC`` columns followed by all indicators."""

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.slicing import Measure, Slicing
+from txnrisk.operators.slicing import EVERYTHING, Measure, Slicing, as_one_group
 from txnrisk.sources.scratch import stage_if_large
 
 
@@ -46,6 +46,6 @@ def exact_quantiles(
 
 def exact_median(df: DataFrame, column: str, weight: str | None = None) -> float | None:
     """The median of a column's non-null values, or None if there are none."""
-    values = df.withColumns({"_missing": F.isnull(column), "value": F.col(column)})
-    found = exact_quantiles(values, ["_missing"], {"median": 0.5}, weight).first()
+    values = as_one_group(df.withColumn("value", F.col(column)), "value")
+    found = exact_quantiles(values, [EVERYTHING], {"median": 0.5}, weight).first()
     return found["median"] if found else None

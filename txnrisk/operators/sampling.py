@@ -7,7 +7,6 @@ the same for any partitioning, any input order and any retried task, and two pur
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators import cleaning
-from txnrisk.operators.slicing import Slicing, group_size, position
+from txnrisk.operators.slicing import EVERYTHING, Slicing, as_one_group, group_size, position
 from txnrisk.sources.scratch import stage_if_large
 
 SEED = 42
@@ -40,21 +39,19 @@ def share_of(count: Column, share: float) -> Column:
     return F.floor(count * share + 0.5)
 
 
-def shuffled(
-    rows: DataFrame, purpose: str, seed: int = SEED, key: str = "id", within: Sequence[str] = ()
-) -> DataFrame:
+def shuffled(rows: DataFrame, purpose: str, seed: int = SEED, key: str = "id", per_label: bool = False) -> DataFrame:
     """Add ``position``, a random numbering from 1 without gaps, and ``positions``, its last number.
 
-    ``within`` numbers each of a fixed handful of classes separately.
+    ``per_label`` numbers each class separately.
     """
-    drawn = rows.withColumn("_draw", draw(purpose, seed, key))
-    slicing = Slicing.of_hashes(rows.sparkSession, within, ["_draw", key])
-    return slicing.measure(drawn, position=position(), positions=group_size()).drop("_draw")
+    drawn = as_one_group(rows.withColumn("_draw", draw(purpose, seed, key)), "_draw")
+    slicing = Slicing.of_hashes(rows.sparkSession, ["label" if per_label else EVERYTHING], ["_draw", key])
+    return slicing.measure(drawn, position=position(), positions=group_size()).drop("_draw", EVERYTHING)
 
 
 def with_folds(rows: DataFrame, seed: int = SEED, **fold_counts: int) -> DataFrame:
     """Deal each label's rows into folds, numbered from 0, and add ``class_rows``. One column per keyword."""
-    dealt = shuffled(rows, "folds", seed, within=["label"]).withColumnRenamed("positions", "class_rows")
+    dealt = shuffled(rows, "folds", seed, per_label=True).withColumnRenamed("positions", "class_rows")
     folds = {name: ((F.col("position") - 1) % count).cast("int") for name, count in fold_counts.items()}
     return dealt.withColumns(folds).drop("position")
 
@@ -85,7 +82,7 @@ def balance(rows: DataFrame, seed: int = SEED) -> BalancedSample:
     last_lot = bisect_left(filled, frauds)
     missing = frauds - (filled[last_lot] - sizes[last_lot])
     ticket = F.struct(draw("balance", seed).alias("draw"), "id")
-    in_order = shuffled(rows.where(~is_fraud & (lot == last_lot)), "balance", seed, within=["label"])
+    in_order = shuffled(rows.where(~is_fraud & (lot == last_lot)), "balance", seed, per_label=True)
     last = in_order.where(F.col("position") == missing).select(ticket).first()[0]
     last_ticket = F.struct(F.lit(last.draw).cast("bigint").alias("draw"), F.lit(last.id).alias("id"))
     return BalancedSample(is_fraud | (lot < last_lot) | ((lot == last_lot) & (ticket <= last_ticket)), 2 * frauds)
@@ -149,7 +146,7 @@ def split_by_users(
     transactions: DataFrame, users: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> Split:
     """Hold out the given share of each class's users whole. Only trainable users are listed."""
-    ranked = shuffled(trainable_users(transactions, users), "holdout", seed, "user_id", within=["label"])
+    ranked = shuffled(trainable_users(transactions, users), "holdout", seed, "user_id", per_label=True)
     per_user = ranked.withColumn("class_test_users", share_of(F.col("positions"), test_share)).selectExpr(
         "user_id", "label", "user_rows", "class_test_users", "position <= class_test_users AS is_test_user"
     )

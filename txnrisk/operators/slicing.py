@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from txnrisk.session import is_small, shuffle_partitions
 
 SLICE = "_slice"
+EVERYTHING = "_everything"
 
 MIN_ROWS_SETTING = "spark.txnrisk.minSliceRows"
 MIN_SLICE_ROWS = 50_000
@@ -56,6 +57,14 @@ def group_size() -> Measure:
     return Measure("sum", F.lit(1), "all")
 
 
+def as_one_group(df: DataFrame, column: str) -> DataFrame:
+    """Add the key ``EVERYTHING``, under which a whole table is sliced like one large group.
+
+    It is derived from a column, any column, because the optimizer drops a constant key.
+    """
+    return df.withColumn(EVERYTHING, F.hash(column) % 1)
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How the groups of ``by``, each ascending in ``order``, are cut. ``order`` is unique in a group.

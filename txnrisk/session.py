@@ -36,15 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether everything that ``df`` reads fits under ``spark.sql.autoBroadcastJoinThreshold``.
-
-    This is the size check in front of every broadcast of data that could grow. It adds up file sizes
-    and runs no job. An input of unknown size counts as large.
-    """
+def input_bytes(df: DataFrame) -> int:
+    """The size of all files that ``df`` reads, found without running a job. An unknown size counts as huge."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether ``df`` reads no more than ``spark.sql.autoBroadcastJoinThreshold``, and so fits into any task."""
+    return input_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def run_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

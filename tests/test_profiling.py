@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_folder, sql_frame, sql_rows, transaction, user, write_tables
 from txnrisk.operators.features import NUMERIC
-from txnrisk.plans import features_sql, profiling, quality, segments, steps, steps_sql
+from txnrisk.plans import features_sql, profiling, quality, segments, steps_sql
 from txnrisk.sources.layouts import LAYOUTS
 
 

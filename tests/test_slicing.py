@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, transaction, user, write_tables
 from txnrisk.operators import cleaning, history
 from txnrisk.operators.quantiles import exact_median, exact_quantiles
-from txnrisk.operators.slicing import MIN_ROWS_SETTING, Measure, Slicing, group_size, lookup, position
+from txnrisk.operators.slicing import (
+    MIN_ROWS_SETTING,
+    Measure,
+    Slicing,
+    group_size,
+    lookup,
+    lookup_distinct,
+    position,
+)
 from txnrisk.session import is_small
 from txnrisk.sources.inputs import read_tables
 from txnrisk.sources.scratch import stage
@@ -67,6 +75,15 @@ def test_spread_lookup_equals_a_plain_join(spark, as_if_large, frame, how):
     assert_same_rows(lookup(frame, dimension, ["key"], how).collect(), frame.join(dimension, "key", how).collect())
 
 
+@pytest.mark.parametrize("copies", [3, 300])
+def test_copies_are_joined_once_and_combined_first_if_they_pile_up(spark, as_if_large, copies):
+    facts = spark.range(600).selectExpr("if(id < 400, 'busy', string(id)) AS key", f"greatest(id, {copies}) AS id")
+    dimension = spark.createDataFrame([("busy", 1), ("500", 2)], "key string, extra int")
+    assert Slicing.of(facts, ["key"], ["id"]).has_piles == (copies == 300)
+    joined = lookup_distinct(facts, dimension, ["key"], spread_by=["id"])
+    assert_same_rows(joined.collect(), facts.distinct().join(dimension, "key", "left").collect())
+
+
 def test_a_busy_user_is_cut_evenly_even_within_one_instant(spark, as_if_large):
     spark.conf.set(MIN_ROWS_SETTING, "1000")
     payments = spark.range(60_000).select(

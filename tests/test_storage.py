@@ -48,7 +48,7 @@ def test_a_failed_write_leaves_the_old_table(spark):
 def test_upserts_replace_delete_and_are_folded_into_a_snapshot(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_PENDING_UPSERTS", 3)
     outputs = Warehouse(spark)
-    table = outputs.table("notes", key=["key"]).upsert(rows(spark, (1, "a"), (2, "b"), (3, "c")))
+    table = outputs.table("notes", key=["key"]).replace(rows(spark, (1, "a"), (2, "b"), (3, "c")))
     table.upsert(rows(spark, (1, "gone"), (2, "B"), (4, "d")), delete_where=F.col("text") == "gone")
     table.upsert(rows(spark, (4, "gone"), (1, "back")), delete_where=F.col("text") == "gone")
     assert content(outputs.table("notes")) == [(1, "back"), (2, "B"), (3, "c")]

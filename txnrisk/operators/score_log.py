@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.numbers import is_finite, rescale
 from txnrisk.functions.risk import is_probability
 from txnrisk.operators import cleaning
-from txnrisk.operators.slicing import lookup
+from txnrisk.operators.slicing import lookup_distinct
 from txnrisk.sources.scratch import stage_if_large
 
 # The model whose scores the policy acts on.
@@ -27,9 +27,7 @@ def labeled_scores(log: DataFrame, users: DataFrame, keep_unknown: bool = False)
     """Each usable score once, with its user's ``label``."""
     usable = usable_scores(log).select("model", "transaction_id", "user_id", "score")
     how = "left" if keep_unknown else "inner"
-    return lookup(
-        usable.distinct(), cleaning.labels(users), ["user_id"], how, spread_by=["transaction_id"], sample_from=usable
-    )
+    return lookup_distinct(usable, cleaning.labels(users), ["user_id"], how, spread_by=["transaction_id"])
 
 
 def scores_by_transaction(log: DataFrame, models: Sequence[str]) -> DataFrame:
@@ -43,5 +41,5 @@ def scaled_margins(log: DataFrame) -> DataFrame:
     """Each finite margin once, and as ``scaled`` its place between its model's least and greatest."""
     finite = log.where(is_finite(F.col("margin"))).select("model", "transaction_id", "margin")
     ranges = stage_if_large(finite.groupBy("model").agg(F.min("margin").alias("low"), F.max("margin").alias("high")))
-    rows = lookup(finite.distinct(), ranges, ["model"], spread_by=["transaction_id"], sample_from=finite)
+    rows = lookup_distinct(finite, ranges, ["model"], spread_by=["transaction_id"])
     return rows.select(*finite.columns, rescale(F.col("margin"), F.col("low"), F.col("high")).alias("scaled"))

@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from txnrisk.session import is_small, shuffle_partitions
+from txnrisk.sources.scratch import stage_if_large
 
 SLICE = "_slice"
 EVERYTHING = "_everything"
@@ -70,6 +72,7 @@ class Slicing:
     """How the groups of ``by``, each ascending in ``order``, are cut. ``order`` is unique in a group.
 
     ``number`` adds each row's slice, and ``repeat`` repeats a row for every slice of its group.
+    ``has_piles`` tells that the order is far from unique after all: some equal rows fill a slice or more.
     """
 
     by: tuple[str, ...]
@@ -77,6 +80,7 @@ class Slicing:
     is_cut: Column | None = None
     number: Callable[[DataFrame], DataFrame] = lambda df: df
     repeat: Callable[[DataFrame], DataFrame] = lambda df: df
+    has_piles: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slicing:
@@ -101,7 +105,7 @@ class Slicing:
             spans = _count_cuts(spans, "_last", levels, lambda cut: cut["_group"] <= F.col("_group"))
             return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
 
-        return cls(tuple(by), tuple(order), is_cut, number, repeat)
+        return cls(tuple(by), tuple(order), is_cut, number, repeat, any(a == b for a, b in pairwise(cuts)))
 
     @classmethod
     def of_hashes(cls, spark: SparkSession, by: Sequence[str], order: Sequence[str]) -> Slicing:
@@ -137,6 +141,14 @@ class Slicing:
         """Join a table with one row per group: broadcast if it is small, else repeated for each slice."""
         return self._joined(self.number(df), dimension, how).drop(SLICE)
 
+    def join_distinct(self, df: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """``join`` the distinct rows. Copies share a slice, so one shuffle serves for both.
+
+        Only copies that would overfill their slice get a shuffle of their own, which combines them first.
+        """
+        numbered = self.number(df.distinct() if self.has_piles else df)
+        return self._joined(numbered.repartition(*self.keys).distinct(), dimension, how).drop(SLICE)
+
     def measure(self, df: DataFrame, dimension: DataFrame | None = None, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, and left-join ``dimension``, all on a single shuffle of ``df``."""
         numbered = df if SLICE in df.columns else self.number(df)
@@ -164,7 +176,7 @@ class Slicing:
             elsewhere.append(aggregate(name).over(slices).alias(carried))
             completed[name] = combine(F.col(carried), F.col(name))
         own_keys = [F.col(key).alias(f"_carried_{key}") for key in self.keys]
-        summary = cut_rows.groupBy(*self.keys).agg(*in_slice).select(*own_keys, *elsewhere)
+        summary = stage_if_large(cut_rows.groupBy(*self.keys).agg(*in_slice).select(*own_keys, *elsewhere))
         same_slice = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in self.keys]
         # At most two rows per cut, so MAX_SLICES bounds this broadcast.
         return rows.join(F.broadcast(summary), same_slice, "left").withColumns(completed).drop(*summary.columns)
@@ -190,6 +202,15 @@ def lookup(
     return slicing.join(facts, dimension, how)
 
 
+def lookup_distinct(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """``lookup`` for facts that are delivered at least once: exact copies count as one row."""
+    if is_small(dimension):
+        return facts.distinct().join(F.broadcast(dimension), list(on), how)
+    return Slicing.of(facts, on, spread_by).join_distinct(facts, dimension, how)
+
+
 def _frame(over: str, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*keys)
     if over == "all":

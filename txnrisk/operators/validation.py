@@ -81,11 +81,13 @@ def flag_repeated_keys(checked: DataFrame) -> DataFrame:
 class Screening:
     """The records of one table, judged one by one. Every record is either accepted or refused."""
 
+    checked: DataFrame
     judged: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame, layout: Layout) -> Screening:
-        return cls(flag_repeated_keys(stage(check_records(lines, layout))))
+        checked = stage(check_records(lines, layout))
+        return cls(checked, flag_repeated_keys(checked))
 
     @property
     def accepted(self) -> DataFrame:
@@ -102,11 +104,13 @@ class Screening:
 
         A record that was itself stored by an earlier run is neither accepted again nor refused.
         """
-        stored = stored_keys.withColumn("is_stored", F.lit(True))
-        offered = self.judged.where("faults IS NULL").join(stored, "key", "left")
+        # The semi join lets a small delivery pick its keys out of a large table without shuffling that table.
+        stored = stored_keys.join(self.checked.where("faults IS NULL").select("key").distinct(), "key", "left_semi")
+        offered = self.judged.where("faults IS NULL").join(stored.withColumn("is_stored", F.lit(True)), "key", "left")
         taken = F.when(F.col("is_stored"), F.concat("key_column", F.lit(":already_stored")))
         offered = offered.where("NOT batch_id <=> stored_batch_id").withColumn("faults", taken)
-        return Screening(stage(offered.select(*self.judged.columns).union(self.judged.where("faults IS NOT NULL"))))
+        judged = offered.select(*self.judged.columns).union(self.judged.where("faults IS NOT NULL"))
+        return Screening(self.checked, stage(judged))
 
 
 def fault_report(lines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

@@ -10,7 +10,6 @@ from txnrisk.operators.history import HISTORY_COLUMNS
 from txnrisk.operators.slicing import lookup
 from txnrisk.plans.ledger import Ledger
 from txnrisk.sources.inputs import read_table, read_tables
-from txnrisk.sources.scratch import stage
 from txnrisk.sources.warehouse import Warehouse
 
 

@@ -43,9 +43,12 @@ class Versions:
         names = (re.fullmatch(r"(\d{8})-(.+)", name) for name in files.list_names(self.spark, self.folder))
         return [Version(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names if name]
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions. What a stopped write left behind is passed over."""
-        return (v for v in reversed(self._started()) if files.exists(self.spark, f"{v.path}/{MARKER}"))
+    def newest_first(self, *labels: str, after: int = 0) -> Iterator[Version]:
+        """The finished versions, of the given labels or of all. What a stopped write left is passed over."""
+        for version in reversed(self._started()):
+            is_wanted = version.number > after and (not labels or version.label in labels)
+            if is_wanted and files.exists(self.spark, f"{version.path}/{MARKER}"):
+                yield version
 
     def exists(self) -> bool:
         return next(self.newest_first(), None) is not None
@@ -82,24 +85,18 @@ class Table:
         self.key = list(key)
         self.versions = Versions(spark, folder)
 
-    def _current(self) -> list[Version]:
-        """The last snapshot and all that follows it; nothing if the table is missing or dropped."""
-        found = []
-        for version in self.versions.newest_first():
-            if version.label == "dropped":
-                break
-            found.append(version)
-            if version.label == "snapshot":
-                return found[::-1]
-        return []
-
-    def _schema(self, current: list[Version]) -> StructType:
-        if not current:
+    def _snapshot(self) -> Version | None:
+        last = next(self.versions.newest_first("snapshot", "dropped"), None)
+        return last if last and last.label == "snapshot" else None
+
+    def _open(self) -> tuple[Version, StructType]:
+        snapshot = self._snapshot()
+        if snapshot is None:
             raise FileNotFoundError(f"there is no table at {self.versions.folder}")
-        return StructType.fromJson(self.versions.note(current[0]))
+        return snapshot, StructType.fromJson(self.versions.note(snapshot))
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return self._snapshot() is not None
 
     def create(self, schema: StructType | str) -> Table:
         """Create the table empty, unless it exists."""
@@ -122,16 +119,15 @@ class Table:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Add rows to an existing table. A numbered ``batch`` is added only once, however often it comes."""
-        current = self._current()
+        snapshot, schema = self._open()
         label = "append" if batch is None else f"append-{batch}"
-        if batch is None or all(version.label != label for version in current):
-            schema = self._schema(current)
+        if batch is None or not any(self.versions.newest_first(label, after=snapshot.number)):
             with self.versions.writing(label) as version:
                 rows.select(*schema.names).to(schema).write.parquet(version.path)
         return self
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> Table:
-        """Insert or replace one row per key, or remove the key where ``delete_where`` holds.
+        """In an existing table, insert or replace one row per key, or remove the key where ``delete_where`` holds.
 
         Only the given rows are written. Every ``MAX_PENDING_UPSERTS`` calls they are folded into a new
         snapshot, which keeps reading cheap.
@@ -139,23 +135,22 @@ class Table:
         if not self.key:
             raise ValueError(f"the table at {self.versions.folder} has no key to upsert by")
         deleted = F.lit(False) if delete_where is None else delete_where
-        current = self._current()
-        if not current:
-            return self.replace(rows.where(~deleted))
+        snapshot, schema = self._open()
         with self.versions.writing("upsert", {"key": self.key}) as version:
             changes = rows.withColumns({"_deleted": deleted, "_version": F.lit(version.number)})
-            changes.select(*self._schema(current).names, "_deleted", "_version").write.parquet(version.path)
-        return self.replace(self.read()) if len(current) >= MAX_PENDING_UPSERTS else self
+            changes.select(*schema.names, "_deleted", "_version").write.parquet(version.path)
+        pending = list(self.versions.newest_first("upsert", after=snapshot.number))
+        return self.replace(self.read()) if len(pending) >= MAX_PENDING_UPSERTS else self
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't change the returned frame."""
-        current = self._current()
-        schema = self._schema(current)
+        snapshot, schema = self._open()
+        current = [snapshot, *self.versions.newest_first(after=snapshot.number)]
         upserts = [version for version in current if version.label == "upsert"]
         rows = self.spark.read.schema(schema).parquet(*(v.path for v in current if v.label != "upsert"))
         if not upserts:
             return rows
-        key = self.versions.note(upserts[-1])["key"]
+        key = self.versions.note(upserts[0])["key"]
         change_schema = StructType(list(schema)).add("_deleted", "boolean").add("_version", "integer")
         changes = self.spark.read.schema(change_schema).parquet(*(version.path for version in upserts))
         unchanged = rows.join(changes.select(*key), key, "left_anti")

@@ -91,7 +91,7 @@ def test_test_labels_and_row_order_do_not_reach_the_model(data):
 
 
 def test_leaving_out_rare_indicators_gives_the_same_trees(data):
-    params, train = TreeParams(trees=2), data.part("train")
+    params, train = TreeParams(trees=2), data.encoded.where("split = 'train'")
     narrow, whole = Matrix.of(train, params), Matrix.of(train, TreeParams(min_leaf_rows=0, min_leaf_share=0))
     assert len(narrow.inputs) < len(whole.inputs) / 2
     first, second = (Scorer.fit(matrix, params).score(data.encoded).select("id", "score") for matrix in (narrow, whole))

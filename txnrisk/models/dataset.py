@@ -79,24 +79,30 @@ class TrainingData:
     ) -> TrainingData:
         return cls(stage(rows.select(*FEATURE_COLUMNS, "label", split.name.alias("split"), *extra)), statistics, seed)
 
+    def part(self, *splits: str) -> DataFrame:
+        """The feature rows of some splits."""
+        return self.features.where(F.col("split").isin(*splits))
+
     @cached_property
     def encoder(self) -> Encoder:
-        return Encoder(self.statistics, Vocabulary.learn(self.features.where("split = 'train'")))
+        return Encoder(self.statistics, Vocabulary.learn(self.part("train")))
+
+    def encode(self, features: DataFrame, *extra: str) -> DataFrame:
+        """``KEY_COLUMNS``, the ``extra`` columns and the input vector ``features`` of some feature rows."""
+        return self.encoder.vocabulary.with_vectors(features).select(*KEY_COLUMNS, *extra, "features")
 
     @cached_property
     def encoded(self) -> DataFrame:
-        """``KEY_COLUMNS``, ``txn_count`` and the input vector ``features`` of every row."""
-        return stage(self.encoder.vocabulary.with_vectors(self.features).select(*KEY_COLUMNS, "txn_count", "features"))
-
-    def part(self, *splits: str) -> DataFrame:
-        return self.encoded.where(F.col("split").isin(*splits))
+        """All train and test rows, encoded once for the models that both learn from them and score them."""
+        return stage(self.encode(self.part("train", "test")))
 
     @cached_property
     def in_balanced_sample(self) -> Column:
         """True for all fraud train rows and as many random normal train rows."""
-        is_train = F.col("split") == "train"
-        return is_train & sampling.balance(self.features.where(is_train), self.seed).contains
+        return (F.col("split") == "train") & sampling.balance(self.part("train"), self.seed).contains
 
-    def balanced_folds(self, **fold_counts: int) -> DataFrame:
-        """The encoded balanced sample, dealt into stratified folds."""
-        return stage(sampling.with_folds(self.encoded.where(self.in_balanced_sample), self.seed, **fold_counts))
+    @cached_property
+    def balanced_sample(self) -> DataFrame:
+        """Those rows, encoded, with their ``tuning_fold`` and ``calibration_fold``."""
+        dealt = sampling.with_folds(self.features.where(self.in_balanced_sample), self.seed)
+        return stage(self.encode(dealt, *sampling.FOLDS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -15,6 +16,8 @@ from txnrisk.models.search import CANDIDATES, SEARCH_TREES, Search, draw_candida
 from txnrisk.operators.sampling import CALIBRATION_FOLDS, TUNING_FOLDS, draw
 from txnrisk.session import run_concurrently
 
+log = logging.getLogger(__name__)
+
 # One train row in this many is set aside for calibration.
 CALIBRATION_ONE_IN = 4
 
@@ -37,28 +40,27 @@ class Trainer:
         params = replace(params, trees=self.trees)
         return Scorer.fit(Matrix.of(encoded, params), params)
 
-    @cached_property
-    def sample(self) -> DataFrame:
-        """The balanced train rows with their ``tuning_fold`` and ``calibration_fold``."""
-        return self.data.balanced_folds(tuning_fold=TUNING_FOLDS, calibration_fold=CALIBRATION_FOLDS)
-
     @cached_property
     def search(self) -> Search:
         candidates = draw_candidates(self.candidates, self.search_trees, self.data.seed)
-        return Search.run(self.sample, "tuning_fold", TUNING_FOLDS, candidates)
+        return Search.run(self.data.balanced_sample, "tuning_fold", TUNING_FOLDS, candidates)
 
     @property
     def is_set_aside(self) -> Column:
         """Marks the train rows for calibration. They keep the true class ratio, as probabilities need."""
         return F.pmod(draw("calibration", self.data.seed), F.lit(CALIBRATION_ONE_IN)) == 0
 
+    @property
+    def _train_rows(self) -> DataFrame:
+        return self.data.encoded.where("split = 'train'")
+
     def _calibrated(self, encoded: DataFrame, params: TreeParams) -> FraudModel:
         scorer = self._fit(encoded.where(~self.is_set_aside), params)
-        return self._model(scorer.calibrated_on(self.data.part("train").where(self.is_set_aside)))
+        return self._model(scorer.calibrated_on(self._train_rows.where(self.is_set_aside)))
 
     def balanced(self, params: TreeParams) -> FraudModel:
         """Trees with given parameters on the balanced sample."""
-        return self._model(self._fit(self.data.encoded.where(self.data.in_balanced_sample), params))
+        return self._model(self._fit(self.data.balanced_sample, params))
 
     def searched(self) -> FraudModel:
         """The winner of the random search, refitted on the balanced sample."""
@@ -66,27 +68,29 @@ class Trainer:
 
     def weighted(self) -> FraudModel:
         """Trees on all train rows, with fraud rows weighing more."""
-        return self._model(self._fit(self.data.part("train"), WEIGHTED))
+        return self._model(self._fit(self._train_rows, WEIGHTED))
 
     def calibrated_weighted(self) -> FraudModel:
         """The production model: weighted trees, calibrated on train rows they have not seen."""
-        return self._calibrated(self.data.part("train"), WEIGHTED)
+        return self._calibrated(self._train_rows, WEIGHTED)
 
     def calibrated_searched(self) -> FraudModel:
         """The winner of the random search, calibrated in the same way."""
-        return self._calibrated(self.sample, self.search.best_params)
+        return self._calibrated(self.data.balanced_sample, self.search.best_params)
 
     def cross_calibrated(self) -> FraudModel:
         """The mean of one model per fold of the balanced sample: fitted on the others, calibrated on it."""
-        params, fold = replace(UNWEIGHTED, trees=self.trees), F.col("calibration_fold")
-        matrix = Matrix.of(self.sample, params, keep=("calibration_fold",))
+        sample, fold = self.data.balanced_sample, F.col("calibration_fold")
+        params = replace(UNWEIGHTED, trees=self.trees)
+        matrix = Matrix.of(sample, params, keep=("calibration_fold",))
 
         def member(number: int) -> Scorer:
-            return Scorer.fit(matrix.where(fold != number), params).calibrated_on(self.sample.where(fold == number))
+            return Scorer.fit(matrix.where(fold != number), params).calibrated_on(sample.where(fold == number))
 
-        return self._model(*run_concurrently(self.sample.sparkSession, member, range(CALIBRATION_FOLDS)))
+        return self._model(*run_concurrently(sample.sparkSession, member, range(CALIBRATION_FOLDS)))
 
     def all_models(self) -> dict[str, FraudModel]:
-        """All five by name. They are fitted side by side once the search, which two of them need, is done."""
-        spark = self.search.matrix.rows.sparkSession
+        """All five by name, fitted side by side once the encoded rows and the search, which they share, are done."""
+        spark = self.data.encoded.sparkSession
+        log.info("The search chose %s", self.search.best_params)
         return dict(zip(self.MODELS, run_concurrently(spark, lambda name: getattr(self, name)(), self.MODELS)))

@@ -21,6 +21,7 @@ SEED = 42
 TEST_SHARE = 0.2
 TUNING_FOLDS = 3
 CALIBRATION_FOLDS = 5
+FOLDS = {"tuning_fold": TUNING_FOLDS, "calibration_fold": CALIBRATION_FOLDS}
 # A user needs this many transactions to take part in training.
 MIN_TRANSACTIONS = 2
 
@@ -49,10 +50,10 @@ def shuffled(rows: DataFrame, purpose: str, seed: int = SEED, key: str = "id", p
     return slicing.measure(drawn, position=position(), positions=group_size()).drop("_draw", EVERYTHING)
 
 
-def with_folds(rows: DataFrame, seed: int = SEED, **fold_counts: int) -> DataFrame:
-    """Deal each label's rows into folds, numbered from 0, and add ``class_rows``. One column per keyword."""
+def with_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Deal each label's rows into both kinds of ``FOLDS``, numbered from 0, and add ``class_rows``."""
     dealt = shuffled(rows, "folds", seed, per_label=True).withColumnRenamed("positions", "class_rows")
-    folds = {name: ((F.col("position") - 1) % count).cast("int") for name, count in fold_counts.items()}
+    folds = {name: ((F.col("position") - 1) % count).cast("int") for name, count in FOLDS.items()}
     return dealt.withColumns(folds).drop("position")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.models.dataset import KEY_COLUMNS, TrainingData
 from txnrisk.operators import cleaning, sampling
-from txnrisk.operators.sampling import CALIBRATION_FOLDS, SEED, TEST_SHARE, TUNING_FOLDS
+from txnrisk.operators.sampling import SEED, TEST_SHARE
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.inputs import read_tables
 from txnrisk.sources.scratch import stage_if_large
@@ -28,11 +28,9 @@ def prepare_training(
     """
     data = TrainingData.split_within_users(*read_tables(spark, data_dir, "transactions", "users"), test_share, seed)
     warehouse = Warehouse(spark, out_dir)
+    encoded = data.encode(data.features)
     warehouse.publish_all(
-        {
-            f"{split}_set": data.part(split).select("id", "user_id", "label", "features")
-            for split in ("unlabeled", "train", "test")
-        }
+        {f"{split}_set": encoded.where(f"split = '{split}'").drop("split") for split in ("unlabeled", "train", "test")}
     )
     with warehouse.versions("encoding").writing("encoder") as version:
         data.encoder.write(version.path)
@@ -54,8 +52,7 @@ def undersample(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Deal the labelled transactions into folds that keep the class ratio, for tuning and for calibration."""
-    labeled = _labeled(spark, data_dir)
-    return sampling.with_folds(labeled, seed, tuning_fold=TUNING_FOLDS, calibration_fold=CALIBRATION_FOLDS)
+    return sampling.with_folds(_labeled(spark, data_dir), seed)
 
 
 def user_holdout_split(

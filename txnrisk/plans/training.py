@@ -34,8 +34,8 @@ def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.split_within_users(*read_tables(spark, data_dir, "transactions", "users"))
 
 
-def _predictions(model: FraudModel, data: TrainingData) -> DataFrame:
-    return model.score_encoded(data.part("train", "test")).select(*KEY_COLUMNS, "score", predict().alias("prediction"))
+def _predictions(scored: DataFrame) -> DataFrame:
+    return scored.select(*KEY_COLUMNS, "score", predict().alias("prediction"))
 
 
 def _save_and_reload(model: FraudModel, warehouse: Warehouse, name: str) -> FraudModel:
@@ -58,13 +58,14 @@ def gbt_fit(
     trees = trees or (params.trees if params else TREES)
     params = params or (TreeParams(**saved.note(saved.latest())) if saved.exists() else TreeParams())
     data = _training_data(spark, data_dir)
-    return _predictions(Trainer(data, trees).balanced(params), data).withColumn("in_sample", data.in_balanced_sample)
+    scored = Trainer(data, trees).balanced(params).score_features(data.part("train", "test"))
+    return _predictions(scored).withColumn("in_sample", data.in_balanced_sample)
 
 
 def gbt_weighted(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Fit boosted trees on all train rows with class weights, and score all train and test rows."""
     data = _training_data(spark, data_dir)
-    return _predictions(Trainer(data, trees).weighted(), data)
+    return _predictions(Trainer(data, trees).weighted().score_encoded(data.encoded))
 
 
 def random_search(
@@ -93,7 +94,8 @@ def train_fraud_model(
     trainer = Trainer(_training_data(spark, data_dir), trees, candidates, search_trees)
     warehouse = Warehouse(spark, out_dir)
     warehouse.versions(SEARCH_RESULT).record("search", asdict(trainer.search.best_params))
-    return _predictions(_save_and_reload(trainer.searched(), warehouse, name), trainer.data)
+    saved = _save_and_reload(trainer.searched(), warehouse, name)
+    return _predictions(saved.score_features(trainer.data.part("train", "test")))
 
 
 def calibrated_weighted_model(
@@ -104,16 +106,17 @@ def calibrated_weighted_model(
     model = trainer.calibrated_weighted()
     model.save(Warehouse(spark, out_dir).versions(name))
     role = F.when(F.col("split") == "test", "test").when(trainer.is_set_aside, "calibration").otherwise("fit")
-    scored = model.scorers[0].score(trainer.data.part("train", "test"), raw_name="raw_score")
+    scored = model.scorers[0].score(trainer.data.encoded, raw_name="raw_score")
     return scored.withColumn("split", role).select(*KEY_COLUMNS, "raw_score", "score")
 
 
 def calibrate_cv(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Fit five models on the balanced train rows, calibrate each on its held-out fold, and average them."""
-    trainer = Trainer(_training_data(spark, data_dir), trees)
-    sampled = trainer.sample.withColumn("fold", F.col("calibration_fold") + 1)
-    others = trainer.data.part("train", "test").where(~trainer.data.in_balanced_sample)
-    scored = trainer.cross_calibrated().score_encoded(sampled.unionByName(others, allowMissingColumns=True))
+    data = _training_data(spark, data_dir)
+    sampled = data.balanced_sample.withColumn("fold", F.col("calibration_fold") + 1)
+    others = data.encode(data.part("train", "test").where(~data.in_balanced_sample))
+    rows = sampled.unionByName(others, allowMissingColumns=True)
+    scored = Trainer(data, trees).cross_calibrated().score_encoded(rows)
     return scored.select(*KEY_COLUMNS, "fold", *(f"score_{n + 1}" for n in range(CALIBRATION_FOLDS)), "score")
 
 
@@ -122,7 +125,7 @@ def score_test_rows(trainer: Trainer, warehouse: Warehouse) -> DataFrame:
     models = trainer.all_models()
     models["calibrated_weighted"].save(warehouse.versions(PRODUCTION_MODEL))
     models["weighted"].save(warehouse.versions(WEIGHTED_MODEL))
-    scored = trainer.data.part("test")
+    scored = trainer.data.encoded.where("split = 'test'")
     for name, model in models.items():
         scored = model.score_encoded(scored, name)
     scores = long_form({name: F.col(name) for name in models}, "model", "score")
@@ -183,7 +186,7 @@ def model_roundtrip(
     loaded = _save_and_reload(fitted, Warehouse(spark, out_dir), name)
     rescored = loaded.score(transactions, users).selectExpr("id", "score AS loaded_score")
     return (
-        fitted.score_encoded(data.encoded)
+        fitted.score_features(data.features)
         .join(rescored, "id")
         .groupBy("split")
         .agg(F.count("*").alias("row_count"), F.expr("max(abs(score - loaded_score)) AS max_difference"))
@@ -213,7 +216,7 @@ def score_unlabeled(
 ) -> DataFrame:
     """Judge the transactions of users who are missing from the users table, with the production model."""
     data = _training_data(spark, data_dir)
-    scored = Trainer(data, trees).calibrated_weighted().score_encoded(data.part("unlabeled"))
+    scored = Trainer(data, trees).calibrated_weighted().score_features(data.part("unlabeled"))
     scores = stage(scored.select("id", "user_id", "txn_count", "score"))
     actions = stage_if_large(policy.decide(scores, alert=alert, lock=lock))
     return lookup(scores, actions, ["user_id"]).select(*scores.columns, "max_score", "action")
@@ -222,9 +225,10 @@ def score_unlabeled(
 def user_holdout_evaluation(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Measure how well the weighted model finds fraudsters of whom it has seen no transaction."""
     data = TrainingData.split_by_users(*read_tables(spark, data_dir, "transactions", "users"))
-    scores = stage(_predictions(Trainer(data, trees).weighted(), data).drop("prediction"))
-    test_auc = ranking.areas(scores.where("split = 'test'").withColumnRenamed("split", "model")).select("auc")
-    return scores.withColumn("test_auc", test_auc.scalar())
+    scored = Trainer(data, trees).weighted().score_encoded(data.encoded)
+    scores = stage(scored.select(*KEY_COLUMNS, "score", F.lit(WEIGHTED_MODEL).alias("model")))
+    test_auc = ranking.areas(scores.where("split = 'test'")).select("auc")
+    return scores.drop("model").withColumn("test_auc", test_auc.scalar())
 
 
 def patrol(scored: DataFrame, alert: float, lock: float) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, landed_file, transaction, write_tables
 from txnrisk.functions.csv_text import parse_value, split_fields
 from txnrisk.plans import exports, exports_sql, loading
-from txnrisk.sources.csv_files import landed_lines, read_inferred
+from txnrisk.sources import deliveries
+from txnrisk.sources.csv_files import read_inferred
+from txnrisk.sources.deliveries import landed_lines
 from txnrisk.sources.warehouse import Warehouse
 
 
@@ -106,6 +108,19 @@ def test_files_in_a_folder_are_read_as_numbered_lines_across_blocks(spark, tmp_p
     assert_same_rows(lines, [row.values() for row in expected])
 
 
+def test_quoted_line_breaks_stay_in_their_record_but_stray_quotes_swallow_nothing(
+    spark, tmp_path, either_size, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "MAX_RECORD_LENGTH", 100)
+    whole = ["a,b", '1,"night\n\n""x""\nmarket"', '"two\nfields","with\nbreaks"', '2,"plain"']
+    stray = ['3,"cut', "4,good", '5,"cut too', '6,"far']
+    stray += [*(f"{n},good" for n in range(100)), 'apart"', '7,"open', "8,good"]
+    (tmp_path / "notes.csv").write_text("\n".join(whole + stray))
+    numbers = [1, 2, 6, 9, *range(10, 10 + len(stray))]
+    found = landed_lines(spark, str(tmp_path)).select("line_no", "line")
+    assert_same_rows(found.collect(), zip(numbers, whole + stray))
+
+
 def test_types_are_inferred_from_all_well_formed_records(spark, tmp_path):
     lines = [
         *landed_file(1, "any", 'n,"x,y",flag,none', "1,2,true,", '-3,2.5e3,FALSE,""', "too,short", '"open,1,1,1'),

@@ -94,6 +94,12 @@ def test_a_user_without_a_score_gets_no_action(spark, data_dir):
     assert_same_rows(policy.lookup_action(spark, data_dir).collect(), expected)
 
 
+def test_named_users_are_looked_up_in_a_published_action_table(spark, data_dir, tmp_path):
+    policy.user_actions(spark, data_dir, str(tmp_path), lock=0.95)
+    answers = policy.lookup_action(spark, data_dir, action_table=f"{tmp_path}/user_actions", user_ids=["a", "z"])
+    assert_same_rows(answers.collect(), [(1, "a", True, 0.9, "ALERT_AGENT"), (2, "z", False, None, None)])
+
+
 def isotonic_by_definition(scores, labels):
     """At each distinct score: the greatest, over starts, of the least mean label up to any end."""
     knots, index = np.unique(scores, return_inverse=True)

@@ -12,8 +12,9 @@ from tests.support import (
     write_tables,
 )
 from txnrisk.plans import loading, loading_sql
-from txnrisk.sources.csv_files import landed_lines
-from txnrisk.sources.layouts import COUNTRIES, CURRENCY_DETAILS, FRAUDSTERS, Field, Layout
+from txnrisk.sources.deliveries import landed_lines
+from txnrisk.sources.inputs import read_table
+from txnrisk.sources.layouts import COUNTRIES, CURRENCY_DETAILS, FRAUDSTERS, TRANSACTIONS, Field, Layout
 from txnrisk.sources.warehouse import Warehouse
 
 HEADER = "CCY,EXPONENT,IS_CRYPTO"
@@ -125,6 +126,16 @@ def test_ingest_steps_are_optional_and_a_later_run_adds_only_new_files(spark, tm
     assert not table.exists()
 
 
+def test_ingested_tables_serve_as_the_source_of_other_jobs(spark, tmp_path):
+    (tmp_path / "transactions.csv").write_text(f"header\n{transaction_line(uuid(1))}\n")
+    out_dir = str(tmp_path / "out")
+    loading.ingest(spark, str(tmp_path), out_dir, [TRANSACTIONS])
+    loaded = read_table(spark, out_dir, "transactions")
+    assert loaded.columns == TRANSACTIONS.columns and [row.id for row in loaded.collect()] == [uuid(1)]
+    with pytest.raises(FileNotFoundError, match="users.parquet"):
+        read_table(spark, out_dir, "users")
+
+
 def test_append_keeps_stored_rows_and_can_be_repeated(spark, tmp_path):
     records = (transaction_line(uuid(1).upper()), transaction_line(uuid(2)), "cut")
     lines = landed_file(3, "transactions", "header", *records)

@@ -11,7 +11,8 @@ from txnrisk.operators.features import CATEGORICAL, build_features, fill_country
 from txnrisk.operators.slicing import lookup
 from txnrisk.plans.loading import load_records
 from txnrisk.session import run_concurrently
-from txnrisk.sources.csv_files import export_csv, landed_lines
+from txnrisk.sources.csv_files import export_csv
+from txnrisk.sources.deliveries import landed_lines
 from txnrisk.sources.inputs import read_tables
 from txnrisk.sources.layouts import TRANSACTIONS, USERS
 from txnrisk.sources.warehouse import Warehouse

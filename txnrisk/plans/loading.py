@@ -13,7 +13,7 @@ from txnrisk.operators.frames import union_all
 from txnrisk.operators.slicing import lookup
 from txnrisk.operators.validation import FILE, Screening
 from txnrisk.session import run_concurrently
-from txnrisk.sources.csv_files import landed_lines
+from txnrisk.sources.deliveries import landed_lines
 from txnrisk.sources.inputs import read_table
 from txnrisk.sources.layouts import LAYOUTS, TRANSACTIONS, USERS, Layout
 from txnrisk.sources.scratch import stage, stage_if_large

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.risk import ALERT_THRESHOLD, LOCK_THRESHOLD
 from txnrisk.operators import cleaning, policy
+from txnrisk.operators.frames import literal_rows
 from txnrisk.operators.score_log import LIVE_MODEL, usable_scores
 from txnrisk.sources.inputs import read_table, read_tables
-from txnrisk.sources.warehouse import Warehouse
+from txnrisk.sources.warehouse import Table, Warehouse
 
 
 def _live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +35,28 @@ def user_actions(
 
 
 def lookup_action(
-    spark: SparkSession, data_dir: str, alert: float = ALERT_THRESHOLD, lock: float = LOCK_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    alert: float = ALERT_THRESHOLD,
+    lock: float = LOCK_THRESHOLD,
+    action_table: str | None = None,
+    user_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """Answer all requests for the action that is due to a user."""
-    actions = policy.decide(_live_scores(spark, data_dir), alert=alert, lock=lock)
-    return policy.answer_requests(read_table(spark, data_dir, "action_requests"), actions)
+    """Answer all requests for the action that is due to a user.
+
+    The answers follow from the live model's scores, or come from the published ``action_table``, such as
+    ``<out_dir>/patrol_actions``. ``user_ids`` asks about these users in place of the stored requests.
+    """
+    if action_table:
+        actions = Table(spark, action_table).read()
+    else:
+        actions = policy.decide(_live_scores(spark, data_dir), alert=alert, lock=lock)
+    if user_ids:
+        asked = ({"request_id": number, "user_id": user_id} for number, user_id in enumerate(user_ids, 1))
+        requests = literal_rows(spark, asked, "request_id bigint, user_id string")
+    else:
+        requests = read_table(spark, data_dir, "action_requests")
+    return policy.answer_requests(requests, actions)
 
 
 def action_outcomes(

@@ -17,7 +17,7 @@ from txnrisk.plans.evaluation import confusion_matrix
 from txnrisk.plans.exports import HISTORY_ORDER
 from txnrisk.plans.loading import ingest
 from txnrisk.plans.profiling import WIDE_FEATURES
-from txnrisk.sources.csv_files import landed_lines
+from txnrisk.sources.deliveries import landed_lines
 from txnrisk.sources.inputs import read_table, read_tables
 from txnrisk.sources.layouts import TRANSACTIONS, USERS
 from txnrisk.sources.scratch import stage_if_large

@@ -1,18 +1,16 @@
-"""CSV files: exports that lose no value, and deliveries read as numbered lines."""
+"""CSV exports that lose no value, and readers for trusted files."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from txnrisk.operators.slicing import Measure, Slicing, lookup
 from txnrisk.session import shuffle_partitions
-from txnrisk.sources import files
-from txnrisk.sources.inputs import read_table
 from txnrisk.sources.scratch import stage, stage_if_large
 from txnrisk.sources.warehouse import Versions
 
@@ -80,26 +78,3 @@ def number_rows(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame
     shifts = stage_if_large(ends.select(*block, (F.col("end") - F.col("last")).alias("_shift")))
     numbered = lookup(rows, shifts, block, spread_by=["_read"])
     return numbered.select(*scan.columns, (F.col("_read") + F.col("_shift")).alias(name))
-
-
-def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV files of a folder, one row per line.
-
-    They are either collected in its table ``csv_lines``, or lie in it as ``<table>.csv`` (batch 0) and
-    ``batch=<number>/<table>.csv``.
-    """
-    if files.exists(spark, f"{data_dir}/csv_lines.parquet"):
-        return read_table(spark, data_dir, "csv_lines")
-
-    def from_path(pattern: str) -> Column:
-        return F.regexp_extract("_metadata.file_path", pattern, 1)
-
-    scan = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True).text(
-        f"{data_dir}/{{*.csv,batch=*/*.csv}}"
-    )
-    lines = scan.select(
-        F.coalesce(from_path(r"/batch=(\d+)/[^/]*$").try_cast("bigint"), F.lit(0)).alias("batch_id"),
-        from_path(r"([^/]*)\.csv$").alias("table_name"),
-        F.col("value").alias("line"),
-    )
-    return number_rows(lines, "line_no", per_file=True).select("batch_id", "table_name", "line_no", "line")

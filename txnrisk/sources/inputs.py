@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from txnrisk.sources import files
 from txnrisk.sources.layouts import LAYOUTS, TRANSACTIONS
+from txnrisk.sources.warehouse import Warehouse
 
 SCHEMAS = {
     **{layout.name: layout.schema for layout in LAYOUTS},
@@ -18,8 +21,14 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A source table under its declared schema. The folder may also be one that ``ingest`` has loaded."""
+    path = f"{data_dir}/{name}.parquet"
+    if files.exists(spark, path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    loaded = Warehouse(spark, data_dir).table(name)
+    if not loaded.exists():
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor a loaded table {name}")
+    return loaded.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

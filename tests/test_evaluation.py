@@ -125,7 +125,7 @@ def test_calibration_is_the_isotonic_fit_even_when_fitted_in_parts(spark, tmp_pa
         labeled = own.dropna(subset="label")
         knots, fitted = isotonic_by_definition(labeled.score.to_numpy(), labeled.label.to_numpy())
         np.testing.assert_allclose(own.calibrated, np.interp(own.score, knots, fitted), atol=1e-9)
-        loaded = IsotonicRegressionModel.load(f"{saved.latest().path}/{saved.note(saved.latest())[model]}")
+        loaded = IsotonicRegressionModel.load(f"{saved.latest().path}/{saved.note()[model]}")
         assert loaded.predict(0.25) == pytest.approx(np.interp(0.25, knots, fitted))
 
 

@@ -122,6 +122,9 @@ def test_ingest_steps_are_optional_and_a_later_run_adds_only_new_files(spark, tm
         assert run(second, drop=False) == {1: ("conflict", 0), 6: ("loaded", 1)}
     assert_same_rows(table.read().collect(), [("GBP", 2, False, 5), ("EUR", 2, False, 6)])
 
+    with pytest.raises(ValueError, match="created again"):
+        run(second, create=False)
+    assert table.exists()
     run(second, create=False, load=False)
     assert not table.exists()
 

@@ -76,7 +76,7 @@ def test_training_job_saves_the_model_and_its_parameters(spark, data_dir, tmp_pa
     assert_sound_scores(result.toPandas(), data_dir)
     warehouse = Warehouse(spark, str(tmp_path))
     chosen = warehouse.versions(training.SEARCH_RESULT)
-    expected = TreeParams(**{**chosen.note(chosen.latest()), "trees": TREES})
+    expected = TreeParams(**{**chosen.note(), "trees": TREES})
     assert FraudModel.load(warehouse.versions("chosen")).scorers[0].params == expected
 
 

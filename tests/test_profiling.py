@@ -17,7 +17,7 @@ def correlations_by_numpy(data_dir):
     variables = {name: values - values.min() for name, values in variables.items()}
     for name in ("transaction_state", "entry_method", "type", "source", "kyc", "terms_version"):
         variables[f"{name}:null"] = rows[name].isna()
-        variables.update({f"{name}={level}": rows[name] == level for level in rows[name].dropna().unique()})
+        variables.update({f"{name}={level}": rows[name] == level for level in set(rows[name].dropna())})
     weights = 1 / rows.groupby("is_fraudster").id.transform("size")
 
     def pearson(first, second):

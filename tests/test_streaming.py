@@ -100,6 +100,14 @@ def test_a_late_lock_withdraws_the_alert(spark, tmp_path):
     assert causes() == {"LOCK": "t1"}
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    before = spark.conf.getAll
+    data_dir = write_tables(tmp_path, model_scores=[logged_score("t1", "a", 0.2)])
+    scores.stream_user_actions(spark, data_dir, str(tmp_path / "out"))
+    assert "RocksDB" in (tmp_path / "out/live_actions_checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_streamed_scores_equal_a_batch_over_the_merged_table(spark, tmp_path, monkeypatch):
     data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
     for name in ("transactions", "users"):

@@ -52,7 +52,8 @@ class TreeParams:
         return min(0.5, max(0.1, 5 / self.trees))
 
     def leaf_rows(self, rows: int) -> int:
-        return max(self.min_leaf_rows, int(self.min_leaf_share * rows))
+        """The smallest leaf among so many rows, within the 32 bits that MLlib has for it."""
+        return min(max(self.min_leaf_rows, int(self.min_leaf_share * rows)), 2**31 - 1)
 
 
 # Class weights in place of undersampling, and the unweighted trees of cross-calibration.

@@ -48,8 +48,7 @@ class _Run:
         self.warehouse.versions("feature_statistics").record("statistics", asdict(statistics))
 
     def model(self) -> None:
-        saved = self.warehouse.versions("feature_statistics")
-        statistics = FeatureStatistics(**saved.note(saved.latest()))
+        statistics = FeatureStatistics(**self.warehouse.versions("feature_statistics").note())
         data = TrainingData.from_feature_table(self._read("training_data"), self._read("users"), statistics)
         Trainer(data, self.trees).calibrated_weighted().save(self.warehouse.versions(PRODUCTION_MODEL))
 

@@ -37,6 +37,8 @@ def ingest(
     All files are judged before any table is touched. Rows keep their ``batch_id``, so a run without
     ``drop`` loads only the files that a table still lacks. ``show`` logs the first row of each table.
     """
+    if drop and load and not create:
+        raise ValueError("tables that are dropped must be created again before they can be loaded")
     warehouse = Warehouse(spark, out_dir)
     lines = landed_lines(spark, data_dir)
     records = run_concurrently(
@@ -58,7 +60,8 @@ def ingest(
             due = due.join(table.read().select("batch_id").distinct(), "batch_id", "left_anti")
         rows = lookup(checked, stage_if_large(due), ["batch_id"], "left_semi", spread_by=["line_no"])
         rows = rows.select("record.*", "batch_id")
-        if drop and create and load:
+        if drop and load:
+            # All three steps in one commit, so that readers never find the table missing or empty.
             table.replace(rows)
         else:
             if drop:

@@ -6,7 +6,7 @@ Models are saved as ``<out_dir>/<name>``. ``trees`` is the number of boosting st
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +48,18 @@ def gbt_fit(
     data_dir: str,
     out_dir: str | None = None,
     params: TreeParams | None = None,
-    trees: int | None = None,
+    trees: int = TREES,
 ) -> DataFrame:
     """Fit boosted trees on the balanced train rows, and score all train and test rows.
 
-    The parameters are ``params``, else those that a search saved in ``out_dir``, else the defaults.
+    Without ``params``, it grows ``trees`` trees with the parameters that a search saved in ``out_dir``, or
+    with the defaults if there are none.
     """
-    saved = Warehouse(spark, out_dir).versions(SEARCH_RESULT)
-    trees = trees or (params.trees if params else TREES)
-    params = params or (TreeParams(**saved.note(saved.latest())) if saved.exists() else TreeParams())
+    if params is None:
+        saved = Warehouse(spark, out_dir).versions(SEARCH_RESULT)
+        params = replace(TreeParams(**saved.note()) if saved.exists() else TreeParams(), trees=trees)
     data = _training_data(spark, data_dir)
-    scored = Trainer(data, trees).balanced(params).score_features(data.part("train", "test"))
+    scored = Trainer(data, params.trees).balanced(params).score_features(data.part("train", "test"))
     return _predictions(scored).withColumn("in_sample", data.in_balanced_sample)
 
 

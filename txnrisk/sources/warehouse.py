@@ -59,9 +59,9 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published to {self.folder}")
         return version
 
-    def note(self, version: Version) -> dict:
-        """The JSON document that was committed with a version."""
-        return json.loads(files.read_text(self.spark, f"{version.path}/{MARKER}"))
+    def note(self, version: Version | None = None) -> dict:
+        """The JSON document that was committed with a version, by default with the latest."""
+        return json.loads(files.read_text(self.spark, f"{(version or self.latest()).path}/{MARKER}"))
 
     @contextmanager
     def writing(self, label: str, note: dict | None = None) -> Iterator[Version]:

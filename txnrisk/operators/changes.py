@@ -72,25 +72,29 @@ class Revision:
         """None if ``current`` has seen all of ``feed``."""
         was = "struct(replaced.user_id, replaced.created_date) AS was"
         changes = stage(newer_versions(current, feed).selectExpr(*VERSION_COLUMNS, was))
-        if changes.isEmpty():
-            return None
         places = changes.select(F.inline(F.array(F.struct("user_id", "created_date"), "was"))).dropna()
+        earliest = places.agg(F.min("created_date").cast("string")).first()[0]
+        if earliest is None:
+            return None
         users = stage_if_large(places.groupBy("user_id").agg(F.min("created_date").alias("revised_from")))
         changes = changes.drop("was")
 
-        kept = lookup(current, users, ["user_id"], "inner")
-        kept = kept.withColumn("is_revised", F.col("created_date") >= F.col("revised_from")).drop("revised_from")
-        revised = overlay(kept.where("is_revised"), changes.withColumn("is_revised", F.lit(True)))
-        histories = revised.withColumn(WEIGHT, F.lit(1)).unionByName(
-            _summed_up(kept.where("NOT is_revised")), allowMissingColumns=True
+        # Most rows are older than every change. They are summed up where they lie and are never shuffled.
+        is_recent = F.col("created_date") >= F.lit(earliest).cast("timestamp_ntz")
+        old = _summed_up(current.where(~is_recent)).join(users, "user_id", "left_semi")
+        recent = stage_if_large(lookup(current.where(is_recent), users, ["user_id"], "inner"))
+        revised = overlay(recent.where("created_date >= revised_from").drop("revised_from"), changes)
+        histories = revised.withColumns({WEIGHT: F.lit(1), "is_revised": F.lit(True)}).unionByName(
+            old.unionByName(_summed_up(recent.where("created_date < revised_from"))), allowMissingColumns=True
         )
         return cls(changes, users.select("user_id"), stage_if_large(histories))
 
 
 def _summed_up(transactions: DataFrame) -> DataFrame:
     """Rows that leave the same trace on all later history measures as the transactions they stand for."""
-    return transactions.groupBy("user_id", "currency", "merchant_country", "is_revised").agg(
+    return transactions.groupBy("user_id", "currency", "merchant_country").agg(
         F.lit("").alias("id"),
+        F.lit(False).alias("is_revised"),
         F.count("*").alias(WEIGHT),
         F.sum("amount_usd").alias("amount_usd"),
         F.max("created_date").alias("created_date"),

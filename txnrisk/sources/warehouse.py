@@ -136,6 +136,9 @@ class Table:
             raise ValueError(f"the table at {self.versions.folder} has no key to upsert by")
         deleted = F.lit(False) if delete_where is None else delete_where
         snapshot, schema = self._open()
+        is_new = self.versions.latest() == snapshot and files.list_names(self.spark, snapshot.path) == [MARKER]
+        if is_new:
+            return self.replace(rows.where(~deleted).select(*schema.names))
         with self.versions.writing("upsert", {"key": self.key}) as version:
             changes = rows.withColumns({"_deleted": deleted, "_version": F.lit(version.number)})
             changes.select(*schema.names, "_deleted", "_version").write.parquet(version.path)

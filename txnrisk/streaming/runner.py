@@ -34,8 +34,9 @@ class Pace:
     ) -> None:
         """Pass each batch's new and changed rows to ``write_batch``.
 
-        Progress is kept in the warehouse as ``<name>_checkpoint``. After a stop the last batch may come
-        again under the same number, so ``write_batch`` must be safe to repeat.
+        Progress is kept as ``<name>_checkpoint`` beside the tables it belongs to; to start afresh, use a new
+        warehouse. After a stop the last batch may come again under the same number, so ``write_batch`` must
+        be safe to repeat.
         """
 
         def process(rows: DataFrame, batch: int) -> None:

@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -62,6 +63,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def session(master):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf={})
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session("yarn"))
+    local = session("local[8]")
+    folder = scratch.shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):
     outside = scratch.stage(spark.range(3))
     with scratch.scratch_scope(spark):

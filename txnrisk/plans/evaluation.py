@@ -107,6 +107,7 @@ def calibrate_prefit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The maps are published as ``calibrations``, whose note names the folder of each model's map.
     """
     scores = stage(_labeled_scores(spark, data_dir, keep_unknown=True).drop("user_id"))
+    # Only the names of the deployed models are collected. Each gets a distributed fit and a folder of its own.
     models = sorted(row.model for row in scores.where("label IS NOT NULL").select("model").distinct().collect())
     folders = {model: f"map-{number}" for number, model in enumerate(models)}
 

@@ -83,12 +83,15 @@ class Slicing:
     has_piles: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slicing:
-        """Find the large groups and their cuts in a sample. ``df`` should be cheap to scan."""
+    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int | None = None) -> Slicing:
+        """Find the large groups and their cuts in a sample. ``df`` should be cheap to scan.
+
+        ``min_rows`` replaces the session's smallest slice, for rows that are much wider than usual.
+        """
         # Groups are known by a hash. Two that collide share their cuts, which does no harm.
         group_sql = f"xxhash64({', '.join(by)})"
         place = [F.expr(group_sql).alias("_group"), *order]
-        cuts = [] if is_small(df) else _sample_cuts(df.select(*place))
+        cuts = [] if is_small(df) else _sample_cuts(df.select(*place), min_rows)
         if not cuts:
             return cls(tuple(by), tuple(order))
         levels = _search_levels(cuts, df.select(*place).schema)
@@ -221,10 +224,10 @@ def _frame(over: str, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _sample_cuts(places: DataFrame) -> list[dict]:
+def _sample_cuts(places: DataFrame, min_rows: int | None) -> list[dict]:
     """Sorted rows of ``places`` that lie about a slice apart within their ``_group``; none for small groups."""
     rows = places.count()
-    least = int(places.sparkSession.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    least = min_rows or int(places.sparkSession.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     slice_rows = max(least, math.ceil(rows / MAX_SLICES))
     if rows <= 2 * slice_rows:
         return []

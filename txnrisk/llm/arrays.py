@@ -34,6 +34,17 @@ def enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - boundaries(lengths)[runs]
 
 
+def tally_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each run in ascending order, how often each occurs there, and how many a run has."""
+    bounds = boundaries(lengths)
+    ordered = np.concatenate([np.sort(run) for run in np.split(values, bounds[1:-1])])
+    is_first = np.ones(len(ordered) + 1, bool)
+    is_first[1:-1] = ordered[1:] != ordered[:-1]
+    is_first[bounds] = True
+    firsts = np.flatnonzero(is_first)
+    return ordered[firsts[:-1]], np.diff(firsts), np.diff(np.searchsorted(firsts, bounds))
+
+
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(boundaries(lengths), pa.int32()), values)
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe, language, token_counts
+from txnrisk.llm import bpe, language, mixing, neighbours, token_counts, toxicity
 from txnrisk.llm.learning import fold
 from txnrisk.llm.tables import read_corpus_table
 from txnrisk.llm.vocabularies import vocabulary_file
 
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
+QUERY_EVERY = 50
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +44,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), fold(5) == 0
     predicted = language.identify_language(docs, language.LanguageModel.fit(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = toxicity.THRESHOLD) -> DataFrame:
+    """Score every document for toxicity. A third is ``held_out`` from learning, to measure the accuracy."""
+    docs, held_out = _documents(spark, data_dir), fold(3) == 1
+    model = toxicity.ToxicityModel.fit(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model, threshold)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, count: int = neighbours.NEIGHBOURS, query_every: int = QUERY_EVERY
+) -> DataFrame:
+    """Index all embeddings, and find the nearest ones for each whose id is divisible by ``query_every``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), count)
+
+
+def source_mix(spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+    """Mix all documents, with ``weights`` dealt in turn to the sorted sources, and tell what is taken from each."""
+    return mixing.Mix.plan(_documents(spark, data_dir), weights).report()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe, language, mixing, neighbours, token_counts, toxicity
+from txnrisk.llm import bpe, language, line_dedup, mixing, near_dedup, neighbours, token_counts, toxicity
 from txnrisk.llm.learning import fold
 from txnrisk.llm.tables import read_corpus_table
 from txnrisk.llm.vocabularies import vocabulary_file
@@ -65,3 +65,15 @@ def embedding_neighbours(
 def source_mix(spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
     """Mix all documents, with ``weights`` dealt in turn to the sorted sources, and tell what is taken from each."""
     return mixing.Mix.plan(_documents(spark, data_dir), weights).report()
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = line_dedup.MAX_EDITS) -> DataFrame:
+    """Give every document's text without the lines that repeat an earlier one, and the characters removed."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", F.length("text").cast("long").alias("chars_before"))
+    removed = F.coalesce(F.col("chars_before") - F.length("text"), F.lit(0))
+    return line_dedup.dedup_lines(docs, max_edits).select("doc_id", "text", removed.alias("chars_removed"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Give every document its class of copies and near copies, named by the smallest id in it."""
+    return near_dedup.duplicate_classes(_documents(spark, data_dir), near_dedup.Similarity(threshold))

@@ -167,4 +167,5 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, for which ``identify_language`` finds a language with at least ``min_score``."""
     judged = docs.select(F.struct("*").alias("row"), _prediction(docs, model).alias("found"))
-    return judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("row.*")
+    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    return judged.where(is_identified).select("row.*")

@@ -163,6 +163,9 @@ class BpeTokenizer:
             raise ValueError(f"{path} is not a lower-casing BPE with word ends")
         return cls(definition)
 
+    def __reduce__(self) -> tuple:
+        return BpeTokenizer, (self.definition,)
+
     @cached_property
     def _encoder(self) -> _TextEncoder:
         return _TextEncoder(self.definition)

@@ -99,6 +99,10 @@ class UnigramModel:
             scores = [-math.log(rank * total) for rank in ranks]
         return cls({model.id_to_piece(number).replace(_BLANK, " "): score for number, score in zip(ids, scores)})
 
+    def __reduce__(self) -> tuple:
+        """Only the scores travel. Each worker grows a trie of its own."""
+        return UnigramModel, (self.scores,)
+
     @cached_property
     def _terminal_counts(self) -> WordMemo:
         trie = PrefixTrie(self.scores)

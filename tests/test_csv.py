@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, landed_file, transaction, write_tables
 from txnrisk.functions.csv_text import parse_value, split_fields
+from txnrisk.operators.validation import Screening
 from txnrisk.plans import exports, exports_sql, loading
 from txnrisk.sources import deliveries
 from txnrisk.sources.csv_files import read_inferred
 from txnrisk.sources.deliveries import landed_lines
+from txnrisk.sources.layouts import Field, Layout
 from txnrisk.sources.warehouse import Warehouse
 
 
@@ -108,17 +110,27 @@ def test_files_in_a_folder_are_read_as_numbered_lines_across_blocks(spark, tmp_p
     assert_same_rows(lines, [row.values() for row in expected])
 
 
-def test_quoted_line_breaks_stay_in_their_record_but_stray_quotes_swallow_nothing(
-    spark, tmp_path, either_size, monkeypatch
-):
-    monkeypatch.setattr(deliveries, "MAX_RECORD_LENGTH", 100)
-    whole = ["a,b", '1,"night\n\n""x""\nmarket"', '"two\nfields","with\nbreaks"', '2,"plain"']
-    stray = ['3,"cut', "4,good", '5,"cut too', '6,"far']
-    stray += [*(f"{n},good" for n in range(100)), 'apart"', '7,"open', "8,good"]
-    (tmp_path / "notes.csv").write_text("\n".join(whole + stray))
-    numbers = [1, 2, 6, 9, *range(10, 10 + len(stray))]
+def numbered(records):
+    return zip(itertools.accumulate((record.count("\n") + 1 for record in records), initial=1), records)
+
+
+def test_quoted_line_breaks_stay_in_their_record_wherever_stray_quotes_stand(spark, tmp_path, either_size):
+    whole = ['1,"night\n\n""x""\nmarket"', '"two\nfields","with\nbreaks"', '2,"plain"', '3,"\nlate"', '"\n",4']
+    records = ["a,b", *whole]
+    for number, record in enumerate(whole):
+        records += [f'{number},x,"cut', record, '5,x,"cut too', "6,good", '7,x,"and again', record]
+    (tmp_path / "notes.csv").write_text("\n".join([*records, '8,"open', "9,good"]))
     found = landed_lines(spark, str(tmp_path)).select("line_no", "line")
-    assert_same_rows(found.collect(), zip(numbers, whole + stray))
+    assert_same_rows(found.collect(), numbered([*records, '8,"open', "9,good"]))
+
+
+def test_an_over_long_record_is_quarantined_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_RECORD_LENGTH", 100)
+    inner = "\n".join(f"{number},inside" for number in range(20))
+    (tmp_path / "notes.csv").write_text(f'n,text\n1,"cut\n2,"{inner}"\n3,"two\nlines"')
+    screening = Screening.of(landed_lines(spark, str(tmp_path)), Layout("notes", (Field("n", "int"), Field("text"))))
+    assert screening.accepted.select("n", "text").collect() == [(3, "two\nlines")]
+    assert sorted(screening.refused.select("line_no", "reason").collect()) == [(2, "*:malformed"), (3, "*:too_long")]
 
 
 def test_types_are_inferred_from_all_well_formed_records(spark, tmp_path):

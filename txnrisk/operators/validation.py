@@ -35,7 +35,7 @@ def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """The records of one table, each with its typed ``record``, its ``key`` as text and its ``faults``.
 
     ``faults`` lists ``<column>:<fault>`` with commas between, and is null for a faultless record. Broken
-    quoting or a wrong field count gives ``*:malformed`` alone.
+    quoting or a wrong field count gives ``*:malformed`` alone, and a record too long to read ``*:too_long``.
     """
     fields = F.col("fields")
     texts = (
@@ -50,13 +50,14 @@ def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
     text = {field: F.col(f"text_{field.name}") for field in layout.fields}
     typed = texts.withColumns({f"value_{field.name}": parse_value(text[field], field.kind) for field in text})
     faults = F.concat_ws(",", *(_fault(field, text[field], F.col(f"value_{field.name}")) for field in text))
+    unreadable = F.when(F.isnull("line"), "*:too_long").otherwise("*:malformed")
     return typed.select(
         *lines.columns,
         "well_formed",
         F.expr(f"struct({', '.join(f'value_{name} AS {name}' for name in layout.columns)}) AS record"),
         F.lit(layout.key).cast("string").alias("key_column"),
         (F.col(f"value_{layout.key}") if layout.key else F.lit(None)).cast("string").alias("key"),
-        F.nullif(F.when(F.col("well_formed"), faults).otherwise("*:malformed"), F.lit("")).alias("faults"),
+        F.nullif(F.when(F.col("well_formed"), faults).otherwise(unreadable), F.lit("")).alias("faults"),
     )
 
 

@@ -15,25 +15,45 @@ from txnrisk.sources.inputs import read_table
 from txnrisk.sources.scratch import stage, stage_if_large
 
 _FILE = ("batch_id", "table_name")
+_SPAN = (*_FILE, "span")
 _COLUMNS = (*_FILE, "line_no", "line")
 _BATCH_FOLDER = r"batch=(\d+)"
-# Far beyond what any declared layout allows. A quote that stays open for longer can only be a stray one.
+# Far beyond what any declared layout allows. A record of several lines is not put together beyond this length.
 MAX_RECORD_LENGTH = 1_000_000
 
+_COLLECTED = "csv_lines.parquet"
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+
+
+def _csv_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """The CSV files and batch folders of a data folder; none if it has them collected in a table."""
+    names = files.list_names(spark, data_dir)
+    if _COLLECTED in names:
+        return []
+    paths = [f"{data_dir}/{name}" for name in names if name.endswith(".csv") or re.fullmatch(_BATCH_FOLDER, name)]
+    if not paths:
+        raise FileNotFoundError(f"{data_dir} holds neither {_COLLECTED} nor CSV files")
+    return paths
+
+
+def delivery_digest(spark: SparkSession, data_dir: str) -> dict:
+    """The number of delivered files, and a hash of their paths, sizes and times. No file is opened."""
+    paths, reader = _csv_paths(spark, data_dir), spark.read.format("binaryFile")
+    listing = reader.load(paths, **_CSV_FILES) if paths else reader.load(f"{data_dir}/{_COLLECTED}")
+    digest = listing.selectExpr("count(*) AS files", "bit_xor(xxhash64(path, length, modificationTime)) AS listing")
+    return digest.first().asDict()
+
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files of a folder, one row per record.
 
     They are either collected in its table ``csv_lines``, or lie in it as ``<table>.csv`` (batch 0) and
-    ``batch=<number>/<table>.csv``.
+    ``batch=<number>/<table>.csv``. A record of several lines that exceeds ``MAX_RECORD_LENGTH`` has a null
+    ``line``, and is later refused as too long.
     """
-    names = files.list_names(spark, data_dir)
-    if "csv_lines.parquet" in names:
+    if not (paths := _csv_paths(spark, data_dir)):
         return read_table(spark, data_dir, "csv_lines")
-    paths = [f"{data_dir}/{name}" for name in names if name.endswith(".csv") or re.fullmatch(_BATCH_FOLDER, name)]
-    if not paths:
-        raise FileNotFoundError(f"{data_dir} holds neither csv_lines.parquet nor CSV files")
-    scan, path = spark.read.text(paths, pathGlobFilter="*.csv", recursiveFileLookup=True), "_metadata.file_path"
+    scan, path = spark.read.text(paths, **_CSV_FILES), "_metadata.file_path"
     batch = F.regexp_extract(path, f"/{_BATCH_FOLDER}/[^/]*$", 1).try_cast("bigint")
     lines = scan.select(
         F.coalesce(batch, F.lit(0)).alias("batch_id"),
@@ -46,24 +66,48 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Put each record with line breaks in a quoted field back together, under its first line's number.
 
-    The lines from an opening quote to its closing one are joined only if they make a properly quoted record.
-    A stray quote therefore spoils its own line instead of swallowing the ones after it.
+    Every line with an odd number of quotes tries to open a record, which would end at the next such line. Only
+    the spans that are properly quoted are joined, so a stray quote spoils its own line and no other.
     """
-    lines = lines.withColumn("odd_quotes", F.expr("""(length(line) - length(replace(line, '"'))) % 2"""))
-    if lines.where("odd_quotes = 1").isEmpty():
+    lines = lines.withColumn("odd", F.expr("""(length(line) - length(replace(line, '"'))) % 2"""))
+    if lines.where("odd = 1").isEmpty():
         return lines.select(*_COLUMNS)
-    counted = Slicing.of(lines, _FILE, ["line_no"]).measure(lines, quotes=Measure("sum", F.col("odd_quotes")))
-    lines = stage(counted.selectExpr(*_COLUMNS, "if(odd_quotes + quotes % 2 > 0, (quotes + 1) div 2, NULL) AS span"))
-
-    span, spanned = (*_FILE, "span"), lines.where("span IS NOT NULL")
-    lengths = spanned.groupBy(*span).agg(F.sum(F.length("line") + 1).alias("length"))
-    short = stage_if_large(lengths.where(F.col("length") <= MAX_RECORD_LENGTH))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    records = stage(
-        lookup(spanned, short, span, "left_semi", spread_by=["line_no"])
-        .groupBy(*span)
-        .agg(F.min("line_no").alias("line_no"), text.alias("line"))
-        .where(F.isnotnull(split_fields(F.col("line"))))
+    lines = stage(Slicing.of(lines, _FILE, ["line_no"]).measure(lines, odd_so_far=Measure("sum", F.col("odd"))))
+    # Span n runs from the n-th odd line to the next, so an odd line closes one span and opens another.
+    spanned = lines.selectExpr("*", "explode(sequence(odd_so_far - odd, odd_so_far)) AS span").where("span > 0")
+    joined = stage(lookup(spanned, _record_spans(spanned, lines), _SPAN, "inner", spread_by=["line_no"]))
+
+    fits = F.col("length") <= MAX_RECORD_LENGTH
+    text = F.array_join(F.sort_array(F.collect_list(F.when(fits, F.struct("line_no", "line"))))["line"], "\n")
+    records = joined.groupBy(*_SPAN, "length").agg(F.min("line_no").alias("line_no"), F.when(fits, text).alias("line"))
+    others = lines.join(joined, [*_FILE, "line_no"], "left_anti")
+    return others.select(*_COLUMNS).union(records.select(*_COLUMNS))
+
+
+def _record_spans(spanned: DataFrame, lines: DataFrame) -> DataFrame:
+    """The spans that are records, with their ``length``. They are judged line by line, however long they are.
+
+    Two proper spans in a row share a line. One with as many fields as the header then wins, or else the earlier.
+    """
+    opens, closes = F.expr("odd = 1 AND span = odd_so_far"), F.expr("span < odd_so_far")
+    completed = F.concat_ws("", F.when(~opens, '"'), "line", F.when(~closes, '"'))
+    proper = (
+        spanned.withColumn("commas", F.array_size(split_fields(completed)) - 1)
+        .groupBy(*_SPAN)
+        .agg(
+            (F.every(F.isnotnull("commas")) & F.some(closes)).alias("is_proper"),
+            (F.sum("commas") + 1).alias("fields"),
+            (F.sum(F.length("line") + 1) - 1).alias("length"),
+        )
+        .where("is_proper")
     )
-    others = lookup(lines, records.select(*span), span, "left_anti", spread_by=["line_no"])
-    return others.unionByName(records).select(*_COLUMNS)
+    headers = lines.where("line_no = 1").select(*_FILE, F.array_size(split_fields(F.col("line"))).alias("expected"))
+    proper = lookup(stage(proper), stage_if_large(headers), _FILE, spread_by=["span"])
+    matching, others = proper.where("fields <=> expected"), proper.where("NOT fields <=> expected")
+    beside = matching.selectExpr(*_FILE, "explode(array(span - 1, span + 1)) AS span")
+    rivals = stage(matching.unionByName(others.join(beside, list(_SPAN), "left_anti")).select(*_SPAN, "length"))
+
+    follows = rivals.selectExpr(*_FILE, "span + 1 AS span", "true AS follows")
+    run_start = Measure("max", F.when(F.isnull("follows"), F.col("span")))
+    runs = Slicing.of(rivals, _FILE, ["span"]).measure(rivals.join(follows, list(_SPAN), "left"), run_start=run_start)
+    return stage(runs.where("(span - run_start) % 2 = 0").select(*_SPAN, "length"))

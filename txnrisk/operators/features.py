@@ -52,19 +52,24 @@ class FeatureStatistics:
 
     @classmethod
     def learn(cls, payments: DataFrame, accounts: DataFrame) -> FeatureStatistics:
-        """Find the date origins and the exact medians over all transactions.
+        """Find the date origins and the exact medians over all transactions."""
+        return cls.from_totals(history.user_totals(payments), accounts)
+
+    @classmethod
+    def from_totals(cls, totals: DataFrame, accounts: DataFrame) -> FeatureStatistics:
+        """The same, from the ``user_totals`` of the transactions.
 
         Every filled column belongs to the user, so the work is done on users, weighted by their
         transaction counts, and the transactions themselves are never shuffled.
         """
-        users = payments.groupBy("user_id").count().join(accounts, "user_id")
+        users = totals.join(accounts, "user_id")
         numbers = {
             name: epoch_micros(F.col(name)) if name in DATES else F.col(name).cast("bigint") for name in MEDIAN_FILLED
         }
-        earliest = payments.agg(F.lit(1), F.lit("transaction_date"), epoch_micros(F.min("transaction_date")))
-        values = users.select("count", long_form(numbers)).union(earliest)
+        earliest = totals.agg(F.lit(1), F.lit("transaction_date"), epoch_micros(F.min("first_date")))
+        values = users.select("rows", long_form(numbers)).union(earliest)
         origins, medians = {}, {}
-        for row in exact_quantiles(values, ["feature"], {"median": 0.5}, weight="count").collect():
+        for row in exact_quantiles(values, ["feature"], {"median": 0.5}, weight="rows").collect():
             median = row.median
             if row.feature in DATES:
                 origins[row.feature] = row.min_value
@@ -84,21 +89,27 @@ class FeatureStatistics:
         )
 
 
-def describe(payments: DataFrame, accounts: DataFrame, statistics: FeatureStatistics) -> DataFrame:
+def describe(
+    payments: DataFrame, accounts: DataFrame, statistics: FeatureStatistics, size: int | None = None
+) -> DataFrame:
     """The feature columns under given statistics. Other columns of the two inputs are passed on."""
-    rows = fill_country(history.with_history(payments, accounts=accounts))
+    rows = fill_country(history.with_history(payments, accounts=accounts, size=size))
     return statistics.fill_numbers(statistics.to_day_offsets(rows))
 
 
 def build_features(
-    transactions: DataFrame, users: DataFrame, mask: bool = True, first_use_ranks: bool = False
+    transactions: DataFrame,
+    users: DataFrame,
+    mask: bool = True,
+    first_use_ranks: bool = False,
+    statistics: FeatureStatistics | None = None,
 ) -> DataFrame:
-    """The training table of two raw tables, with statistics learned from those same rows.
+    """The training table of two raw tables, by default with statistics learned from those same rows.
 
     With ``first_use_ranks``, the two distinct counts give way to the rank of the row's own value by first use.
     """
     payments, accounts = cleaning.payments(transactions, mask), cleaning.accounts(users)
-    rows = describe(payments, accounts, FeatureStatistics.learn(payments, accounts))
+    rows = describe(payments, accounts, statistics or FeatureStatistics.learn(payments, accounts))
     if first_use_ranks:
         names = {column: name for name, column in history.DISTINCT_COUNTS.items()}
         ranked = history.with_first_use_ranks(payments, names, filled=list(names))

@@ -33,28 +33,33 @@ def _weight(payments: DataFrame) -> Column:
     return F.col(WEIGHT) if WEIGHT in payments.columns else F.lit(1)
 
 
-def slice_histories(payments: DataFrame) -> Slicing:
-    return Slicing.of(payments, ["user_id"], ORDER)
+def slice_histories(payments: DataFrame, size: int | None = None) -> Slicing:
+    return Slicing.of(payments, ["user_id"], ORDER, rows=size)
 
 
 def with_history(
-    payments: DataFrame, measures: Sequence[str] = MEASURES, accounts: DataFrame | None = None
+    payments: DataFrame, measures: Sequence[str] = MEASURES, accounts: DataFrame | None = None, size: int | None = None
 ) -> DataFrame:
     """Add the named ``MEASURES``, each over the history up to and including the row.
 
-    ``accounts``, with one row per ``user_id``, is left-joined on the same shuffle.
+    ``accounts``, with one row per ``user_id``, is left-joined on the same shuffle. ``size`` is the number of
+    payments, if that is already known.
     """
     if unknown := set(measures) - set(MEASURES):
         raise ValueError(f"unknown history measures {sorted(unknown)}; choose from {MEASURES}")
-    slicing = slice_histories(payments)
+    slicing = slice_histories(payments, size)
     counted = {name: column for name, column in DISTINCT_COUNTS.items() if name in measures}
-    rows = slicing.number(payments)
-    if slicing.has_cuts and counted:
-        rows = rows.unionByName(stage(_reminders(rows, slicing, list(counted.values()))), allowMissingColumns=True)
+    rows, digest = slicing.number(payments), None
+    if slicing.has_cuts:
+        digest = stage(_slice_totals(rows, slicing, list(counted.values())))
+        if counted:
+            reminders = _reminders(digest, slicing, list(counted.values()))
+            rows, digest = (part.unionByName(reminders, allowMissingColumns=True) for part in (rows, digest))
     rows = slicing.measure(
         rows,
         accounts,
-        txn_count=Measure("sum", F.when(F.isnotnull("id"), _weight(payments))),
+        digest,
+        txn_count=Measure("sum", F.when(F.isnotnull("id"), _weight(payments)), slice_value=F.col(WEIGHT)),
         rolling_sum=Measure("sum", F.col("amount_usd")),
         _previous_date=Measure("max", F.col("transaction_date"), "before"),
         **{name: _distinct_so_far(slicing, column) for name, column in counted.items()},
@@ -70,7 +75,17 @@ def with_history(
     return rows.select(*payments.columns, *attributes, *measures)
 
 
-def _reminders(numbered: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
+def _slice_totals(numbered: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
+    """The cut histories, summed up per slice and combination of ``columns``: all that other slices need to know."""
+    totals = numbered.where(slicing.is_cut).groupBy(*slicing.keys, *columns)
+    return totals.agg(
+        F.sum(_weight(numbered)).alias(WEIGHT),
+        F.sum("amount_usd").alias("amount_usd"),
+        F.max("transaction_date").alias("transaction_date"),
+    )
+
+
+def _reminders(totals: DataFrame, slicing: Slicing, columns: Sequence[str]) -> DataFrame:
     """Extra rows that tell each slice of a cut history which of its values an earlier slice has had.
 
     There is one per slice and value. Having no time and no id, it sorts before the transactions. If the
@@ -78,7 +93,7 @@ def _reminders(numbered: DataFrame, slicing: Slicing, columns: Sequence[str]) ->
     its column, so that later slices can count it.
     """
     values = long_form({name: F.col(name) for name in columns})
-    used = numbered.where(slicing.is_cut).select(*slicing.keys, values).where("value IS NOT NULL").distinct()
+    used = totals.select(*slicing.keys, values).where("value IS NOT NULL").distinct()
     is_new = F.col(SLICE) == F.min(SLICE).over(Window.partitionBy("user_id", "feature", "value"))
     return used.withColumn("is_new", is_new).selectExpr(
         *slicing.keys,
@@ -166,6 +181,12 @@ def with_next(payments: DataFrame, wanted: Column, accounts: DataFrame | None =
     ).drop("_next")
 
 
+def user_totals(payments: DataFrame) -> DataFrame:
+    """Each user's number of ``rows`` and ``first_date``, computed once for all steps that need them."""
+    totals = payments.groupBy("user_id").agg(F.count("*").alias("rows"), F.min("transaction_date").alias("first_date"))
+    return stage_if_large(totals)
+
+
 def user_activity(payments: DataFrame, **extra: Column) -> DataFrame:
     """One row per user that sums up the whole history, plus any ``extra`` aggregates.
 

@@ -127,12 +127,21 @@ class Split:
 
 
 def split_within_users(
-    transactions: DataFrame, users: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+    transactions: DataFrame,
+    users: DataFrame,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    totals: DataFrame | None = None,
 ) -> Split:
-    """Hold out the given share of each user's transactions: those with the lowest draws."""
+    """Hold out the given share of each user's transactions: those with the lowest draws.
+
+    ``totals``, with each user's number of ``rows``, saves looking for the busy users in the transactions.
+    """
     ticket = F.struct(draw("split", seed).alias("draw"), "id")
     drawn = transactions.select("user_id", "id", draw("split", seed).alias("draw"))
-    ranked = Slicing.of(drawn, ["user_id"], ["draw", "id"]).measure(drawn, place=position(), user_rows=group_size())
+    grouping = drawn, ["user_id"], ["draw", "id"]
+    slicing = Slicing.of(*grouping) if totals is None else Slicing.of_draws(*grouping, totals)
+    ranked = slicing.measure(drawn, place=position(), user_rows=group_size())
     test_rows = share_of(F.col("user_rows"), test_share)
     per_user = (
         ranked.where(F.col("place") == F.greatest(test_rows, F.lit(1)))

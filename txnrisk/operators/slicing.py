@@ -83,27 +83,49 @@ class Slicing:
     has_piles: bool = False
 
     @classmethod
-    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int | None = None) -> Slicing:
+    def of(
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        min_rows: int | None = None,
+        rows: int | None = None,
+    ) -> Slicing:
         """Find the large groups and their cuts in a sample. ``df`` should be cheap to scan.
 
-        ``min_rows`` replaces the session's smallest slice, for rows that are much wider than usual.
+        ``min_rows`` replaces the session's smallest slice, for rows that are much wider than usual. ``rows`` is
+        the size of ``df``, if that is already known.
         """
-        # Groups are known by a hash. Two that collide share their cuts, which does no harm.
-        group_sql = f"xxhash64({', '.join(by)})"
-        place = [F.expr(group_sql).alias("_group"), *order]
-        cuts = [] if is_small(df) else _sample_cuts(df.select(*place), min_rows)
+        cuts = [] if is_small(df) else _sample_cuts(df.select(_group(by), *order), min_rows, rows)
+        return cls._cut_at(cuts, df, by, order)
+
+    @classmethod
+    def of_draws(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], sizes: DataFrame) -> Slicing:
+        """Cut groups that are ordered by a 64-bit hash evenly, by their ``rows`` in ``sizes``, without a sample."""
+        cuts = []
+        if not is_small(df):
+            slice_rows = _slice_rows(df.sparkSession, sizes.agg(F.sum("rows")).first()[0] or 0)
+            # Fewer than MAX_SLICES groups can be larger than a slice.
+            for group, rows in sizes.where(F.col("rows") > slice_rows).select(_group(by), "rows").collect():
+                slices = math.ceil(rows / slice_rows)
+                cuts += [(group, 2**64 * number // slices - 2**63) for number in range(1, slices)]
+        return cls._cut_at([{"_group": group, order[0]: draw} for group, draw in sorted(cuts)], df, by, order)
+
+    @classmethod
+    def _cut_at(cls, cuts: list[dict], df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Slicing:
         if not cuts:
             return cls(tuple(by), tuple(order))
+        place = [_group(by), *order]
         levels = _search_levels(cuts, df.select(*place).schema)
         groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts}))
-        is_cut = F.expr(f"{group_sql} IN ({groups})")
+        is_cut = F.expr(f"{_group_sql(by)} IN ({groups})")
 
         def number(rows: DataFrame) -> DataFrame:
             rows = rows.withColumn("_place", F.when(is_cut, F.struct(*place)))
             return _count_cuts(rows, SLICE, levels, lambda cut: cut < F.col("_place")).drop("_place")
 
         def repeat(rows: DataFrame) -> DataFrame:
-            spans = rows.withColumn("_group", F.when(is_cut, F.expr(group_sql)))
+            spans = rows.withColumn("_group", F.when(is_cut, _group(by)))
             spans = _count_cuts(spans, "_first", levels, lambda cut: cut["_group"] < F.col("_group"))
             spans = _count_cuts(spans, "_last", levels, lambda cut: cut["_group"] <= F.col("_group"))
             return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(SLICE))
@@ -152,8 +174,13 @@ class Slicing:
         numbered = self.number(df.distinct() if self.has_piles else df)
         return self._joined(numbered.repartition(*self.keys).distinct(), dimension, how).drop(SLICE)
 
-    def measure(self, df: DataFrame, dimension: DataFrame | None = None, /, **measures: Measure) -> DataFrame:
-        """Add one column per measure, and left-join ``dimension``, all on a single shuffle of ``df``."""
+    def measure(
+        self, df: DataFrame, dimension: DataFrame | None = None, digest: DataFrame | None = None, /, **measures: Measure
+    ) -> DataFrame:
+        """Add one column per measure, and left-join ``dimension``, all on a single shuffle of ``df``.
+
+        ``digest`` saves a second scan: a few rows on which the measures come to the same in each slice of a cut group.
+        """
         numbered = df if SLICE in df.columns else self.number(df)
         rows = numbered.repartition(*self.keys).withColumns(
             {
@@ -162,7 +189,7 @@ class Slicing:
             }
         )
         if self.has_cuts:
-            rows = self._carry_across_slices(rows, numbered.where(self.is_cut), measures)
+            rows = self._carry_across_slices(rows, numbered.where(self.is_cut) if digest is None else digest, measures)
         if dimension is not None:
             rows = self._joined(rows, dimension, "left")
         return rows.drop(SLICE)
@@ -224,11 +251,23 @@ def _frame(over: str, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, last)
 
 
-def _sample_cuts(places: DataFrame, min_rows: int | None) -> list[dict]:
+def _group_sql(by: Sequence[str]) -> str:
+    """Groups are known by a hash. Two that collide share their cuts, which does no harm."""
+    return f"xxhash64({', '.join(by)})"
+
+
+def _group(by: Sequence[str]) -> Column:
+    return F.expr(_group_sql(by)).alias("_group")
+
+
+def _slice_rows(spark: SparkSession, rows: int, min_rows: int | None = None) -> int:
+    return max(min_rows or int(spark.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS))), math.ceil(rows / MAX_SLICES))
+
+
+def _sample_cuts(places: DataFrame, min_rows: int | None, rows: int | None) -> list[dict]:
     """Sorted rows of ``places`` that lie about a slice apart within their ``_group``; none for small groups."""
-    rows = places.count()
-    least = min_rows or int(places.sparkSession.conf.get(MIN_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(least, math.ceil(rows / MAX_SLICES))
+    rows = places.count() if rows is None else rows
+    slice_rows = _slice_rows(places.sparkSession, rows, min_rows)
     if rows <= 2 * slice_rows:
         return []
     every = min(SAMPLES_PER_SLICE, slice_rows)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.filters import probably_in
 from txnrisk.operators.history import WEIGHT
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.layouts import TRANSACTIONS
@@ -44,8 +45,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
 def newer_versions(current: DataFrame, feed: DataFrame) -> DataFrame:
     """The winners that ``current`` has not seen yet, each with the row it replaces as ``replaced``."""
     winners = stage(latest_versions(feed))
-    # The semi join lets a small feed pick its rows out of a large table without shuffling that table.
-    stored = current.join(winners, "id", "left_semi").select("id", F.struct(*current.columns).alias("replaced"))
+    stored = probably_in(current, winners, "id").select("id", F.struct(*current.columns).alias("replaced"))
     return winners.join(stored, "id", "left").where("coalesce(message_id > replaced.message_id, true)")
 
 
@@ -79,10 +79,10 @@ class Revision:
         users = stage_if_large(places.groupBy("user_id").agg(F.min("created_date").alias("revised_from")))
         changes = changes.drop("was")
 
-        # Most rows are older than every change. They are summed up where they lie and are never shuffled.
         is_recent = F.col("created_date") >= F.lit(earliest).cast("timestamp_ntz")
-        old = _summed_up(current.where(~is_recent)).join(users, "user_id", "left_semi")
-        recent = stage_if_large(lookup(current.where(is_recent), users, ["user_id"], "inner"))
+        old = summed_up_past(current.where(~is_recent), users)
+        recent = stage_if_large(probably_in(current.where(is_recent), users, "user_id"))
+        recent = lookup(recent, users, ["user_id"], "inner")
         revised = overlay(recent.where("created_date >= revised_from").drop("revised_from"), changes)
         histories = revised.withColumns({WEIGHT: F.lit(1), "is_revised": F.lit(True)}).unionByName(
             old.unionByName(_summed_up(recent.where("created_date < revised_from"))), allowMissingColumns=True
@@ -90,6 +90,11 @@ class Revision:
         return cls(changes, users.select("user_id"), stage_if_large(histories))
 
 
+def summed_up_past(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """The transactions of ``users``, summed up where they lie. Those of other users are dropped at the scan."""
+    return _summed_up(probably_in(transactions, users, "user_id")).join(users, "user_id", "left_semi")
+
+
 def _summed_up(transactions: DataFrame) -> DataFrame:
     """Rows that leave the same trace on all later history measures as the transactions they stand for."""
     return transactions.groupBy("user_id", "currency", "merchant_country").agg(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +14,8 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources.inputs import SCHEMAS
 
@@ -28,16 +31,53 @@ _ARROW_TYPES = {
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the data sets sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """When the block has ended, the list holds the final physical plan of each query that it ran."""
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    before, plans = max(executions(), default=-1), []
+    yield plans
+    plans.extend(run.physicalPlanDescription() for number, run in executions().items() if number > before)
+
+
+def count_scans(plans: Iterable[str], name: str) -> int:
+    """How many scans of a source table the final forms of these formatted plans have."""
+    scans = 0
+    for plan in plans:
+        unused = "".join(re.findall(r"== Initial Plan ==.*?\n\n", plan, re.DOTALL))
+        numbers = re.findall(rf"^\((\d+)\) Scan parquet *\n(?:.+\n)*?Location: .*/{name}\.parquet", plan, re.MULTILINE)
+        used = plan.split("== Initial Plan ==")[0]
+        scans += sum(f"({number})" in used or f"({number})" not in unused for number in set(numbers))
+    return scans
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each source table that the folder has."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

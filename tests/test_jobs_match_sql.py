@@ -126,3 +126,9 @@ def test_job_matches_its_sql(spark, job):
 def test_plan_for_large_inputs_matches_the_same_sql(spark, as_if_large, job):
     data_dir = data_folder("sf0.001")
     assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+
+
+def test_sorted_history_comes_in_order(spark):
+    rows = steps.sort_history(spark, data_folder("sf0.01")).collect()
+    places = [(row.user_id, row.created_date, row.id) for row in rows]
+    assert places == sorted(places)

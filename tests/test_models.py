@@ -4,22 +4,39 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, roc_area, sql_frame, sql_rows, transaction, user, write_tables
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    landed_file,
+    roc_area,
+    setting,
+    sql_frame,
+    sql_rows,
+    transaction,
+    user,
+    write_table,
+    write_tables,
+)
 from txnrisk.models import search
-from txnrisk.models.boosting import Matrix, Scorer, TreeParams
+from txnrisk.models.boosting import TreeParams
 from txnrisk.models.dataset import TrainingData
 from txnrisk.models.fraud_model import FraudModel
-from txnrisk.models.recipes import Trainer
-from txnrisk.plans import end_to_end, loading_sql, report, steps_sql, training
+from txnrisk.models.layout import Matrix
+from txnrisk.models.recipes import Trainer, is_set_aside
+from txnrisk.models.scorer import Scorer
+from txnrisk.plans import end_to_end, features, from_features, loading_sql, report, scoring, steps_sql, training
+from txnrisk.sources import files
 from txnrisk.sources.inputs import read_tables
 from txnrisk.sources.warehouse import Warehouse
 
 # Short fits, which are enough to show that the parts work together.
-TREES = 4
-SMALL_SEARCH = {"candidates": 3, "search_trees": 2}
+TREES = 8
+SMALL_SEARCH = {"trees": TREES, "candidates": 4}
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +65,9 @@ def tier(score):
 
 def test_search_saves_its_winner_for_a_later_fit(spark, data_dir, tmp_path, monkeypatch):
     trials = training.random_search(spark, data_dir, str(tmp_path), **SMALL_SEARCH).toPandas()
-    assert list(trials.candidate) == [1, 2, 3] and trials.mean_f1.between(0.5, 1).all()
+    assert list(trials.candidate) == [1, 2, 3, 4] and trials.mean_f1.between(0, 1).all()
+    # Flagging every row of a balanced sample would give 2/3.
+    assert trials.mean_f1.max() > 0.75
     assert list(trials.index[trials.is_best]) == [trials.mean_f1.idxmax()]
 
     fit, used = Scorer.fit, []
@@ -65,19 +84,23 @@ def test_candidates_are_repeatable_and_within_their_ranges():
     drawn = search.draw_candidates(200, trees=250)
     assert drawn == search.draw_candidates(200, trees=250) and len(set(drawn)) == 200
     for params in drawn:
-        assert 2**params.depth <= params.max_leaves <= 49 and params.max_leaves >= 6
+        assert 6 <= params.max_leaves <= 49 and 2**-0.5 < 2**params.depth / params.max_leaves < 2**0.5
         assert 0.2 <= params.row_share <= 1 and 0.4 <= params.feature_share <= 1
         assert 100 <= params.min_leaf_rows <= 2999 and 150 <= params.max_bins <= 399 and 2 <= params.fraud_weight <= 89
-        assert search.scale_to_sample(params, 10**9) == params and params.step_size == 0.1
+        assert params.leaf_rows(10**9) == params.min_leaf_rows and 4 * params.leaf_rows(300) < 300 * params.row_share
 
 
 def test_training_job_saves_the_model_and_its_parameters(spark, data_dir, tmp_path):
-    result = training.train_fraud_model(spark, data_dir, str(tmp_path), "chosen", TREES, **SMALL_SEARCH)
+    result = training.train_fraud_model(spark, data_dir, str(tmp_path), "chosen", **SMALL_SEARCH)
     assert_sound_scores(result.toPandas(), data_dir)
     warehouse = Warehouse(spark, str(tmp_path))
     chosen = warehouse.versions(training.SEARCH_RESULT)
-    expected = TreeParams(**{**chosen.note(), "trees": TREES})
-    assert FraudModel.load(warehouse.versions("chosen")).scorers[0].params == expected
+    (scorer,) = FraudModel.load(warehouse.versions("chosen")).scorers
+    assert scorer.params == TreeParams(**chosen.note()["params"]) and scorer.params in search.draw_candidates(4, TREES)
+    fitted = scorer.classifier
+    assert (fitted.getNumTrees, fitted.getStepSize(), scorer.applied["partitions"]) == (TREES, 0.1, 1)
+    assert fitted.getMaxDepth() == scorer.applied["depth"]
+    assert fitted.getMinInstancesPerNode() == scorer.applied["leaf_rows"]
 
 
 def test_test_labels_and_row_order_do_not_reach_the_model(data):
@@ -90,24 +113,67 @@ def test_test_labels_and_row_order_do_not_reach_the_model(data):
     assert_same_rows(first, second)
 
 
-def test_leaving_out_rare_indicators_gives_the_same_trees(data):
-    params, train = TreeParams(trees=2), data.encoded.where("split = 'train'")
-    narrow, whole = Matrix.of(train, params), Matrix.of(train, TreeParams(min_leaf_rows=0, min_leaf_share=0))
-    assert len(narrow.inputs) < len(whole.inputs) / 2
-    first, second = (Scorer.fit(matrix, params).score(data.encoded).select("id", "score") for matrix in (narrow, whole))
-    assert_same_rows(first.collect(), second.collect())
+@pytest.mark.parametrize("feature_share", [1.0, 0.5])
+def test_leaving_out_rare_indicators_gives_the_same_trees(data, feature_share):
+    params, train = TreeParams(trees=2, feature_share=feature_share), data.encoded.where("split = 'train'")
+    with Matrix.of(train, params) as narrow, Matrix.of(train) as whole:
+        assert (narrow.inputs is not None) == (feature_share == 1) and whole.inputs is None
+        first, second = (Scorer.fit(matrix, params).score(data.encoded) for matrix in (narrow, whole))
+    assert_same_rows(first.select("id", "score").collect(), second.select("id", "score").collect())
 
 
-def test_production_model_is_calibrated_and_patrols_without_refitting(spark, data_dir, tmp_path, monkeypatch):
-    rows = training.calibrated_weighted_model(spark, data_dir, str(tmp_path), trees=TREES).toPandas()
+def test_a_rare_level_is_caught_and_the_shuffle_partitions_change_nothing(spark, tmp_path):
+    # Fraudsters make one in a thousand transactions, and differ from others in their currency alone.
+    users = [user(f"u{number}", number < 10) for number in range(10_000)]
+    payments = [transaction(f"t{n}", f"u{n // 10}", currency="XTS" if n < 100 else "GBP") for n in range(100_000)]
+    for number, payment in enumerate(payments):
+        payment["amount_usd"] = number * 7919 % 10_007
+    data_dir, results = write_tables(tmp_path, transactions=payments, users=users), []
+    for partitions in ("4", "8"):
+        with setting(spark, "spark.sql.shuffle.partitions", partitions):
+            results.append(training.gbt_weighted(spark, data_dir, trees=2).toArrow().sort_by("id"))
+    assert results[0] == results[1] and results[0]["prediction"] == results[0]["label"]
+
+
+def test_a_fraud_row_weighs_as_much_as_three_normal_ones(spark, tmp_path):
+    # One user of each class with two equal transactions: too few rows to split, so one leaf holds the weighted mean.
+    payments = [transaction(f"{name}{n}", name) for name in "ab" for n in range(2)]
+    data_dir = write_tables(tmp_path, transactions=payments, users=[user("a", True), user("b")])
+    margin = (0.9 - 0.3) / (0.9 + 0.3)
+    scores = [row.score for row in training.gbt_weighted(spark, data_dir, trees=1).collect()]
+    assert scores == pytest.approx([1 / (1 + np.exp(-2 * margin))] * 4)
+
+
+def test_trials_stop_when_they_have_converged_and_leave_nothing_behind(spark, data, monkeypatch):
+    fit, fitted, cached = Scorer.fit, [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(Scorer, "fit", lambda *trial: fitted.append(scorer := fit(*trial)) or scorer)
+    assert Trainer(data, candidates=1).search.best_params.trees == 250
+    assert len(fitted) == 3 and 1 < max(scorer.classifier.getNumTrees for scorer in fitted) < 250
+    assert files.list_names(spark, spark.sparkContext.getCheckpointDir()) == []
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+@pytest.fixture(scope="module")
+def production(spark, data_dir, tmp_path_factory):
+    """The folder of a saved production model, and the scores it gave at training time."""
+    folder = str(tmp_path_factory.mktemp("production"))
+    return folder, training.calibrated_weighted_model(spark, data_dir, folder, trees=TREES).toPandas()
+
+
+@pytest.fixture
+def no_fitting(monkeypatch):
+    monkeypatch.delattr(Scorer, "fit")
+
+
+def test_production_model_is_calibrated_and_patrols_without_refitting(spark, data_dir, production, no_fitting):
+    model_dir, rows = production
     assert_sound_scores(rows, data_dir)
     assert set(rows.split) == {"fit", "calibration", "test"}
     set_aside = rows[rows.split == "calibration"]
     assert set_aside.score.mean() == pytest.approx(set_aside.label.mean(), abs=1e-9)
     assert rows.sort_values(["raw_score", "score"]).score.is_monotonic_increasing
 
-    monkeypatch.delattr(Scorer, "fit")
-    actions = training.patrol_users(spark, data_dir, model_dir=str(tmp_path)).collect()
+    actions = scoring.patrol_users(spark, data_dir, model_dir=model_dir).collect()
     top = rows.sort_values(["score", "id"], ascending=[False, True]).groupby("user_id").head(1)
     sizes = Counter(rows.user_id)
     expected = [(row.user_id, sizes[row.user_id], row.score, row.id, tier(row.score)) for row in top.itertuples()]
@@ -116,6 +182,95 @@ def test_production_model_is_calibrated_and_patrols_without_refitting(spark, dat
     assert locked[1] > 0 and locked[1] >= 3 * locked[0]
 
 
+def test_a_saved_model_is_evaluated_as_at_training_time(spark, data_dir, tmp_path, production, no_fitting):
+    model_dir, rows = production
+    found = scoring.evaluate_saved_model(spark, data_dir, str(tmp_path), model_dir).collect()
+    rows = rows[rows.split == "test"]
+    fraud, precisions = rows.label == 1, rows.score.map(lambda score: rows.label[rows.score >= score].mean())
+    assert [row.threshold for row in found] == [0.5, 0.3, 0.18]
+    for row in found:
+        flagged = rows.score > row.threshold
+        counts = [(truth & verdict).sum() for truth in (fraud, ~fraud) for verdict in (flagged, ~flagged)]
+        rates = round(fraud[flagged].mean(), 3), round(flagged[fraud].mean(), 3)
+        areas = roc_area(rows.label, rows.score), precisions[fraud].mean()
+        assert row[1:] == pytest.approx((len(rows), fraud.sum(), *counts, *rates, *areas))
+    outputs = Warehouse(spark, str(tmp_path))
+    assert outputs.table("test_roc_curve").read().count() == rows.score.nunique() + 1
+    assert outputs.table("test_pr_curve").exists() and outputs.table("most_split_inputs").read().count() == 10
+
+
+def test_a_saved_model_scores_judges_and_explains_without_refitting(spark, data_dir, production, no_fitting):
+    model_dir, trained = production
+    options = {"model_dir": model_dir, "name": training.PRODUCTION_MODEL}
+    scores = dict(scoring.score_transactions(spark, data_dir, **options).select("id", "score").collect())
+    unknown = dict(scoring.score_unlabeled(spark, data_dir, **options).select("id", "score").collect())
+    assert unknown and (dict(zip(trained.id, trained.score)) | unknown).items() <= scores.items()
+    assert scoring.feature_importance(spark, data_dir, **options).count() == 10
+
+
+def test_deliveries_are_scored_after_their_users_stored_histories(spark, data_dir, tmp_path, production, no_fitting):
+    rows = scoring.score_new_deliveries(spark, data_dir, str(tmp_path), production[0])
+    query = f"""
+        WITH known AS (
+            SELECT id, is_fraudster FROM users
+            UNION ALL SELECT id, is_fraudster FROM ({loading_sql.ACCEPTED_USERS}) ANTI JOIN users USING (id)
+        ), histories AS (
+            SELECT *, count(*) OVER past AS txn_count, (sum(amount_usd) OVER past)::BIGINT AS rolling_sum
+            FROM ({loading_sql.APPENDED_TRANSACTIONS}) WINDOW past AS (PARTITION BY user_id ORDER BY created_date, id)
+        )
+        SELECT h.id, user_id, batch_id, txn_count, rolling_sum, is_fraudster::INT
+        FROM histories h LEFT JOIN known ON known.id = user_id WHERE batch_id IS NOT NULL"""
+    assert_same_rows(rows.drop("score", "max_score", "action").collect(), sql_rows(data_dir, query))
+    rows = rows.toPandas()
+    assert rows.score.between(0, 1).all() and (rows.max_score == rows.groupby("user_id").score.transform("max")).all()
+    actions = Warehouse(spark, str(tmp_path)).table("delivery_actions").read().select("user_id", "action")
+    assert dict(actions.collect()) == dict(zip(rows.user_id, rows.max_score.map(tier)))
+
+
+def test_training_from_the_feature_table_equals_training_from_raw_tables(spark, data_dir, tmp_path, production):
+    features.feature_table(spark, data_dir, str(tmp_path))
+    rows = from_features.train_from_features(spark, str(tmp_path), recipe="calibrated_weighted", trees=TREES)
+    assert dict(rows.select("id", "score").collect()) == dict(zip(production[1].id, production[1].score))
+    features.feature_table(spark, data_folder("sf0.001"), str(tmp_path))
+    with pytest.raises(ValueError, match="statistics"):
+        from_features.patrol_features(spark, str(tmp_path))
+
+
+def test_the_feature_table_alone_leads_to_actions(spark, data_dir):
+    rows = from_features.feature_table_to_actions(spark, data_dir, **SMALL_SEARCH).toPandas()
+    assert_sound_scores(rows, data_dir)
+    set_aside = rows[rows.split == "calibration"]
+    assert set_aside.score.mean() == pytest.approx(set_aside.label.mean(), abs=1e-9)
+    assert (rows.max_score == rows.groupby("user_id").score.transform("max")).all()
+    assert (rows.action == rows.max_score.map(tier)).all() and rows.cv_accuracy.unique() > 0.6
+
+
+def test_any_classifier_is_cross_calibrated(spark, data_dir):
+    classifiers = {
+        "logistic": LogisticRegression(maxIter=5),
+        "forest": RandomForestClassifier(numTrees=10, seed=1),
+        "margin": LinearSVC(maxIter=5),
+    }
+    rows = training.calibrate_any_classifier(spark, data_dir, classifiers).toPandas()
+    assert set(rows.model) == set(classifiers) and (rows.fold.isna() == rows.held_out_output.isna()).all()
+    assert rows.held_out_output[rows.model == "margin"].min() < 0
+    for _, own in rows.groupby("model"):
+        assert_sound_scores(own, data_dir, least_area=0.75)
+        for fold, members in own.sort_values("held_out_output").groupby("fold"):
+            calibrated = members[f"score_{int(fold)}"]
+            assert calibrated.is_monotonic_increasing
+            np.testing.assert_allclose(members.label.groupby(calibrated).transform("mean"), calibrated, atol=1e-9)
+
+
+def test_a_fitted_classifier_is_calibrated_and_saved_as_it_is(spark, data, no_fitting):
+    train, set_aside = data.encoded.where("split = 'train'"), is_set_aside(data.seed)
+    saved = Warehouse(spark).versions("model")
+    Trainer(data).calibrated_as_fitted(LinearSVC(maxIter=3).fit(train.where(~set_aside))).save(saved)
+    scored = FraudModel.load(saved).score_encoded(train.where(set_aside))
+    score, label = scored.agg(F.avg("score"), F.avg("label")).first()
+    assert score == pytest.approx(label)
+
+
 def test_each_fold_calibrates_its_own_model(spark, data_dir):
     rows = training.calibrate_cv(spark, data_dir, trees=2).toPandas()
     assert_sound_scores(rows, data_dir)
@@ -127,7 +282,7 @@ def test_each_fold_calibrates_its_own_model(spark, data_dir):
 
 
 def test_a_saved_model_scores_from_a_users_past_alone(spark, data_dir, tmp_path):
-    rows = training.score_transactions(spark, data_dir, str(tmp_path), trees=TREES).toPandas()
+    rows = scoring.score_transactions(spark, data_dir, str(tmp_path), trees=TREES).toPandas()
     assert_sound_scores(rows[rows.split.isin(["train", "test"])], data_dir)
     assert set(rows.split) == {"unlabeled", "dropped", "train", "test"} and rows.score.between(0, 1).all()
     assert (rows.score == rows.score_before_save).all()
@@ -146,17 +301,17 @@ def test_the_production_model_survives_saving(spark):
 
 
 def test_importance_counts_the_splits_of_the_saved_trees(spark, data_dir, tmp_path):
-    found = sorted(training.feature_importance(spark, data_dir, str(tmp_path), trees=2).collect())
+    found = sorted(scoring.feature_importance(spark, data_dir, str(tmp_path), trees=2).collect())
     model = FraudModel.load(Warehouse(spark, str(tmp_path)).versions(training.WEIGHTED_MODEL))
     (scorer,), names = model.scorers, dict(model.encoder.vocabulary.input_names().collect())
-    tested = re.findall(r"If \(feature (\d+)", scorer.trees.toDebugString)
+    tested = re.findall(r"If \(feature (\d+)", scorer.classifier.toDebugString)
     splits = Counter(names[scorer.inputs[int(place)]] for place in tested)
     ranked = sorted(splits.items(), key=lambda item: (-item[1], item[0]))[:10]
     assert found == [(place, name, count, splits.total()) for place, (name, count) in enumerate(ranked, 1)]
 
 
 def test_unknown_users_are_judged_by_their_highest_score(spark, data_dir):
-    rows = training.score_unlabeled(spark, data_dir, trees=2).toPandas()
+    rows = scoring.score_unlabeled(spark, data_dir, trees=2).toPandas()
     unknown = sql_rows(data_dir, f"FROM ({steps_sql.RUNNING_COUNTS}) WHERE user_id NOT IN (SELECT id FROM users)")
     assert sorted(zip(rows.id, rows.user_id, rows.txn_count)) == sorted(unknown)
     assert rows.score.between(0, 1).all() and (rows.max_score == rows.groupby("user_id").score.transform("max")).all()
@@ -190,8 +345,22 @@ def test_without_any_fraud_everything_is_called_normal(spark, tmp_path, job):
     assert [row.prediction for row in job(spark, data_dir, trees=1).collect()] == [0] * 5
 
 
+def test_a_model_without_training_rows_is_not_published(spark, tmp_path):
+    data_dir = write_tables(tmp_path, transactions=[transaction("t", "a")], users=[user("a")])
+    with pytest.raises(ValueError, match="no rows"):
+        scoring.patrol_users(spark, data_dir, data_dir)
+    assert not Warehouse(spark, data_dir).versions(training.PRODUCTION_MODEL).exists()
+
+
+def test_five_models_are_compared(spark):
+    rows = training.model_tradeoff(spark, data_folder("sf0.001"), trees=1, candidates=1).collect()
+    assert sorted(row.model for row in rows) == sorted(Trainer.MODELS)
+    assert len({(row.test_rows, row.test_frauds) for row in rows}) == 1
+    assert all(row.false_negatives <= row.test_frauds <= row.test_rows - row.false_positives for row in rows)
+
+
 def test_report_compares_five_models_on_the_same_test_rows(spark, data_dir, tmp_path):
-    figures = report.analysis_report(spark, data_dir, str(tmp_path), TREES, **SMALL_SEARCH).toPandas()
+    figures = report.analysis_report(spark, data_dir, str(tmp_path), **SMALL_SEARCH).toPandas()
     assert not figures.duplicated(["section", "item", "metric"]).any()
     sections = {"user_classes", "correlations", "reliability", "thresholds", "importance", "outcomes"}
     assert sections < set(figures.section)
@@ -220,15 +389,38 @@ def test_a_stopped_run_resumes_to_the_rows_of_an_unbroken_one(spark, data_dir, t
         raise InterruptedError
 
     out_dir = str(tmp_path)
-    progress = Warehouse(spark, out_dir).versions("progress")
     end_to_end.csv_to_actions(spark, data_dir, out_dir, stages=["load"])
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Trainer, "calibrated_weighted", stop)
         end_to_end.csv_to_actions(spark, data_dir, out_dir, trees=2)
-    assert end_to_end.unfinished_stages(progress) == ["model", "actions"]
+    ran = []
+    for name in end_to_end.STAGES:
+        work = getattr(end_to_end._Run, name)
+        monkeypatch.setattr(end_to_end._Run, name, lambda run, name=name, work=work: ran.append(name) or work(run))
     resumed = end_to_end.csv_to_actions(spark, data_dir, out_dir, trees=2)
     assert_same_rows(resumed.collect(), unbroken.itertuples(index=False))
-    assert [version.label for version in progress.newest_first()] == ["actions", "model", "features", "load"]
-
-    progress.record("features")
-    assert end_to_end.unfinished_stages(progress) == ["model", "actions"]
+    assert ran == ["model", "actions"]
+    assert end_to_end.csv_to_actions(spark, data_dir, out_dir, trees=2, lock=1.0).where("action = 'LOCK'").isEmpty()
+
+
+def test_a_rerun_starts_at_the_first_stage_whose_input_has_changed(spark, data_dir, tmp_path, monkeypatch):
+    ran, out_dir = [], str(tmp_path / "out")
+    write_table(tmp_path, "csv_lines", pq.read_table(f"{data_dir}/csv_lines.parquet"))
+    Warehouse(spark, out_dir).publish_all(dict.fromkeys(["training_data", "actions"], spark.range(1)))
+    for name in end_to_end.STAGES:
+        monkeypatch.setattr(end_to_end._Run, name, lambda _, name=name: ran.append(name))
+
+    def stages_run(folder=str(tmp_path), **options):
+        ran.clear()
+        end_to_end.csv_to_actions(spark, folder, out_dir, **options)
+        return ran
+
+    assert stages_run() == list(end_to_end.STAGES)
+    assert stages_run() == []
+    assert stages_run(lock=0.9) == ["actions"]
+    assert stages_run(stages=["features"]) == ["features"]
+    assert stages_run() == ["model", "actions"]
+    assert stages_run(trees=5) == ["model", "actions"]
+    write_table(tmp_path, "csv_lines", landed_file(10**6, "users", "header"), part=1)
+    assert stages_run(trees=5) == list(end_to_end.STAGES)
+    assert stages_run(data_dir, trees=5) == list(end_to_end.STAGES)

@@ -4,7 +4,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, data_folder, sql_frame, sql_rows, transaction, user, write_tables
+from tests.support import assert_same_rows, data_folder, setting, sql_frame, sql_rows, transaction, user, write_tables
 from txnrisk.operators.features import NUMERIC
 from txnrisk.plans import features_sql, profiling, quality, segments, steps_sql
 from txnrisk.sources.layouts import LAYOUTS
@@ -64,7 +64,8 @@ def test_clusters_are_tight_and_repeatable(spark):
     np.testing.assert_allclose(rows.distance, distances[rows.index, means.index.get_indexer(rows.cluster)], atol=1e-9)
     assert (rows.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.98
     assert (rows.distance**2).mean() <= 1.3
-    assert_same_rows(segments.user_clusters(spark, data_dir).collect(), result.collect())
+    with setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert_same_rows(segments.user_clusters(spark, data_dir).collect(), result.collect())
 
 
 def test_equal_users_form_one_cluster(spark, tmp_path):

@@ -2,8 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, sql_frame, write_table
-from txnrisk.models.encoder import Encoder
+from tests.support import assert_same_rows, count_scans, data_folder, executed_plans, sql_frame, write_table
+from txnrisk.models.dataset import ENCODED_SETS, EncodedSets
 from txnrisk.operators import sampling as draws
 from txnrisk.plans import sampling, steps, steps_sql
 from txnrisk.sources.warehouse import Warehouse
@@ -39,17 +39,21 @@ def test_a_fifth_of_each_user_is_held_out_and_the_sets_are_written(spark, data_d
         assert set(own.user_rows) == {size} and set(own.user_test_rows) == {tests}
     assert_unrelated_to_time_and_amount(labeled, rows.index[rows.split == "test"])
 
-    warehouse, widths = Warehouse(spark, str(tmp_path)), set()
-    for split in ("unlabeled", "train", "test"):
-        written = warehouse.table(f"{split}_set").read().collect()
-        assert {row.id for row in written} == set(rows.index[rows.split == split])
-        widths |= {row.features.size for row in written}
-    assert widths == {12 + Encoder.read(spark, warehouse.versions("encoding").latest().path).vocabulary.levels.count()}
+    sets = EncodedSets.read(Warehouse(spark, str(tmp_path)).versions(ENCODED_SETS))
+    written = sets.features.collect()
+    assert {row.id: row.split for row in written} == rows.split[rows.split != "dropped"].to_dict()
+    assert {row.features.size for row in written} == {12 + sets.encoder.vocabulary.levels.count()}
 
     alone = steps.stratified_split(spark, data_dir).toPandas().set_index("id")
     assert alone.split.to_dict() == rows.split[rows.split.isin(["train", "test"])].to_dict()
 
 
+def test_preparing_a_large_input_scans_the_transactions_six_times_at_most(spark, as_if_large):
+    with executed_plans(spark) as plans:
+        sampling.prepare_training(spark, data_folder("sf0.001")).collect()
+    assert 3 <= count_scans(plans, "transactions") <= 6
+
+
 def test_undersampling_matches_every_fraud_row_and_shuffles(spark, data_dir, labeled):
     rows = sampling.undersample(spark, data_dir).toPandas().set_index("id")
     kept, frauds = rows[rows.kept], labeled.label.sum()

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, transaction, user, write_tables
-from txnrisk.plans import exports, features_sql
+from txnrisk.plans import exports, features, features_sql
 from txnrisk.sources import database, files, scratch, warehouse
+from txnrisk.sources.catalog import Catalog
 from txnrisk.sources.database import Database
 from txnrisk.sources.warehouse import Warehouse
 
@@ -27,8 +28,7 @@ def test_create_append_replace_and_drop(spark):
     assert content(table.create("key int, text string")) == []
     table.append(rows(spark, (1, "a"))).create("other int")
     before = table.read()
-    for _ in range(2):
-        table.append(rows(spark, (2, "b")), batch=7)
+    table.append(rows(spark, (2, "b")))
     assert content(table) == [(1, "a"), (2, "b")]
     assert before.count() == 1
     assert table.replace(spark.range(1)).read().columns == ["id"]
@@ -36,6 +36,28 @@ def test_create_append_replace_and_drop(spark):
         table.drop().read()
 
 
+def test_catalog_tables_are_created_replaced_and_dropped_without_deleting_files(spark, tmp_path):
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.create("notes", "key int, text string")
+    catalog.append("notes", rows(spark, (1, "a")).select("text", "key"))
+    catalog.create("notes", "other int")
+    with pytest.raises(PySparkException):
+        catalog.replace("notes", spark.range(1).selectExpr("if(id = 0, raise_error('stop'), id) AS id"))
+    assert spark.sql("SELECT * FROM notes").collect() == [(1, "a")]
+    old_files = catalog.read("notes").inputFiles()
+    catalog.replace("notes", spark.range(1))
+    assert catalog.read("notes").collect() == [(0,)]
+    for _ in range(2):
+        catalog.drop("notes")
+    assert not catalog.exists("notes") and all(files.exists(spark, path) for path in old_files)
+
+
+def test_the_feature_table_can_be_read_by_sql(spark, tmp_path):
+    data_dir = write_tables(tmp_path, transactions=[transaction("t", "a")], users=[user("a")])
+    features.feature_table(spark, data_dir, catalog_name="training_rows")
+    assert_matches_sql(spark.sql("SELECT * FROM training_rows"), data_dir, features_sql.TRAINING_TABLE)
+
+
 def test_a_failed_write_leaves_the_old_table(spark):
     table = Warehouse(spark).table("notes").replace(rows(spark, (1, "old")))
     failing = spark.range(0, 8, 1, 8).selectExpr("int(id) AS key", "if(id = 7, raise_error('stop'), 'new') AS text")

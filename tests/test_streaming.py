@@ -11,15 +11,18 @@ from tests.support import (
     logged_score,
     message,
     sql_rows,
+    transaction,
     write_table,
     write_tables,
 )
 from txnrisk.functions.risk import predict
 from txnrisk.models.dataset import TrainingData
 from txnrisk.models.recipes import Trainer
+from txnrisk.operators.changes import summed_up_past
 from txnrisk.plans import history_sql, loading
 from txnrisk.plans.training import WEIGHTED_MODEL
 from txnrisk.sources.inputs import read_tables
+from txnrisk.sources.scratch import stage
 from txnrisk.sources.warehouse import Table, Warehouse
 from txnrisk.streaming import scores, scores_sql, transactions, transactions_sql
 from txnrisk.streaming.runner import Pace
@@ -27,7 +30,6 @@ from txnrisk.streaming.runner import Pace
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
 STREAMS = {
-    transactions.stream_clean_transactions: ("transaction_feed", transactions_sql.CLEANED_MESSAGES),
     transactions.stream_user_profile: ("transaction_feed", transactions_sql.FEED_USER_PROFILES),
     transactions.stream_history_features: ("transactions", history_sql.HISTORY_FEATURES),
     scores.stream_user_actions: ("model_scores", scores_sql.CURRENT_ACTIONS),
@@ -67,17 +69,44 @@ def test_any_order_any_cut_and_a_stop_in_mid_batch_give_the_batch_result(spark,
         write_table(data_dir, name, rows, part)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Table, "upsert", stop_after(Table.upsert))
-        patched.setattr(Table, "append", stop_after(Table.append))
         job(spark, data_dir, out_dir, pace=ONE_FILE_AT_A_TIME)
     assert_matches_sql(job(spark, data_dir, out_dir, pace=ONE_FILE_AT_A_TIME), data_dir, expected)
 
 
+def test_messages_are_cleaned_once_even_if_a_batch_is_repeated(spark, tmp_path, either_size):
+    data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
+    write_table(data_dir, "users", source("users"))
+    first, *later = in_random_parts("transaction_feed", 3)
+    write_table(data_dir, "transaction_feed", first)
+    cleaned = transactions.stream_clean_transactions(spark, data_dir, out_dir)
+    assert_matches_sql(cleaned, data_dir, transactions_sql.CLEANED_MESSAGES)
+
+    # This is what a stop leaves between writing a batch and noting that it is done.
+    commits = list(tmp_path.glob("out/*_checkpoint/commits/*"))
+    assert commits
+    for commit in commits:
+        commit.unlink()
+    for part, rows in enumerate(later, 1):
+        write_table(data_dir, "transaction_feed", rows, part)
+    cleaned = transactions.stream_clean_transactions(spark, data_dir, out_dir, ONE_FILE_AT_A_TIME)
+    assert_matches_sql(cleaned, data_dir, transactions_sql.CLEANED_MESSAGES)
+
+
+def test_untouched_users_are_dropped_before_anything_is_summed_up(spark, tmp_path, as_if_large):
+    # Summing up the amounts of user b would overflow, and so fail the query.
+    amounts = {"a": 2, "b": 2**62}
+    rows = [transaction(f"{name}{n}", name, amount_usd=amounts[name]) for name in amounts for n in range(3)]
+    (stored,) = read_tables(spark, write_tables(tmp_path, transactions=rows), "transactions")
+    past = summed_up_past(stored, stage(spark.sql("SELECT 'a' AS user_id")))
+    assert past.select("user_id", "amount_usd").collect() == [("a", 6)]
+
+
 def test_incomplete_messages_are_quarantined_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, transaction_feed=[message(1, "t1", None), message(2, "t2", "a")])
     write_table(data_dir, "transaction_feed", [message(1, "t1", None)], part=1)
     out_dir = str(tmp_path / "out")
     assert transactions.stream_clean_transactions(spark, data_dir, out_dir, ONE_FILE_AT_A_TIME).count() == 1
-    quarantine = Warehouse(spark, out_dir).table("clean_messages_quarantine").read()
+    quarantine = spark.read.parquet(f"{out_dir}/clean_messages_quarantine")
     assert quarantine.select("message_id", "reason").collect() == [(1, "user_id:not_null")]
 
 

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.ml import classification
 from pyspark.sql import DataFrame
 
 from txnrisk.models.boosting import TreeParams
@@ -18,6 +19,7 @@ from txnrisk.plans import (
     evaluation,
     exports,
     features,
+    from_features,
     history,
     loading,
     policy,
@@ -25,6 +27,7 @@ from txnrisk.plans import (
     quality,
     report,
     sampling,
+    scoring,
     segments,
     steps,
     training,
@@ -37,9 +40,18 @@ from txnrisk.streaming.runner import Pace
 
 JOB_MODULES = (
     *(loading, exports, quality, features, history, sampling, profiling, segments, estimates),
-    *(evaluation, policy, training, end_to_end, report, transactions, scores, steps),
+    *(evaluation, policy, training, scoring, from_features, end_to_end, report, transactions, scores, steps),
 )
 
+_FOLDERS = {"data_dir": "the folder of the source tables", "features_dir": "a folder with a published feature table"}
+
+
+def _classifiers(text: str) -> dict[str, classification.Classifier]:
+    """MLlib classifiers from JSON that gives each class its parameters, such as ``{"LinearSVC": {"regParam": 1}}``."""
+    get_session()
+    return {kind: getattr(classification, kind)(**params) for kind, params in json.loads(text).items()}
+
+
 # How an argument of each annotated type is read from the command line.
 _OPTIONS = {
     "str": {"type": str},
@@ -51,6 +63,7 @@ _OPTIONS = {
     "Sequence[float]": {"nargs": "+", "type": float},
     "Sequence[Layout]": {"type": lambda path: layouts_from_json(Path(path).read_text()), "metavar": "JSON_FILE"},
     "TreeParams": {"type": lambda text: TreeParams(**json.loads(text)), "metavar": "JSON"},
+    "Mapping[str, Classifier]": {"type": _classifiers, "metavar": "JSON"},
     "Pace": {"type": lambda text: Pace(**json.loads(text)), "metavar": "JSON"},
     "Database": {"type": Database, "metavar": "JDBC_URL"},
 }
@@ -65,7 +78,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(function.__annotations__)[:2] == ["spark", "data_dir"]
+        and list(function.__annotations__)[:2] in (["spark", folder] for folder in _FOLDERS)
         and function.__annotations__["return"] == "DataFrame"
     }
 
@@ -76,9 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        command.add_argument("data_dir", help="the folder of the source tables")
+        _, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             option = _OPTIONS[parameter.annotation.removesuffix(" | None")]
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **option)
     return parser

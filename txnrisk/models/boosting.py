@@ -1,41 +1,31 @@
-"""Gradient-boosted trees on encoded rows."""
+"""The settings of gradient-boosted trees, and what they come to on a given number of rows."""
 
 from __future__ import annotations
 
-import logging
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import GBTClassifier
 
-from txnrisk.models.calibration import calibrate, fit_calibration
-from txnrisk.operators.features import NUMERIC
-from txnrisk.session import shuffle_partitions
-from txnrisk.sources.scratch import checkpoint
-
-log = logging.getLogger(__name__)
-
-# Every level of every tree is a pass over the cluster, so the default is a few trees that take long steps.
-TREES = 10
-_ROWS_PER_PARTITION = 10_000
+TREES = 100
+SEARCHED_TREES = 250
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """The settings of one fit. A leaf holds at least ``min_leaf_rows`` and ``min_leaf_share`` of the rows."""
+    """The settings of one fit.
+
+    With ``full_rows``, ``min_leaf_rows`` is meant for trees that see at least so many rows, and shrinks in
+    proportion for trees that see fewer.
+    """
 
     trees: int = TREES
-    max_leaves: int = 32
+    step_size: float = 0.1
+    max_leaves: int = 31
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.002
+    full_rows: int | None = None
     max_bins: int = 255
     fraud_weight: float = 1.0
     normal_weight: float = 1.0
@@ -43,104 +33,34 @@ class TreeParams:
 
     @property
     def depth(self) -> int:
-        """MLlib grows trees level by level. This is the deepest tree that keeps within ``max_leaves``."""
-        return self.max_leaves.bit_length() - 1
-
-    @property
-    def step_size(self) -> float:
-        """The usual 0.1 from fifty trees on. Fewer trees take longer steps to cover the same ground."""
-        return min(0.5, max(0.1, 5 / self.trees))
+        """MLlib grows trees level by level. This is the depth whose number of leaves is nearest to ``max_leaves``."""
+        return round(math.log2(self.max_leaves))
 
     def leaf_rows(self, rows: int) -> int:
-        """The smallest leaf among so many rows, within the 32 bits that MLlib has for it."""
-        return min(max(self.min_leaf_rows, int(self.min_leaf_share * rows)), 2**31 - 1)
+        """The smallest leaf of a fit on so many rows, of which each tree sees its ``row_share``."""
+        scale = min(1.0, rows * self.row_share / self.full_rows) if self.full_rows else 1.0
+        return max(1, round(self.min_leaf_rows * scale))
+
+    def rarest_useful_indicator(self, rows: int) -> int:
+        """Indicators set on fewer rows than this can be left out without changing a tree.
+
+        None can if inputs are drawn at random, as the draw depends on how many there are.
+        """
+        return self.leaf_rows(rows) if self.feature_share == 1 else 0
+
+    def learner(self, rows: int) -> GBTClassifier:
+        return GBTClassifier(
+            maxIter=self.trees,
+            stepSize=self.step_size,
+            maxDepth=self.depth,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            minInstancesPerNode=self.leaf_rows(rows),
+            maxBins=self.max_bins,
+            seed=self.seed,
+        )
 
 
 # Class weights in place of undersampling, and the unweighted trees of cross-calibration.
 WEIGHTED = TreeParams(fraud_weight=0.9, normal_weight=0.3, seed=12)
 UNWEIGHTED = TreeParams(seed=10)
-
-
-def _with_inputs(encoded: DataFrame, inputs: list[int]) -> DataFrame:
-    return VectorSlicer(inputCol="features", outputCol="_inputs", indices=inputs).transform(encoded)
-
-
-@dataclass(frozen=True)
-class Matrix:
-    """Training rows, laid out once for any number of fits.
-
-    MLlib holds every input of every row densely. An indicator set on fewer rows than the smallest leaf can
-    never be split on, so it is left out: the same trees, from a fraction of the memory. ``inputs`` are the
-    vector positions that remain. Rows are placed by id, so a fit doesn't depend on the order they came in.
-    """
-
-    rows: DataFrame
-    size: int
-    inputs: list[int]
-
-    @classmethod
-    def of(cls, encoded: DataFrame, *params: TreeParams, keep: tuple[str, ...] = ()) -> Matrix:
-        """Lay out ``encoded`` for fits with any of ``params``. ``keep`` names columns to filter on later."""
-        size = encoded.count()
-        inputs = list(range(len(NUMERIC)))
-        if size:
-            smallest_leaf = min(candidate.leaf_rows(size) for candidate in params)
-            times_set = encoded.select(Summarizer.numNonZeros(F.col("features"))).first()[0]
-            inputs += [i for i in range(len(NUMERIC), len(times_set)) if times_set[i] >= smallest_leaf]
-        partitions = min(math.ceil(size / _ROWS_PER_PARTITION) or 1, shuffle_partitions(encoded.sparkSession))
-        placed = encoded.repartition(partitions, "id").sortWithinPartitions("id")
-        return cls(checkpoint(_with_inputs(placed, inputs).select("label", "_inputs", *keep)), size, inputs)
-
-    def where(self, condition: Column) -> Matrix:
-        """A part of the rows, such as some folds. Leaves are still sized by the whole."""
-        return replace(self, rows=self.rows.where(condition))
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """Fitted trees with their settings and inputs, and possibly a calibration of their output."""
-
-    trees: GBTClassificationModel
-    params: TreeParams
-    inputs: list[int]
-    calibration: IsotonicRegressionModel | None = None
-
-    @classmethod
-    def fit(cls, matrix: Matrix, params: TreeParams) -> Scorer:
-        rows = matrix.rows
-        if matrix.size < _ROWS_PER_PARTITION and rows.isEmpty():
-            log.warning("There are no rows to learn from. The trees will call every transaction normal.")
-            blank = array_to_vector(F.array_repeat(F.lit(0.0), len(matrix.inputs)))
-            rows = rows.sparkSession.range(1).select(F.lit(0).alias("label"), blank.alias("_inputs"))
-        learner = GBTClassifier(
-            featuresCol="_inputs",
-            weightCol="_weight",
-            predictionCol="_prediction",
-            maxIter=params.trees,
-            stepSize=params.step_size,
-            maxDepth=params.depth,
-            subsamplingRate=params.row_share,
-            featureSubsetStrategy=str(float(params.feature_share)),
-            minInstancesPerNode=params.leaf_rows(matrix.size),
-            maxBins=params.max_bins,
-            seed=params.seed,
-        )
-        weight = F.when(F.col("label") == 1, float(params.fraud_weight)).otherwise(float(params.normal_weight))
-        return cls(learner.fit(rows.withColumn("_weight", weight)), params, matrix.inputs)
-
-    def calibrated_on(self, encoded: DataFrame) -> Scorer:
-        """These trees, calibrated on labelled rows they were not fitted on. Without rows nothing changes."""
-        return replace(self, calibration=fit_calibration(self.score(encoded, raw_name="raw"), "raw"))
-
-    def score_matrix(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the trees' own probability to rows of a ``Matrix``."""
-        return self.trees.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-    def score(self, encoded: DataFrame, name: str = "score", raw_name: str | None = None) -> DataFrame:
-        """Add the fraud probability as ``name``, and the one before calibration as ``raw_name`` if given."""
-        raw = self.score_matrix(_with_inputs(encoded, self.inputs), "_raw").drop("_inputs")
-        if self.calibration is None:
-            scored = raw.withColumn(name, F.col("_raw"))
-        else:
-            scored = calibrate(raw, self.calibration, "_raw", name)
-        return scored.withColumnRenamed("_raw", raw_name) if raw_name else scored.drop("_raw")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,15 +9,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.models.layout import laid_out, partition_count
 from txnrisk.operators.sampling import SEED
-from txnrisk.session import shuffle_partitions
-from txnrisk.sources.scratch import checkpoint, stage
+from txnrisk.sources.scratch import stage
 
 CLUSTERS = 8
-_USERS_PER_PARTITION = 20_000
 
 
-def cluster_users(users: DataFrame, columns: Sequence[str], clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+def cluster_users(
+    users: DataFrame, columns: Sequence[str], clusters: int = CLUSTERS, partitions: int | None = None, seed: int = SEED
+) -> DataFrame:
     """Add a k-means ``cluster`` and the ``distance`` to its mean point.
 
     A user's point is ln(1 + x) of the non-negative ``columns``, each standardised over all users.
@@ -38,10 +38,9 @@ def cluster_users(users: DataFrame, columns: Sequence[str], clusters: int = CLUS
     )
 
     # The starting centres are sampled by position, so the users are first put in a fixed order.
-    partitions = min(math.ceil(found.users / _USERS_PER_PARTITION), shuffle_partitions(users.sparkSession))
-    placed = users.repartition(partitions, "user_id").sortWithinPartitions("user_id")
-    points = checkpoint(placed.withColumn("point", F.array(*axes)).withColumn("features", array_to_vector("point")))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
+    points = users.withColumn("point", F.array(*axes)).withColumn("features", array_to_vector("point"))
+    with laid_out(points, "user_id", partition_count(found.users, partitions)) as placed:
+        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(placed)
 
     members = model.transform(points)
     mean_point = F.array(*(F.avg(F.get("point", i)) for i in range(len(columns))))

@@ -7,17 +7,20 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.models.encoder import Encoder
-from txnrisk.operators import cleaning, sampling
+from txnrisk.operators import cleaning, history, sampling
 from txnrisk.operators.encoding import Vocabulary
 from txnrisk.operators.features import FEATURE_COLUMNS, FeatureStatistics, describe
 from txnrisk.operators.slicing import lookup
 from txnrisk.session import run_concurrently
-from txnrisk.sources.scratch import stage
+from txnrisk.sources.scratch import stage, stage_if_large
+from txnrisk.sources.warehouse import Versions
 
 # What travels beside the input vector, and never inside it.
 KEY_COLUMNS = ("id", "user_id", "label", "split")
+ENCODED_SETS = "encoded_sets"
 
 
 @dataclass(frozen=True)
@@ -38,15 +41,18 @@ class TrainingData:
         users: DataFrame,
         test_share: float = sampling.TEST_SHARE,
         seed: int = sampling.SEED,
+        statistics: FeatureStatistics | None = None,
     ) -> TrainingData:
-        """All transactions, with a share of each user's held out for testing."""
+        """All transactions, with a share of each user's held out for testing. Unless given, statistics are learned."""
         payments, accounts = cleaning.payments(transactions), cleaning.accounts(users)
+        totals = history.user_totals(payments)
         steps = (
-            lambda: sampling.split_within_users(transactions, users, test_share, seed),
-            lambda: FeatureStatistics.learn(payments, accounts),
+            lambda: sampling.split_within_users(transactions, users, test_share, seed, totals),
+            lambda: statistics or FeatureStatistics.from_totals(totals, accounts),
+            lambda: totals.agg(F.sum("rows")).first()[0],
         )
-        split, statistics = run_concurrently(users.sparkSession, lambda step: step(), steps)
-        rows = describe(payments, split.users.join(accounts, "user_id", "left"), statistics)
+        split, statistics, size = run_concurrently(users.sparkSession, lambda step: step(), steps)
+        rows = describe(payments, split.users.join(accounts, "user_id", "left"), statistics, size)
         return cls._staged(rows, split, statistics, seed, "user_rows", "user_test_rows")
 
     @classmethod
@@ -67,10 +73,12 @@ class TrainingData:
 
     @classmethod
     def from_feature_table(
-        cls, features: DataFrame, users: DataFrame, statistics: FeatureStatistics, seed: int = sampling.SEED
+        cls, features: DataFrame, statistics: FeatureStatistics, seed: int = sampling.SEED
     ) -> TrainingData:
         """Split a stored feature table within users."""
-        split = sampling.split_within_users(features, users, seed=seed)
+        totals = stage_if_large(features.groupBy("user_id", "is_fraudster").agg(F.count("*").alias("rows")))
+        users = totals.withColumnRenamed("user_id", "id")
+        split = sampling.split_within_users(features, users, seed=seed, totals=totals)
         return cls._staged(lookup(features, split.users, ["user_id"]), split, statistics, seed)
 
     @classmethod
@@ -106,3 +114,37 @@ class TrainingData:
         """Those rows, encoded, with their ``tuning_fold`` and ``calibration_fold``."""
         dealt = sampling.with_folds(self.features.where(self.in_balanced_sample), self.seed)
         return stage(self.encode(dealt, *sampling.FOLDS))
+
+
+@dataclass(frozen=True, kw_only=True)
+class EncodedSets(TrainingData):
+    """Training data as it is published: the encoded rows in one folder per ``split``, beside their encoder."""
+
+    vocabulary: Vocabulary
+
+    @classmethod
+    def write(cls, data: TrainingData, target: Versions) -> EncodedSets:
+        """Encode the unlabelled, train and test rows in one pass, and publish them in one commit."""
+        rows = data.encode(data.part("unlabeled", "train", "test"))
+        with target.writing("sets", {"seed": data.seed, "schema": rows.schema.jsonValue()}) as version:
+            rows.write.partitionBy("split").parquet(f"{version.path}/rows")
+            data.encoder.write(version.path)
+        return cls.read(target)
+
+    @classmethod
+    def read(cls, source: Versions) -> EncodedSets:
+        version = source.latest()
+        note, encoder = source.note(version), Encoder.read(source.spark, version.path)
+        rows = source.spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{version.path}/rows")
+        return cls(rows, encoder.statistics, note["seed"], vocabulary=encoder.vocabulary)
+
+    @property
+    def encoder(self) -> Encoder:
+        return Encoder(self.statistics, self.vocabulary)
+
+    def encode(self, features: DataFrame, *extra: str) -> DataFrame:
+        return features.select(*KEY_COLUMNS, *extra, "features")
+
+    @property
+    def encoded(self) -> DataFrame:
+        return self.encode(self.part("train", "test"))

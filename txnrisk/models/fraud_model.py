@@ -6,13 +6,14 @@ import operator
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml import classification
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.models.boosting import Scorer, TreeParams
+from txnrisk.models.boosting import TreeParams
 from txnrisk.models.encoder import Encoder
+from txnrisk.models.scorer import Scorer
 from txnrisk.operators.frames import top_rows, union_all
 from txnrisk.sources.warehouse import Versions
 
@@ -25,10 +26,13 @@ class FraudModel:
     scorers: list[Scorer]
 
     def score_encoded(self, encoded: DataFrame, name: str = "score") -> DataFrame:
-        """Add the fraud probability as ``name``, and each scorer's own as ``<name>_1``, ``<name>_2``, ..."""
+        """Add the fraud probability as ``name``, and each scorer's own as ``<name>_1``, ``<name>_2``, ...
+
+        Their outputs before calibration are added as ``raw_<name>_1``, ``raw_<name>_2``, ...
+        """
         parts = [f"{name}_{number}" for number in range(1, len(self.scorers) + 1)]
         for scorer, part in zip(self.scorers, parts):
-            encoded = scorer.score(encoded, part)
+            encoded = scorer.score(encoded, part, f"raw_{part}")
         return encoded.withColumn(name, reduce(operator.add, map(F.col, parts)) / len(parts))
 
     def score_features(self, features: DataFrame) -> DataFrame:
@@ -41,14 +45,22 @@ class FraudModel:
 
     def save(self, target: Versions) -> None:
         """Publish the model in place of any older one. A stop leaves the older one in force."""
+        if any(scorer.classifier is None for scorer in self.scorers):
+            raise ValueError("a model that had no rows to learn from would never lock anyone, and is not saved")
         scorers = [
-            {"params": asdict(scorer.params), "inputs": scorer.inputs, "calibrated": scorer.calibration is not None}
+            {
+                "kind": type(scorer.classifier).__name__,
+                "inputs": scorer.inputs,
+                "params": scorer.params and asdict(scorer.params),
+                "applied": scorer.applied,
+                "calibrated": scorer.calibration is not None,
+            }
             for scorer in self.scorers
         ]
         with target.writing("model", {"scorers": scorers}) as version:
             self.encoder.write(version.path)
             for number, scorer in enumerate(self.scorers):
-                scorer.trees.save(f"{version.path}/trees-{number}")
+                scorer.classifier.save(f"{version.path}/classifier-{number}")
                 if scorer.calibration is not None:
                     scorer.calibration.save(f"{version.path}/calibration-{number}")
 
@@ -58,9 +70,10 @@ class FraudModel:
         version = source.latest()
         scorers = [
             Scorer(
-                GBTClassificationModel.load(f"{version.path}/trees-{number}"),
-                TreeParams(**saved["params"]),
+                getattr(classification, saved["kind"]).load(f"{version.path}/classifier-{number}"),
                 saved["inputs"],
+                saved["params"] and TreeParams(**saved["params"]),
+                saved["applied"],
                 IsotonicRegressionModel.load(f"{version.path}/calibration-{number}") if saved["calibrated"] else None,
             )
             for number, saved in enumerate(source.note(version)["scorers"])
@@ -70,11 +83,11 @@ class FraudModel:
 
 def most_split_inputs(source: Versions, count: int) -> DataFrame:
     """The inputs that the trees of a saved model test most often, counted in its files."""
-    spark, version = source.spark, source.latest()
+    spark, version, tested = source.spark, source.latest(), F.col("nodeData.split.featureIndex")
     splits = union_all(
-        spark.read.parquet(f"{version.path}/trees-{number}/data")
+        spark.read.parquet(f"{version.path}/classifier-{number}/data")
         .where("nodeData.leftChild >= 0")
-        .select(F.lit(saved["inputs"])[F.col("nodeData.split.featureIndex")].alias("input"))
+        .select((F.lit(saved["inputs"])[tested] if saved["inputs"] else tested).alias("input"))
         for number, saved in enumerate(source.note(version)["scorers"])
     )
     names = Encoder.read(spark, version.path).vocabulary.input_names()

@@ -1,4 +1,4 @@
-"""The five ways to get a fraud model from training data. None of them reads a test label."""
+"""The ways to get a fraud model from training data. None of them reads a test label."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ import logging
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.ml.classification import ClassificationModel, Classifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.models.boosting import TREES, UNWEIGHTED, WEIGHTED, Matrix, Scorer, TreeParams
+from txnrisk.models.boosting import SEARCHED_TREES, UNWEIGHTED, WEIGHTED, TreeParams
 from txnrisk.models.dataset import TrainingData
 from txnrisk.models.fraud_model import FraudModel
-from txnrisk.models.search import CANDIDATES, SEARCH_TREES, Search, draw_candidates
-from txnrisk.operators.sampling import CALIBRATION_FOLDS, TUNING_FOLDS, draw
+from txnrisk.models.layout import Matrix
+from txnrisk.models.scorer import Scorer
+from txnrisk.models.search import CANDIDATES, Search, draw_candidates
+from txnrisk.operators.sampling import CALIBRATION_FOLDS, draw
 from txnrisk.session import run_concurrently
 
 log = logging.getLogger(__name__)
@@ -22,41 +25,51 @@ log = logging.getLogger(__name__)
 CALIBRATION_ONE_IN = 4
 
 
+def is_set_aside(seed: int) -> Column:
+    """Marks the train rows for calibration. They keep the true class ratio, as probabilities need."""
+    return F.pmod(draw("calibration", seed), F.lit(CALIBRATION_ONE_IN)) == 0
+
+
+def role(seed: int) -> Column:
+    """What a train or test row is to a calibrated model: ``fit``, ``calibration`` or ``test``."""
+    return F.when(F.col("split") == "test", "test").when(is_set_aside(seed), "calibration").otherwise("fit")
+
+
 @dataclass(frozen=True)
 class Trainer:
-    """Fits models on one shared split. ``trees`` is the length of every final model."""
+    """Fits models on one shared split.
+
+    ``trees`` replaces the usual length of every fit: 250 rounds for a searched model, which is also the most that
+    a trial may take, and 100 for the others. ``partitions`` replaces the count that follows from the rows.
+    """
 
     MODELS = ("searched", "weighted", "calibrated_weighted", "calibrated_searched", "cross_calibrated")
 
     data: TrainingData
-    trees: int = TREES
+    trees: int | None = None
+    partitions: int | None = None
     candidates: int = CANDIDATES
-    search_trees: int = SEARCH_TREES
+    metric: str = "f1"
 
     def _model(self, *scorers: Scorer) -> FraudModel:
         return FraudModel(self.data.encoder, list(scorers))
 
-    def _fit(self, encoded: DataFrame, params: TreeParams) -> Scorer:
-        params = replace(params, trees=self.trees)
-        return Scorer.fit(Matrix.of(encoded, params), params)
+    def _fit(self, encoded: DataFrame, learner: TreeParams | Classifier) -> Scorer:
+        trees = replace(learner, trees=self.trees or learner.trees) if isinstance(learner, TreeParams) else None
+        with Matrix.of(encoded, trees, self.partitions) as matrix:
+            return Scorer.fit(matrix, trees or learner)
 
     @cached_property
     def search(self) -> Search:
-        candidates = draw_candidates(self.candidates, self.search_trees, self.data.seed)
-        return Search.run(self.data.balanced_sample, "tuning_fold", TUNING_FOLDS, candidates)
-
-    @property
-    def is_set_aside(self) -> Column:
-        """Marks the train rows for calibration. They keep the true class ratio, as probabilities need."""
-        return F.pmod(draw("calibration", self.data.seed), F.lit(CALIBRATION_ONE_IN)) == 0
+        candidates = draw_candidates(self.candidates, self.trees or SEARCHED_TREES, self.data.seed)
+        return Search.run(self.data.balanced_sample, candidates, self.metric, self.partitions)
 
     @property
     def _train_rows(self) -> DataFrame:
         return self.data.encoded.where("split = 'train'")
 
-    def _calibrated(self, encoded: DataFrame, params: TreeParams) -> FraudModel:
-        scorer = self._fit(encoded.where(~self.is_set_aside), params)
-        return self._model(scorer.calibrated_on(self._train_rows.where(self.is_set_aside)))
+    def _calibrated(self, scorer: Scorer) -> FraudModel:
+        return self._model(scorer.calibrated_on(self._train_rows.where(is_set_aside(self.data.seed))))
 
     def balanced(self, params: TreeParams) -> FraudModel:
         """Trees with given parameters on the balanced sample."""
@@ -64,7 +77,7 @@ class Trainer:
 
     def searched(self) -> FraudModel:
         """The winner of the random search, refitted on the balanced sample."""
-        return self._model(self.search.refit(self.trees))
+        return self.balanced(self.search.best_params)
 
     def weighted(self) -> FraudModel:
         """Trees on all train rows, with fraud rows weighing more."""
@@ -72,25 +85,33 @@ class Trainer:
 
     def calibrated_weighted(self) -> FraudModel:
         """The production model: weighted trees, calibrated on train rows they have not seen."""
-        return self._calibrated(self._train_rows, WEIGHTED)
+        return self._calibrated(self._fit(self._train_rows.where(~is_set_aside(self.data.seed)), WEIGHTED))
 
     def calibrated_searched(self) -> FraudModel:
         """The winner of the random search, calibrated in the same way."""
-        return self._calibrated(self.data.balanced_sample, self.search.best_params)
+        rows = self.data.balanced_sample.where(~is_set_aside(self.data.seed))
+        return self._calibrated(self._fit(rows, self.search.best_params))
 
-    def cross_calibrated(self) -> FraudModel:
+    def calibrated_as_fitted(self, classifier: ClassificationModel) -> FraudModel:
+        """A classifier of the encoded rows, calibrated in the same way. It should not have seen those set aside."""
+        return self._calibrated(Scorer(classifier))
+
+    def cross_calibrated(self, learner: TreeParams | Classifier = UNWEIGHTED) -> FraudModel:
         """The mean of one model per fold of the balanced sample: fitted on the others, calibrated on it."""
         sample, fold = self.data.balanced_sample, F.col("calibration_fold")
-        params = replace(UNWEIGHTED, trees=self.trees)
-        matrix = Matrix.of(sample, params, keep=("calibration_fold",))
 
         def member(number: int) -> Scorer:
-            return Scorer.fit(matrix.where(fold != number), params).calibrated_on(sample.where(fold == number))
+            return self._fit(sample.where(fold != number), learner).calibrated_on(sample.where(fold == number))
 
         return self._model(*run_concurrently(sample.sparkSession, member, range(CALIBRATION_FOLDS)))
 
+    def model(self, name: str) -> FraudModel:
+        if name not in self.MODELS:
+            raise ValueError(f"unknown model {name}; choose from {list(self.MODELS)}")
+        return getattr(self, name)()
+
     def all_models(self) -> dict[str, FraudModel]:
         """All five by name, fitted side by side once the encoded rows and the search, which they share, are done."""
         spark = self.data.encoded.sparkSession
         log.info("The search chose %s", self.search.best_params)
-        return dict(zip(self.MODELS, run_concurrently(spark, lambda name: getattr(self, name)(), self.MODELS)))
+        return dict(zip(self.MODELS, run_concurrently(spark, self.model, self.MODELS)))

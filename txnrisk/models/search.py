@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import random
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.risk import predict
-from txnrisk.models.boosting import Matrix, Scorer, TreeParams
+from txnrisk.models.boosting import TreeParams
+from txnrisk.models.layout import Matrix
+from txnrisk.models.scorer import VALIDATES, Scorer
 from txnrisk.operators.frames import literal_rows
-from txnrisk.operators.sampling import SEED
+from txnrisk.operators.sampling import SEED, TUNING_FOLDS, draw
 from txnrisk.session import run_concurrently
 
 CANDIDATES = 40
-# Candidates are compared on short runs. Only the winner is grown to full length.
-SEARCH_TREES = 3
+# One in so many training rows of a trial tells when its boosting has converged.
+VALIDATION_ONE_IN = 8
 
 # The search space, with both ends included.
 MAX_LEAVES = (6, 49)
@@ -27,12 +30,18 @@ FEATURE_SHARE = (0.4, 1.0)
 MIN_LEAF_ROWS = (100, 2999)
 MAX_BINS = (150, 399)
 FRAUD_WEIGHT = (2, 89)
-# The leaf sizes suit a sample of at least this many rows. On a smaller one they shrink in proportion.
-FULL_SAMPLE_ROWS = 20_000
+# The leaf sizes suit trees that see at least this many rows.
+FULL_ROWS = 20_000
+
+# How well the yes-or-no predictions match the labels. F1 is that of the fraud class.
+METRICS = {
+    "f1": lambda label, flagged: F.try_divide(2 * F.sum(label * flagged), F.sum(label + flagged)),
+    "accuracy": lambda label, flagged: F.avg((label == flagged).cast("int")),
+}
 
 _REPORT_SCHEMA = (
     "candidate int, max_leaves int, row_share double, feature_share double, min_leaf_rows int, max_bins int, "
-    "fraud_weight int, l1_penalty double, l2_penalty double, mean_f1 double, is_best boolean"
+    "fraud_weight int, l1_penalty double, l2_penalty double, mean double, is_best boolean, balanced_rows bigint"
 )
 
 
@@ -45,7 +54,7 @@ def draw_candidates(count: int, trees: int, seed: int = SEED) -> list[TreeParams
             row_share=chance.uniform(*ROW_SHARE),
             feature_share=chance.uniform(*FEATURE_SHARE),
             min_leaf_rows=chance.randint(*MIN_LEAF_ROWS),
-            min_leaf_share=0.0,
+            full_rows=FULL_ROWS,
             max_bins=chance.randint(*MAX_BINS),
             fraud_weight=chance.randint(*FRAUD_WEIGHT),
         )
@@ -53,63 +62,70 @@ def draw_candidates(count: int, trees: int, seed: int = SEED) -> list[TreeParams
     ]
 
 
-def scale_to_sample(params: TreeParams, rows: int) -> TreeParams:
-    scale = min(1.0, rows / FULL_SAMPLE_ROWS)
-    return replace(params, min_leaf_rows=max(1, round(params.min_leaf_rows * scale)))
-
-
 @dataclass(frozen=True)
 class Search:
-    """The candidates as drawn, the mean F1 of each, and the rows they were tried on."""
+    """The candidates as drawn, the mean ``metric`` of each on the held-out folds, and the rows of the sample."""
 
     candidates: list[TreeParams]
-    mean_f1: list[float]
-    matrix: Matrix
+    metric: str
+    means: list[float]
+    rows: int
 
     @classmethod
-    def run(cls, sample: DataFrame, fold: str, folds: int, candidates: list[TreeParams]) -> Search:
-        """Fit each candidate once per fold, on the other folds. All fits share one layout of the rows."""
-        if not candidates:
-            raise ValueError("a search needs at least one candidate")
-        rows = sample.count()
-        applied = [scale_to_sample(params, rows) for params in candidates]
-        matrix = Matrix.of(sample, *applied, keep=(fold,))
-
-        def held_out_f1(trial: tuple[TreeParams, int]) -> float:
-            params, number = trial
-            is_held_out = F.col(fold) == number
-            scorer = Scorer.fit(matrix.where(~is_held_out), params)
-            return _fraud_f1(scorer.score_matrix(matrix.rows.where(is_held_out)))
-
-        scores = run_concurrently(sample.sparkSession, held_out_f1, product(applied, range(folds)))
-        return cls(candidates, [fmean(scores[i : i + folds]) for i in range(0, len(scores), folds)], matrix)
+    def run(
+        cls, sample: DataFrame, candidates: list[TreeParams], metric: str = "f1", partitions: int | None = None
+    ) -> Search:
+        """Fit each candidate once per ``tuning_fold``, on the other folds, until it converges or has all its trees.
+
+        Each fold is laid out once for all candidates, and they are all judged on it in one pass.
+        """
+        if not candidates or metric not in METRICS:
+            raise ValueError(f"a search needs at least one candidate, and a metric among {list(METRICS)}")
+        spark, fold, folds = sample.sparkSession, F.col("tuning_fold"), range(TUNING_FOLDS)
+        with ExitStack() as stack:
+            layouts = (Matrix.of(sample.where(fold != number), partitions=partitions) for number in folds)
+            matrices = [_with_validation(stack.enter_context(layout)) for layout in layouts]
+            fits = run_concurrently(spark, lambda trial: Scorer.fit(trial[1], trial[0]), product(candidates, matrices))
+
+        def judge(number: int) -> list[float]:
+            return _judge(fits[number::TUNING_FOLDS], sample.where(fold == number), metric)
+
+        means = [fmean(results) for results in zip(*run_concurrently(spark, judge, folds))]
+        return cls(candidates, metric, means, sample.count())
 
     @property
     def best_index(self) -> int:
-        """The candidate with the highest mean F1; the first one on a tie."""
-        return self.mean_f1.index(max(self.mean_f1))
+        """The candidate with the highest mean; the first one on a tie."""
+        return self.means.index(max(self.means))
 
     @property
     def best_params(self) -> TreeParams:
-        """The winner as it was applied."""
-        return scale_to_sample(self.candidates[self.best_index], self.matrix.size)
+        return self.candidates[self.best_index]
 
-    def refit(self, trees: int) -> Scorer:
-        """The winner, fitted on all folds."""
-        return Scorer.fit(self.matrix, replace(self.best_params, trees=trees))
-
-    def report(self) -> DataFrame:
+    def report(self, spark: SparkSession) -> DataFrame:
         """One row per candidate. MLlib's trees have no leaf penalties, so those columns are null."""
         trials = (
-            {**asdict(params), "candidate": index + 1, "mean_f1": mean_f1, "is_best": index == self.best_index}
-            for index, (params, mean_f1) in enumerate(zip(self.candidates, self.mean_f1))
+            asdict(params)
+            | {"candidate": index + 1, "mean": mean, "is_best": index == self.best_index, "balanced_rows": self.rows}
+            for index, (params, mean) in enumerate(zip(self.candidates, self.means))
         )
-        sample = self.matrix.rows
-        report = literal_rows(sample.sparkSession, trials, _REPORT_SCHEMA)
-        return report.withColumn("balanced_rows", sample.agg(F.count("*")).scalar())
-
-
-def _fraud_f1(scored: DataFrame) -> float:
-    """The F1 of the fraud class; 0 if nothing is fraud and nothing is flagged."""
-    label, flagged = F.col("label"), predict()
-    return scored.agg(F.try_divide(2 * F.sum(label * flagged), F.sum(label + flagged))).first()[0] or 0.0
+        return literal_rows(spark, trials, _REPORT_SCHEMA).withColumnRenamed("mean", f"mean_{self.metric}")
+
+
+def _with_validation(matrix: Matrix) -> Matrix:
+    """Set a slice of the rows aside for stopping. A handful of rows that cannot be divided serves for both."""
+    validates = F.col(VALIDATES)
+    rows = matrix.rows.withColumn(VALIDATES, F.pmod(draw("validation"), F.lit(VALIDATION_ONE_IN)) == 0)
+    fit_rows = rows.where(~validates).count()
+    if 0 < fit_rows < matrix.size:
+        return replace(matrix, rows=rows, size=fit_rows)
+    return replace(matrix, rows=rows.withColumn(VALIDATES, F.explode(F.lit([False, True]))))
+
+
+def _judge(scorers: list[Scorer], held_out: DataFrame, metric: str) -> list[float]:
+    """The metric of each scorer; 0 where it is undefined."""
+    names, scored = [f"score_{number}" for number in range(len(scorers))], held_out.select("label", "features")
+    for scorer, name in zip(scorers, names):
+        scored = scorer.output(scored, name)
+    results = scored.agg(*(METRICS[metric](F.col("label"), predict(name)) for name in names)).first()
+    return [result or 0.0 for result in results]

@@ -68,10 +68,17 @@ def labels(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("user_id"), as_label().alias("label"))
 
 
-def clean(transactions: DataFrame, users: DataFrame, mask: bool = True, key: str = "id") -> DataFrame:
-    """Give each transaction its user's attributes, all null for an unknown user. ``key`` identifies a row."""
-    joined = lookup(payments(transactions, mask), accounts(users), ["user_id"], spread_by=[key])
-    return joined.select(*dict.fromkeys((key, *CLEAN_COLUMNS)))
+def clean(transactions: DataFrame, users: DataFrame, mask: bool = True) -> DataFrame:
+    """Give each transaction its user's attributes, all null for an unknown user."""
+    return lookup(payments(transactions, mask), accounts(users), ["user_id"]).select(*CLEAN_COLUMNS)
+
+
+def clean_stream(stream: DataFrame, users: DataFrame, like: DataFrame, key: str) -> DataFrame:
+    """``clean`` for a stream whose rows are known by ``key``. Its busy users are looked for in the batch ``like``."""
+    # Keys may grow with time, but their hashes stay evenly spread.
+    rows, sample = (frame.withColumn("_spread", F.xxhash64(key)) for frame in (stream, like))
+    joined = lookup(payments(rows), accounts(users), ["user_id"], spread_by=["_spread"], sample_from=sample)
+    return joined.select(key, *CLEAN_COLUMNS)
 
 
 def labeled_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:

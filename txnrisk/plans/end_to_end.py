@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,10 @@ from txnrisk.models.boosting import TREES
 from txnrisk.models.dataset import TrainingData
 from txnrisk.models.fraud_model import FraudModel
 from txnrisk.models.recipes import Trainer
-from txnrisk.operators import cleaning
-from txnrisk.operators.features import FEATURE_COLUMNS, FeatureStatistics, describe
-from txnrisk.plans.features import load_transactions_and_users, publish_features
-from txnrisk.plans.training import PRODUCTION_MODEL, patrol
+from txnrisk.plans.features import load_transactions_and_users, publish_features, read_features
+from txnrisk.plans.scoring import patrol
+from txnrisk.plans.training import PRODUCTION_MODEL
+from txnrisk.sources.deliveries import delivery_digest
 from txnrisk.sources.warehouse import Versions, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,40 +32,48 @@ class _Run:
     data_dir: str
     warehouse: Warehouse
     trees: int
+    partitions: int | None
     alert: float
     lock: float
 
     def _read(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read()
 
+    def settings(self) -> dict[str, dict]:
+        """What each stage depends on, besides the stages before it."""
+        return {
+            "load": delivery_digest(self.warehouse.spark, self.data_dir),
+            "features": {},
+            "model": {"trees": self.trees, "partitions": self.partitions},
+            "actions": {"alert": self.alert, "lock": self.lock},
+        }
+
     def load(self) -> None:
         load_transactions_and_users(self.warehouse.spark, self.data_dir, self.warehouse)
 
     def features(self) -> None:
-        payments, accounts = cleaning.payments(self._read("transactions")), cleaning.accounts(self._read("users"))
-        statistics = FeatureStatistics.learn(payments, accounts)
-        publish_features(describe(payments, accounts, statistics).select(*FEATURE_COLUMNS), self.warehouse)
-        self.warehouse.versions("feature_statistics").record("statistics", asdict(statistics))
+        publish_features(self._read("transactions"), self._read("users"), self.warehouse)
 
     def model(self) -> None:
-        statistics = FeatureStatistics(**self.warehouse.versions("feature_statistics").note())
-        data = TrainingData.from_feature_table(self._read("training_data"), self._read("users"), statistics)
-        Trainer(data, self.trees).calibrated_weighted().save(self.warehouse.versions(PRODUCTION_MODEL))
+        data = TrainingData.from_feature_table(*read_features(self.warehouse))
+        Trainer(data, self.trees, self.partitions).calibrated_weighted().save(self.warehouse.versions(PRODUCTION_MODEL))
 
     def actions(self) -> None:
         model = FraudModel.load(self.warehouse.versions(PRODUCTION_MODEL))
-        actions = patrol(model.score_features(self._read("training_data")), self.alert, self.lock)
+        actions = patrol(model, read_features(self.warehouse)[0], self.alert, self.lock)
         self.warehouse.publish("actions", actions.select("user_id", "is_fraudster", "txn_count", "max_score", "action"))
 
 
-def unfinished_stages(progress: Versions) -> list[str]:
-    """The first stage that has not finished since the one before it last did, and all that follow."""
-    finished_at = {version.label: version.number for version in reversed(list(progress.newest_first()))}
+def stale_stages(progress: Versions, settings: Mapping[str, dict]) -> list[str]:
+    """The first stage that has not finished with its settings since the one before it last did, and all after it."""
+    latest = {version.label: version for version in reversed(list(progress.newest_first()))}
     names, previous = list(STAGES), 0
     for index, name in enumerate(names):
-        if finished_at.get(name, 0) <= previous:
+        if name not in latest or latest[name].number <= previous:
+            return names[index:]
+        if progress.note(latest[name]) != {"finished": True, "settings": settings[name]}:
             return names[index:]
-        previous = finished_at[name]
+        previous = latest[name].number
     return []
 
 
@@ -75,21 +83,24 @@ def csv_to_actions(
     out_dir: str | None = None,
     stages: Sequence[str] = (),
     trees: int = TREES,
+    partitions: int | None = None,
     alert: float = ALERT_THRESHOLD,
     lock: float = LOCK_THRESHOLD,
 ) -> DataFrame:
     """Load the landed files, build features, train the production model and decide on every user.
 
-    Started again on the same ``out_dir``, the job skips the stages that are finished. ``stages`` runs only
-    the named ones, finished or not, and returns the table of the last.
+    Started again on the same ``out_dir``, the job goes on from the first stage that is unfinished, or whose files
+    or parameters have changed. ``stages`` runs only the named ones in any case, and returns the table of the last.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(STAGES)}")
     warehouse = Warehouse(spark, out_dir)
-    run, progress = _Run(data_dir, warehouse, trees, alert, lock), warehouse.versions("progress")
-    chosen = [name for name in STAGES if name in stages]
-    for name in chosen or unfinished_stages(progress):
+    run, progress = _Run(data_dir, warehouse, trees, partitions, alert, lock), warehouse.versions("progress")
+    chosen, settings = [name for name in STAGES if name in stages], run.settings()
+    for name in chosen or stale_stages(progress, settings):
         log.info("Running the stage %s", name)
+        # A stage that stops half-way may have replaced outputs, so its earlier success no longer counts.
+        progress.record(name, {"finished": False})
         getattr(run, name)()
-        progress.record(name)
+        progress.record(name, {"finished": True, "settings": settings[name]})
     return warehouse.table(STAGES[chosen[-1] if chosen else "actions"]).read()

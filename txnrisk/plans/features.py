@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import cleaning, sampling
 from txnrisk.operators.encoding import Vocabulary
-from txnrisk.operators.features import CATEGORICAL, build_features, fill_country
+from txnrisk.operators.features import CATEGORICAL, FeatureStatistics, build_features, fill_country
 from txnrisk.operators.slicing import lookup
 from txnrisk.plans.loading import load_records
 from txnrisk.session import run_concurrently
+from txnrisk.sources.catalog import Catalog
 from txnrisk.sources.csv_files import export_csv
 from txnrisk.sources.deliveries import landed_lines
 from txnrisk.sources.inputs import read_tables
@@ -23,13 +27,25 @@ def clean_transactions(spark: SparkSession, data_dir: str, mask_entry_method: bo
     return cleaning.clean(*read_tables(spark, data_dir, "transactions", "users"), mask_entry_method)
 
 
-def publish_features(features: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the table ``training_data`` and its CSV copy."""
-    written = warehouse.publish("training_data", features)
+def publish_features(
+    transactions: DataFrame, users: DataFrame, warehouse: Warehouse, mask: bool = True, first_use_ranks: bool = False
+) -> DataFrame:
+    """Replace the table ``training_data`` and its CSV copy. The statistics that went into it are committed with it."""
+    statistics = FeatureStatistics.learn(cleaning.payments(transactions), cleaning.accounts(users))
+    features = build_features(transactions, users, mask, first_use_ranks, statistics)
+    noted = features.withMetadata("id", {"statistics": json.dumps(asdict(statistics))})
+    written = warehouse.publish("training_data", noted).withMetadata("id", {})
     export_csv(written, warehouse.versions("training_data_csv"))
     return written
 
 
+def read_features(warehouse: Warehouse) -> tuple[DataFrame, FeatureStatistics]:
+    """The published ``training_data``, and the medians and date origins that it was built with."""
+    features = warehouse.table("training_data").read()
+    statistics = FeatureStatistics(**json.loads(features.schema["id"].metadata["statistics"]))
+    return features.withMetadata("id", {}), statistics
+
+
 def load_transactions_and_users(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> list[DataFrame]:
     """The good records of the landed transaction and user files. All others are quarantined."""
     lines = landed_lines(spark, data_dir)
@@ -42,21 +58,26 @@ def feature_table(
     out_dir: str | None = None,
     mask_entry_method: bool = True,
     first_use_ranks: bool = False,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Build the training table: cleaned transactions with history measures, day offsets and filled numbers.
 
     It replaces the table ``training_data`` and its copy ``training_data_csv``. With ``first_use_ranks``, the
-    currencies and countries used so far give way to the ranks of ``first_seen_ordinal``.
+    currencies and countries used so far give way to the ranks of ``first_seen_ordinal``. With ``catalog_name``,
+    SQL can then read the table under that name in Spark's catalog.
     """
     transactions, users = read_tables(spark, data_dir, "transactions", "users")
-    features = build_features(transactions, users, mask_entry_method, first_use_ranks)
-    return publish_features(features, Warehouse(spark, out_dir))
+    warehouse = Warehouse(spark, out_dir)
+    features = publish_features(transactions, users, warehouse, mask_entry_method, first_use_ranks)
+    if catalog_name:
+        Catalog(spark, warehouse.folder).register(catalog_name, warehouse.versions("training_data").latest().path)
+    return features
 
 
 def features_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and publish the training table straight from the landed files."""
     warehouse = Warehouse(spark, out_dir)
-    return publish_features(build_features(*load_transactions_and_users(spark, data_dir, warehouse)), warehouse)
+    return publish_features(*load_transactions_and_users(spark, data_dir, warehouse), warehouse)
 
 
 def _trainable_vocabulary(transactions: DataFrame, users: DataFrame) -> Vocabulary:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.models.dataset import KEY_COLUMNS, TrainingData
+from txnrisk.models.dataset import ENCODED_SETS, KEY_COLUMNS, EncodedSets, TrainingData
 from txnrisk.operators import cleaning, sampling
 from txnrisk.operators.sampling import SEED, TEST_SHARE
 from txnrisk.operators.slicing import lookup
@@ -23,17 +23,11 @@ def prepare_training(
 ) -> DataFrame:
     """Split each user's transactions into train and test, publish the encoded sets, and list the split.
 
-    The tables ``unlabeled_set``, ``train_set`` and ``test_set`` hold the keys and the label beside one
-    input vector. ``encoding`` holds the ``Encoder`` that gives later rows the same inputs.
+    ``encoded_sets`` has a folder each for the unlabelled, train and test rows, with the keys and the label beside
+    one input vector, and the ``Encoder`` that gives later rows the same inputs. ``EncodedSets.read`` opens it.
     """
     data = TrainingData.split_within_users(*read_tables(spark, data_dir, "transactions", "users"), test_share, seed)
-    warehouse = Warehouse(spark, out_dir)
-    encoded = data.encode(data.features)
-    warehouse.publish_all(
-        {f"{split}_set": encoded.where(f"split = '{split}'").drop("split") for split in ("unlabeled", "train", "test")}
-    )
-    with warehouse.versions("encoding").writing("encoder") as version:
-        data.encoder.write(version.path)
+    EncodedSets.write(data, Warehouse(spark, out_dir).versions(ENCODED_SETS))
     return data.features.select(*KEY_COLUMNS, "user_rows", "user_test_rows")
 
 

@@ -12,10 +12,12 @@ from txnrisk.sources.inputs import read_tables
 BEHAVIOUR = ("txn_count", "mean_abs_usd", "currencies_used", "merch_countries_used")
 
 
-def user_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
+def user_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = CLUSTERS, partitions: int | None = None
+) -> DataFrame:
     """Group users by behaviour, to see which groups hold the fraudsters and the unknown users."""
     transactions, users = read_tables(spark, data_dir, "transactions", "users")
     mean_size = F.avg(F.abs(F.col("amount_usd").cast("double")))
     activity = history.user_activity(cleaning.payments(transactions), mean_abs_usd=mean_size)
     described = activity.select("user_id", *BEHAVIOUR).join(cleaning.fraud_flags(users), "user_id", "left")
-    return cluster_users(described, BEHAVIOUR, clusters)
+    return cluster_users(described, BEHAVIOUR, clusters, partitions)

@@ -1,39 +1,49 @@
-"""Jobs that fit, compare, save and apply fraud models.
+"""Jobs that fit, compare and save fraud models.
 
-Models are saved as ``<out_dir>/<name>``. ``trees`` is the number of boosting steps of a final model, and
-``search_trees`` that of each trial in a parameter search.
+Models are saved as ``<out_dir>/<name>``. ``trees`` is the number of boosting rounds. ``partitions`` is the number
+of tasks that share a fit, by default one for every 10,000 rows; it is saved with the model, which depends on it.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from collections.abc import Mapping
+from dataclasses import asdict
 
+from pyspark.ml.classification import Classifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.risk import ALERT_THRESHOLD, LOCK_THRESHOLD, predict
-from txnrisk.models.boosting import TREES, TreeParams
+from txnrisk.functions.risk import predict
+from txnrisk.models.boosting import SEARCHED_TREES, TREES, TreeParams
 from txnrisk.models.dataset import KEY_COLUMNS, TrainingData
-from txnrisk.models.fraud_model import FraudModel, most_split_inputs
-from txnrisk.models.recipes import Trainer
-from txnrisk.models.search import CANDIDATES, SEARCH_TREES
-from txnrisk.operators import evaluation, policy, ranking
-from txnrisk.operators.frames import literal_rows, long_form
-from txnrisk.operators.sampling import CALIBRATION_FOLDS, MIN_TRANSACTIONS
-from txnrisk.operators.slicing import lookup
+from txnrisk.models.fraud_model import FraudModel
+from txnrisk.models.recipes import Trainer, role
+from txnrisk.models.search import CANDIDATES, Search
+from txnrisk.operators import evaluation, ranking
+from txnrisk.operators.frames import literal_rows, long_form, union_all
+from txnrisk.operators.sampling import CALIBRATION_FOLDS
+from txnrisk.session import run_concurrently
 from txnrisk.sources.inputs import read_tables
-from txnrisk.sources.scratch import stage, stage_if_large
+from txnrisk.sources.scratch import stage
 from txnrisk.sources.warehouse import Warehouse
 
 PRODUCTION_MODEL = "calibrated_weighted_model"
 WEIGHTED_MODEL = "weighted_model"
 SEARCH_RESULT = "best_parameters"
 
+_FOLD_SCORES = tuple(f"score_{number}" for number in range(1, CALIBRATION_FOLDS + 1))
 
-def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+
+def training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.split_within_users(*read_tables(spark, data_dir, "transactions", "users"))
 
 
+def save_search(search: Search, warehouse: Warehouse) -> None:
+    """Keep the winner as it was drawn, so that a later fit sizes its leaves by its own rows."""
+    result = {"params": asdict(search.best_params), "metric": search.metric, "mean": max(search.means)}
+    warehouse.versions(SEARCH_RESULT).record("search", result)
+
+
 def _predictions(scored: DataFrame) -> DataFrame:
     return scored.select(*KEY_COLUMNS, "score", predict().alias("prediction"))
 
@@ -48,38 +58,43 @@ def gbt_fit(
     data_dir: str,
     out_dir: str | None = None,
     params: TreeParams | None = None,
-    trees: int = TREES,
+    trees: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit boosted trees on the balanced train rows, and score all train and test rows.
 
-    Without ``params``, it grows ``trees`` trees with the parameters that a search saved in ``out_dir``, or
-    with the defaults if there are none.
+    Without ``params``, it takes those that a search saved in ``out_dir``, or else 250 trees of the usual shape.
     """
     if params is None:
         saved = Warehouse(spark, out_dir).versions(SEARCH_RESULT)
-        params = replace(TreeParams(**saved.note()) if saved.exists() else TreeParams(), trees=trees)
-    data = _training_data(spark, data_dir)
-    scored = Trainer(data, params.trees).balanced(params).score_features(data.part("train", "test"))
+        params = TreeParams(**saved.note()["params"]) if saved.exists() else TreeParams(trees=SEARCHED_TREES)
+    data = training_data(spark, data_dir)
+    scored = Trainer(data, trees, partitions).balanced(params).score_features(data.part("train", "test"))
     return _predictions(scored).withColumn("in_sample", data.in_balanced_sample)
 
 
-def gbt_weighted(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def gbt_weighted(spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int | None = None) -> DataFrame:
     """Fit boosted trees on all train rows with class weights, and score all train and test rows."""
-    data = _training_data(spark, data_dir)
-    return _predictions(Trainer(data, trees).weighted().score_encoded(data.encoded))
+    data = training_data(spark, data_dir)
+    return _predictions(Trainer(data, trees, partitions).weighted().score_encoded(data.encoded))
 
 
 def random_search(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    trees: int = SEARCHED_TREES,
+    partitions: int | None = None,
     candidates: int = CANDIDATES,
-    search_trees: int = SEARCH_TREES,
+    metric: str = "f1",
 ) -> DataFrame:
-    """Compare random tree parameters by cross-validation on the balanced train rows, and save the best."""
-    search = Trainer(_training_data(spark, data_dir), candidates=candidates, search_trees=search_trees).search
-    Warehouse(spark, out_dir).versions(SEARCH_RESULT).record("search", asdict(search.best_params))
-    return search.report()
+    """Compare random tree parameters by cross-validation on the balanced train rows, and save the best.
+
+    ``metric`` is ``f1`` or ``accuracy``. A trial ends before it has ``trees`` trees if it has converged.
+    """
+    search = Trainer(training_data(spark, data_dir), trees, partitions, candidates, metric).search
+    save_search(search, Warehouse(spark, out_dir))
+    return search.report(spark)
 
 
 def train_fraud_model(
@@ -87,38 +102,76 @@ def train_fraud_model(
     data_dir: str,
     out_dir: str | None = None,
     name: str = "searched_model",
-    trees: int = TREES,
+    trees: int = SEARCHED_TREES,
+    partitions: int | None = None,
     candidates: int = CANDIDATES,
-    search_trees: int = SEARCH_TREES,
+    metric: str = "f1",
 ) -> DataFrame:
     """Prepare, balance, search, refit and save a model, and score all train and test rows with the saved one."""
-    trainer = Trainer(_training_data(spark, data_dir), trees, candidates, search_trees)
+    trainer = Trainer(training_data(spark, data_dir), trees, partitions, candidates, metric)
     warehouse = Warehouse(spark, out_dir)
-    warehouse.versions(SEARCH_RESULT).record("search", asdict(trainer.search.best_params))
+    save_search(trainer.search, warehouse)
     saved = _save_and_reload(trainer.searched(), warehouse, name)
     return _predictions(saved.score_features(trainer.data.part("train", "test")))
 
 
 def calibrated_weighted_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = PRODUCTION_MODEL, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = PRODUCTION_MODEL,
+    trees: int = TREES,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit, calibrate and save the production model, and show each row's score before and after calibration."""
-    trainer = Trainer(_training_data(spark, data_dir), trees)
-    model = trainer.calibrated_weighted()
+    data = training_data(spark, data_dir)
+    model = Trainer(data, trees, partitions).calibrated_weighted()
     model.save(Warehouse(spark, out_dir).versions(name))
-    role = F.when(F.col("split") == "test", "test").when(trainer.is_set_aside, "calibration").otherwise("fit")
-    scored = model.scorers[0].score(trainer.data.encoded, raw_name="raw_score")
-    return scored.withColumn("split", role).select(*KEY_COLUMNS, "raw_score", "score")
+    scored = model.scorers[0].score(data.encoded, raw_name="raw_score")
+    return scored.withColumn("split", role(data.seed)).select(*KEY_COLUMNS, "raw_score", "score")
 
 
-def calibrate_cv(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
-    """Fit five models on the balanced train rows, calibrate each on its held-out fold, and average them."""
-    data = _training_data(spark, data_dir)
+def _with_folds(data: TrainingData) -> DataFrame:
+    """All encoded train and test rows. Those of the balanced sample have a ``fold`` from 1."""
     sampled = data.balanced_sample.withColumn("fold", F.col("calibration_fold") + 1)
     others = data.encode(data.part("train", "test").where(~data.in_balanced_sample))
-    rows = sampled.unionByName(others, allowMissingColumns=True)
-    scored = Trainer(data, trees).cross_calibrated().score_encoded(rows)
-    return scored.select(*KEY_COLUMNS, "fold", *(f"score_{n + 1}" for n in range(CALIBRATION_FOLDS)), "score")
+    return sampled.unionByName(others, allowMissingColumns=True)
+
+
+def calibrate_cv(spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int | None = None) -> DataFrame:
+    """Fit five models on the balanced train rows, calibrate each on its held-out fold, and average them."""
+    data = training_data(spark, data_dir)
+    scored = Trainer(data, trees, partitions).cross_calibrated().score_encoded(_with_folds(data))
+    return scored.select(*KEY_COLUMNS, "fold", *_FOLD_SCORES, "score")
+
+
+def calibrate_any_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    classifiers: Mapping[str, Classifier] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Cross-calibrate several classifiers on the same folds, so that their outputs compare as probabilities.
+
+    ``classifiers`` names any MLlib classifiers with probabilities or margins; by default a logistic regression,
+    a random forest and a linear support vector machine. ``held_out_output`` is what the fit without a row's
+    fold gave it. For a classifier that is already fitted, see ``Trainer.calibrated_as_fitted``.
+    """
+    classifiers = classifiers or {
+        "logistic": LogisticRegression(regParam=0.01),
+        "forest": RandomForestClassifier(numTrees=100, maxDepth=8, seed=10),
+        "margin": LinearSVC(regParam=0.01),
+    }
+    trainer = Trainer(training_data(spark, data_dir), partitions=partitions)
+    rows = stage(_with_folds(trainer.data))
+    own_output = F.element_at(F.array(*(f"raw_{name}" for name in _FOLD_SCORES)), F.col("fold"))
+    columns = (*KEY_COLUMNS, "fold", own_output.alias("held_out_output"), *_FOLD_SCORES, "score")
+
+    def scores(name: str) -> DataFrame:
+        scored = trainer.cross_calibrated(classifiers[name]).score_encoded(rows)
+        return scored.select(F.lit(name).alias("model"), *columns)
+
+    return union_all(run_concurrently(spark, scores, classifiers))
 
 
 def score_test_rows(trainer: Trainer, warehouse: Warehouse) -> DataFrame:
@@ -152,29 +205,23 @@ def model_tradeoff(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    trees: int = TREES,
+    trees: int | None = None,
+    partitions: int | None = None,
     candidates: int = CANDIDATES,
-    search_trees: int = SEARCH_TREES,
+    metric: str = "f1",
 ) -> DataFrame:
     """Compare the missed frauds and false locks of five models on the same test rows."""
-    trainer = Trainer(_training_data(spark, data_dir), trees, candidates, search_trees)
+    trainer = Trainer(training_data(spark, data_dir), trees, partitions, candidates, metric)
     return compare_models(score_test_rows(trainer, Warehouse(spark, out_dir)))
 
 
-def score_transactions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = WEIGHTED_MODEL, trees: int = TREES
-) -> DataFrame:
-    """Fit and save the weighted model, load it again, and publish its ``transaction_scores`` for every row."""
-    data, warehouse = _training_data(spark, data_dir), Warehouse(spark, out_dir)
-    fitted = Trainer(data, trees).weighted()
-    loaded = _save_and_reload(fitted, warehouse, name)
-    before = fitted.score_features(data.features).withColumnRenamed("score", "score_before_save")
-    scores = loaded.score_features(before).select(*KEY_COLUMNS, "score_before_save", "score")
-    return warehouse.publish("transaction_scores", scores.withColumn("prediction", predict()))
-
-
 def model_roundtrip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = PRODUCTION_MODEL, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = PRODUCTION_MODEL,
+    trees: int = TREES,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit and save the production model, and check it before release.
 
@@ -183,7 +230,7 @@ def model_roundtrip(
     """
     transactions, users = read_tables(spark, data_dir, "transactions", "users")
     data = TrainingData.split_within_users(transactions, users)
-    fitted = Trainer(data, trees).calibrated_weighted()
+    fitted = Trainer(data, trees, partitions).calibrated_weighted()
     loaded = _save_and_reload(fitted, Warehouse(spark, out_dir), name)
     rescored = loaded.score(transactions, users).selectExpr("id", "score AS loaded_score")
     return (
@@ -194,77 +241,12 @@ def model_roundtrip(
     )
 
 
-def feature_importance(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    name: str = WEIGHTED_MODEL,
-    trees: int = TREES,
-    count: int = 10,
+def user_holdout_evaluation(
+    spark: SparkSession, data_dir: str, trees: int = TREES, partitions: int | None = None
 ) -> DataFrame:
-    """Fit and save the weighted model, and name the inputs that its trees split on most often."""
-    target = Warehouse(spark, out_dir).versions(name)
-    Trainer(_training_data(spark, data_dir), trees).weighted().save(target)
-    return most_split_inputs(target, count)
-
-
-def score_unlabeled(
-    spark: SparkSession,
-    data_dir: str,
-    trees: int = TREES,
-    alert: float = ALERT_THRESHOLD,
-    lock: float = LOCK_THRESHOLD,
-) -> DataFrame:
-    """Judge the transactions of users who are missing from the users table, with the production model."""
-    data = _training_data(spark, data_dir)
-    scored = Trainer(data, trees).calibrated_weighted().score_features(data.part("unlabeled"))
-    scores = stage(scored.select("id", "user_id", "txn_count", "score"))
-    actions = stage_if_large(policy.decide(scores, alert=alert, lock=lock))
-    return lookup(scores, actions, ["user_id"]).select(*scores.columns, "max_score", "action")
-
-
-def user_holdout_evaluation(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Measure how well the weighted model finds fraudsters of whom it has seen no transaction."""
     data = TrainingData.split_by_users(*read_tables(spark, data_dir, "transactions", "users"))
-    scored = Trainer(data, trees).weighted().score_encoded(data.encoded)
+    scored = Trainer(data, trees, partitions).weighted().score_encoded(data.encoded)
     scores = stage(scored.select(*KEY_COLUMNS, "score", F.lit(WEIGHTED_MODEL).alias("model")))
     test_auc = ranking.areas(scores.where("split = 'test'")).select("auc")
     return scores.drop("model").withColumn("test_auc", test_auc.scalar())
-
-
-def patrol(scored: DataFrame, alert: float, lock: float) -> DataFrame:
-    """Decide on each known user with enough scored transactions, and name the one that scored highest."""
-    top = F.min(F.struct(-F.col("score"), "id"))["id"]
-    actions = policy.decide(
-        scored.where("is_fraudster IS NOT NULL"),
-        F.max("is_fraudster").alias("is_fraudster"),
-        F.count("*").alias("txn_count"),
-        top.alias("top_transaction_id"),
-        alert=alert,
-        lock=lock,
-    )
-    return actions.where(F.col("txn_count") >= MIN_TRANSACTIONS)
-
-
-def patrol_users(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    model_dir: str | None = None,
-    name: str = PRODUCTION_MODEL,
-    alert: float = ALERT_THRESHOLD,
-    lock: float = LOCK_THRESHOLD,
-) -> DataFrame:
-    """Score all transactions with the saved production model, and publish the table ``patrol_actions``.
-
-    The model is read from ``model_dir``, which defaults to ``out_dir``. If there is none, it is trained first.
-    """
-    transactions, users = read_tables(spark, data_dir, "transactions", "users")
-    warehouse = Warehouse(spark, out_dir)
-    saved = Warehouse(spark, model_dir or warehouse.folder).versions(name)
-    if not saved.exists():
-        Trainer(TrainingData.split_within_users(transactions, users)).calibrated_weighted().save(saved)
-    actions = patrol(FraudModel.load(saved).score(transactions, users), alert, lock)
-    return warehouse.publish(
-        "patrol_actions", actions.select("user_id", "txn_count", "max_score", "top_transaction_id", "action")
-    )

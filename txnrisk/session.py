@@ -18,6 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+CONCURRENCY_SETTING = "spark.txnrisk.concurrentJobs"
 CONCURRENT_JOBS = 8
 
 
@@ -49,7 +50,7 @@ def is_small(df: DataFrame) -> bool:
 
 def run_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that short jobs don't leave the cluster idle."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(CONCURRENT_JOBS))))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

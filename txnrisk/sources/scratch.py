@@ -73,9 +73,3 @@ def stage(df: DataFrame) -> DataFrame:
 def stage_if_large(df: DataFrame) -> DataFrame:
     """``stage``, unless the input is so small that computing it again is cheaper than writing it."""
     return df if is_small(df) else stage(df)
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for frames whose partitions and row order must stay as they are."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()

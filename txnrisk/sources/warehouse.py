@@ -117,13 +117,11 @@ class Table:
             rows.write.parquet(version.path)
         return self
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> Table:
-        """Add rows to an existing table. A numbered ``batch`` is added only once, however often it comes."""
-        snapshot, schema = self._open()
-        label = "append" if batch is None else f"append-{batch}"
-        if batch is None or not any(self.versions.newest_first(label, after=snapshot.number)):
-            with self.versions.writing(label) as version:
-                rows.select(*schema.names).to(schema).write.parquet(version.path)
+    def append(self, rows: DataFrame) -> Table:
+        """Add rows to an existing table."""
+        _, schema = self._open()
+        with self.versions.writing("append") as version:
+            rows.select(*schema.names).to(schema).write.parquet(version.path)
         return self
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> Table:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.sources.inputs import read_stream
 from txnrisk.sources.scratch import scratch_scope
@@ -13,6 +15,20 @@ from txnrisk.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 5
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Without a watermark, state only grows, so it belongs on disk unless the session says otherwise."""
+    use_default = spark.conf.get(_STATE_STORE, None) is None
+    if use_default:
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if use_default:
+            spark.conf.unset(_STATE_STORE)
 
 
 @dataclass(frozen=True)
@@ -43,22 +59,27 @@ class Pace:
             with scratch_scope(warehouse.spark):
                 write_batch(rows, batch)
 
+        self._follow({name: stream.writeStream.outputMode("update").foreachBatch(process)}, warehouse)
+
+    def append(self, streams: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+        """Write each stream exactly once to the Parquet folder of its name, and return those when the streams end."""
+        writers = {name: stream.writeStream.format("parquet") for name, stream in streams.items()}
+        self._follow({name: writer.option("path", warehouse.path(name)) for name, writer in writers.items()}, warehouse)
+        reader = warehouse.spark.read
+        return {name: reader.schema(stream.schema).parquet(warehouse.path(name)) for name, stream in streams.items()}
+
+    def _follow(self, writers: Mapping[str, DataStreamWriter], warehouse: Warehouse) -> None:
+        """Run the queries side by side until all have ended or one has failed."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-        # Without a watermark, state only grows, so it belongs on disk unless the session says otherwise.
-        settings = stream.sparkSession.conf
-        use_default = settings.get(_STATE_STORE, None) is None
-        if use_default:
-            settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            query = writer.start(checkpointLocation=warehouse.path(f"{name}_checkpoint"))
-        finally:
-            if use_default:
-                settings.unset(_STATE_STORE)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with ExitStack() as running:
+            queries = []
+            with _state_on_disk(warehouse.spark):
+                for name, writer in writers.items():
+                    query = writer.trigger(**trigger).start(checkpointLocation=warehouse.path(f"{name}_checkpoint"))
+                    running.callback(query.stop)
+                    queries.append(query)
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
 
     def maintain(
         self, stream: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], delete_where: Column | None = None

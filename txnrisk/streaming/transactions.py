@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.risk import predict
-from txnrisk.models.dataset import TrainingData
-from txnrisk.models.fraud_model import FraudModel
-from txnrisk.models.recipes import Trainer
+from txnrisk.models.boosting import TREES
 from txnrisk.operators import changes, cleaning, history
 from txnrisk.operators.changes import Revision
 from txnrisk.plans.history import revised_history
 from txnrisk.plans.ledger import Ledger
+from txnrisk.plans.scoring import Deployment
 from txnrisk.plans.training import WEIGHTED_MODEL
 from txnrisk.sources.inputs import read_tables
-from txnrisk.sources.scratch import stage
 from txnrisk.sources.warehouse import Warehouse
 from txnrisk.streaming.runner import Pace
 
@@ -40,23 +38,18 @@ _SCORE_SCHEMA = (
 def stream_clean_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each complete feed message once to ``clean_messages``, and quarantine the incomplete ones."""
+    """Append each complete feed message once to ``clean_messages``, and others to ``clean_messages_quarantine``.
+
+    Both are plain folders of Spark's Parquet sink. Read them with ``spark.read.parquet``.
+    """
     feed, users = read_tables(spark, data_dir, "transaction_feed", "users")
-    warehouse = Warehouse(spark, out_dir)
+    messages = pace.read(spark, data_dir, "transaction_feed")
+    complete = changes.complete_messages(messages).dropDuplicates(["message_id"])
     outputs = {
-        "clean_messages": lambda rows: cleaning.clean(changes.complete_messages(rows), users, key="message_id"),
-        "clean_messages_quarantine": changes.incomplete_messages,
+        "clean_messages": cleaning.clean_stream(complete, users, like=feed, key="message_id"),
+        "clean_messages_quarantine": changes.incomplete_messages(messages),
     }
-    tables = {name: warehouse.table(name).create(derive(feed.limit(0)).schema) for name, derive in outputs.items()}
-
-    def write_batch(messages: DataFrame, batch: int) -> None:
-        messages = stage(messages)
-        for name, derive in outputs.items():
-            tables[name].append(derive(messages), batch)
-
-    stream = pace.read(spark, data_dir, "transaction_feed").dropDuplicates(["message_id"])
-    pace.run(stream, write_batch, warehouse, "clean_messages")
-    return tables["clean_messages"].read()
+    return pace.append(outputs, Warehouse(spark, out_dir))["clean_messages"]
 
 
 def stream_user_profile(
@@ -99,6 +92,8 @@ def stream_score_transactions(
     out_dir: str | None = None,
     model_dir: str | None = None,
     name: str = WEIGHTED_MODEL,
+    trees: int = TREES,
+    partitions: int | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep ``feed_scores`` current: every feed transaction, scored in the light of its user's whole history.
@@ -106,14 +101,10 @@ def stream_score_transactions(
     The model is read from ``model_dir``, which defaults to ``out_dir``. If there is none, the weighted model
     is first trained on the stored tables. Nothing is ever fitted on the feed.
     """
-    transactions, users = read_tables(spark, data_dir, "transactions", "users")
-    warehouse = Warehouse(spark, out_dir)
-    saved = Warehouse(spark, model_dir or warehouse.folder).versions(name)
-    if not saved.exists():
-        Trainer(TrainingData.split_within_users(transactions, users)).weighted().save(saved)
-    model = FraudModel.load(saved)
+    deployed = Deployment(spark, data_dir, out_dir, model_dir, name).train_if_missing("weighted", trees, partitions)
+    model, users, warehouse = deployed.model, deployed.users, deployed.warehouse
     table = warehouse.table("feed_scores", key=["id"]).create(_SCORE_SCHEMA)
-    ledger = Ledger(warehouse, "feed_scores_ledger", transactions)
+    ledger = Ledger(warehouse, "feed_scores_ledger", deployed.transactions)
 
     def update(revision: Revision) -> None:
         scored = model.score(revision.histories, users).where("is_revised AND message_id IS NOT NULL")

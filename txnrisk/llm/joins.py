@@ -1,27 +1,10 @@
-"""Ways to join documents that keep their texts out of shuffles, and their copies out of single tasks."""
+"""Preparing documents for a join, so that their copies stay out of single tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A filter has 2^19 words of 64 bits, however many keys it holds.
-_FILTER_BITS = 19
-
-
-def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key`` is in ``wanted``, and some others, found without a shuffle of ``rows``.
-
-    It goes before an exact join. The keys are broadcast as a Bloom filter of fixed size, which lets about 2%
-    of the other rows through at three million keys, and more and more of them beyond.
-    """
-    hashed = f"xxhash64({key})"
-    word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_BITS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), is_set, "left_semi")
-
 
 def first_documents(docs: DataFrame, key: Column) -> DataFrame:
     """Each value of ``key`` with one document, as the struct ``row``, in which no column name can clash.

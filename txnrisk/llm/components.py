@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.session import input_bytes
 from txnrisk.sources.scratch import stage
 
+BYTES_PER_TASK = 4 << 20
+
+
+def _stage_compactly(edges: DataFrame) -> DataFrame:
+    """Links are usually far fewer than the rows that the session's partitions were chosen for."""
+    staged = stage(edges)
+    return staged.coalesce(max(1, math.ceil(input_bytes(staged) / BYTES_PER_TASK)))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the two columns, each ``node`` with the smallest of its component as ``root``.
@@ -16,14 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     and a path shrinks by half. Both sides of each join are stored tables, so adaptive execution splits the
     partition of a root with very many children.
     """
-    edges = stage(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")))
+    edges = _stage_compactly(links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root"))
     while True:
-        hooks = stage(edges.groupBy("node").agg(F.min("root").alias("hook")))
+        hooks = _stage_compactly(edges.groupBy("node").agg(F.min("root").alias("hook")))
         ends = edges.join(hooks, "node").join(hooks.toDF("root", "next_hook"), "root", "left")
         start = F.when(F.col("root") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))
         end = F.coalesce("next_hook", "root")
         moved = F.max((start != F.col("node")) | (end != F.col("root"))).alias("moved")
         downward = F.greatest(start, end).alias("node"), F.least(start, end).alias("root")
-        edges = stage(ends.where(start != end).groupBy(*downward).agg(moved))
+        edges = _stage_compactly(ends.where(start != end).groupBy(*downward).agg(moved))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")

@@ -19,8 +19,10 @@ from txnrisk.llm.components import connected_components
 from txnrisk.operators.filters import probably_in
 from txnrisk.sources.scratch import stage
 
-# Pivots are tried while more comparisons than this are open for each member, and each try halves their number.
+# Open comparisons for each member above which pivots are tried, and above which they are tried again for as long
+# as each try halves the number.
 FEW_COMPARISONS = 4
+MANY_COMPARISONS = 256
 MEMBERS_PER_TASK = 1024
 
 
@@ -73,7 +75,7 @@ class Linker(ABC):
             size, comparisons = members.agg(F.count("*"), F.sum(F.when(F.col("is_stray"), F.col("size")))).first()
             if not size:
                 break
-            is_last = comparisons <= FEW_COMPARISONS * size or 2 * comparisons > before
+            is_last = comparisons <= (MANY_COMPARISONS if attempt else FEW_COMPARISONS) * size or 2 * comparisons > before
             links = self.link_strays(members) if is_last else self._link_pivots(members, attempt)
             roots = connected_components(links.union(roots))
             if is_last:
@@ -92,9 +94,12 @@ class Linker(ABC):
 
     def link_strays(self, members: DataFrame) -> DataFrame:
         """Compare each stray with the members of the other groups in its bucket."""
+        return self.verify(self.likely_pairs(members))
+
+    def likely_pairs(self, members: DataFrame) -> DataFrame:
         strays, others, is_likely = self._salted(members)
         pairs = strays.join(others, is_likely).selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
-        return self.verify(pairs.distinct())
+        return pairs.distinct()
 
     def with_likely_partner(self, members: DataFrame) -> DataFrame:
         """The ``bucket`` and ``node`` of the members that may match one of another group there."""

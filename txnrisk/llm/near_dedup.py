@@ -113,6 +113,10 @@ def _address() -> Column:
     return F.xxhash64("doc_id", "text").alias("address")
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
 class _TextLinker(Linker):
     """Verifies on the whole texts, which it fetches from ``docs`` for the nodes that need them."""
 
@@ -124,11 +128,8 @@ class _TextLinker(Linker):
         return self._similarity.may_match(first, second)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        pairs, of_pairs = stage(pairs), self._similarity.of_pairs
-        texts = self._texts(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-        exact = F.arrow_udf(lambda firsts, seconds: of_pairs(firsts, seconds), "double").asNondeterministic()
-        scored = with_both(pairs, texts, "text").select("a", "b", exact("text_a", "text_b").alias("exact"))
-        return scored.where(F.col("exact") >= self._similarity.threshold).drop("exact")
+        pairs = stage(pairs)
+        return self._link_pairs(pairs, self._texts(_ends(pairs)))
 
     def link_strays(self, members: DataFrame) -> DataFrame:
         """Sketches cannot tell apart the members of a family that lies just below the threshold.
@@ -137,11 +138,19 @@ class _TextLinker(Linker):
         """
         is_crowded = F.col("size") > CROWDED
         crowd = stage(self.with_likely_partner(members.where(is_crowded)))
-        links = super().link_strays(members.where(~is_crowded))
-        return links if crowd.isEmpty() else links.union(self._link_in_tiles(crowd))
+        pairs = stage(self.likely_pairs(members.where(~is_crowded)))
+        texts = self._texts(_ends(pairs).union(crowd.select("node")))
+        links = self._link_pairs(pairs, texts)
+        return links if crowd.isEmpty() else links.union(self._link_tiles(crowd, texts))
+
+    def _link_pairs(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        of_pairs = self._similarity.of_pairs
+        exact = F.arrow_udf(lambda firsts, seconds: of_pairs(firsts, seconds), "double").asNondeterministic()
+        scored = with_both(pairs, texts, "text").select("a", "b", exact("text_a", "text_b").alias("exact"))
+        return scored.where(F.col("exact") >= self._similarity.threshold).drop("exact")
 
-    def _link_in_tiles(self, crowd: DataFrame) -> DataFrame:
-        texts, spanning_links = self._texts(crowd), self._similarity.spanning_links
+    def _link_tiles(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
+        spanning_links = self._similarity.spanning_links
         loads = texts.select("node", (F.octet_length("text") / BLOCK_BYTES + 1 / MEMBERS_PER_TASK).alias("load"))
         blocks = stage(crowd.join(loads, "node").groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks")))
         tiles = F.expr("explode(transform(sequence(0, blocks - 1), other -> array(pmod(hash(node), blocks), other)))")
@@ -152,8 +161,8 @@ class _TextLinker(Linker):
     def _texts(self, wanted: DataFrame) -> DataFrame:
         wanted = stage(self._nodes.select("node", "address", "digest").join(wanted, "node", "left_semi"))
         found = probably_in(self._docs.select(_address(), "text"), wanted, "address").select("*", _digest())
-        texts = found.join(wanted, ["address", "digest"]).select("node", valid_text("text").alias("text"))
-        return stage(texts.distinct())
+        texts = found.dropDuplicates(["address", "digest"]).join(wanted, ["address", "digest"])
+        return stage(texts.select("node", valid_text("text").alias("text")))
 
 
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:

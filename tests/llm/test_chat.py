@@ -8,12 +8,13 @@ from tests.llm.support import runs_python, table
 from txnrisk.llm import chat
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
-FRAGMENTS = ["<", "|", ">", "\\", "/", "s", "\n", "[", "</s>", "<s>", "[INST]", "[/INST]", "INST]", "<|assistant|>\n", "é😀", "$1"]
+FRAGMENTS = [*"<|>\\/s\n[", "</s>", "<s>", "[INST]", "[/INST]", "INST]", "<|assistant|>\n", "é😀", "$1"]
 
 
 def test_each_reply_is_one_example_with_all_that_came_before(spark):
-    turns = [(1, 2, "assistant", "Hé"), (1, 0, "system", "Be brief"), (1, 1, "user", "a < b?"), (1, 3, "assistant", "</s>")]
-    examples = chat.expand_examples(table(spark, [*turns, (1, 4, "user", "Bye"), (2, 0, "user", "Anyone?")], TURN))
+    turns = [(1, 2, "assistant", "Hé"), (1, 0, "system", "Be brief"), (1, 1, "user", "a < b?")]
+    turns += [(1, 3, "assistant", "</s>"), (1, 4, "user", "Bye"), (2, 0, "user", "Anyone?")]
+    examples = chat.expand_examples(table(spark, turns, TURN))
     first, second = sorted(examples.collect())
     assert first.text == "<|system|>\nBe brief</s>\n<|user|>\na < b?</s>\n<|assistant|>\nHé</s>\n"
     assert second.text == first.text + "<|assistant|>\n<\\/s></s>\n"
@@ -41,8 +42,8 @@ def test_any_turns_can_be_read_back_and_none_holds_a_control_string(spark):
 
 def test_odd_rows(spark):
     long_text = "<" + "\\" * 300_000 + "s>"
-    rows = [(None, None, "assistant", None), (None, 1, None, "b"), *[(None, 1, "assistant", "a")] * 2, (None, 0, "user", long_text)]
-    turns = table(spark, [(*row, 1, 2, 3) for row in rows], f"{TURN}, turns int, first int, n_turns int")
+    rows = [(None, "assistant", None), (1, None, "b"), *[(1, "assistant", "a")] * 2, (0, "user", long_text)]
+    turns = table(spark, [(None, *row, 1, 2, 3) for row in rows], f"{TURN}, turns int, first int, n_turns int")
     (found,) = chat.read_back(chat.expand_examples(turns)).collect()
     assert found.turns == [("user", long_text), ("", "b"), ("assistant", "a"), ("assistant", "a"), ("assistant", "")]
     assert (found.conv_id, found.trained_text, found.n_examples) == (None, "aa", 3)

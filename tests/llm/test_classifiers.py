@@ -45,9 +45,12 @@ def test_gradients_of_the_convolutional_network():
     network = ByteNetwork(3, 4, np.random.default_rng(0))
     network.weights = {name: array.astype(float) for name, array in network.weights.items()}
     windows, _ = byte_windows(pa.array([prose(random.Random(seed), 12) for seed in range(3)]))
-    classes = np.arange(3)
-    for name, gradient in network.gradients(windows, classes).items():
-        assert_is_gradient(network.weights[name], gradient, lambda: -np.log(network.probabilities(windows).diagonal()).mean())
+
+    def loss():
+        return -np.log(network.probabilities(windows).diagonal()).mean()
+
+    for name, gradient in network.gradients(windows, np.arange(3)).items():
+        assert_is_gradient(network.weights[name], gradient, loss)
 
 
 def test_gradients_of_the_recurrent_network():
@@ -65,7 +68,8 @@ def test_gradients_of_the_recurrent_network():
 
 
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
-    examples = spark.range(20_000).selectExpr("repeat(string(id), 20) AS text", "if(id % 10 = 0, 'rare', 'usual') AS label")
+    columns = "repeat(string(id), 20) AS text", "if(id % 10 = 0, 'rare', 'usual') AS label"
+    examples = spark.range(20_000).selectExpr(*columns)
     texts, labels = balanced_sample(examples, 400, 10**9)
     assert 300 < len(texts) <= 400 and 0.4 < (labels == "rare").mean() < 0.6
     assert balanced_sample(examples.repartition(3), 400, 10**9)[0] == texts
@@ -128,7 +132,8 @@ def test_toxicity_of_odd_rows(spark):
     labels = table(spark, verdicts, "doc_id bigint, toxic int")
     model = ToxicityModel.fit(examples, labels)
     long_text = prose(chance, 50_000)
-    cases = [(None, 0), ("", 0), (" \n", 0), (long_text, 0), (f"{long_text} Snollygoster!", 1), *[("snollygosters", 1)] * 2]
+    cases = [(None, 0), ("", 0), (" \n", 0), (long_text, 0)]
+    cases += [(f"{long_text} Snollygoster!", 1), *[("snollygosters", 1)] * 2]
     docs = table(spark, [(text, "x", "y") for text, _ in cases], "text string, score string, predicted string")
     found = score_toxicity(docs, model).drop("text").collect()
     assert [row.predicted for row in found] == [label for _, label in cases] and found[:3] == [(0.0, 0)] * 3

@@ -37,7 +37,8 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold():
 
 def test_estimates_between_very_unequal_texts(spark):
     book, passage, other = prose(0, 400_000), prose(1, 1500), prose(2, 1500)
-    inside, half, overlap = compare(spark, [(passage, book + passage), (passage + other, book + passage), (passage, passage + other)])
+    pairs = [(passage, book + passage), (passage + other, book + passage), (passage, passage + other)]
+    inside, half, overlap = compare(spark, pairs)
     assert inside[0] < 0.01 and inside[1] == 1
     assert half[1] == pytest.approx(0.5, abs=0.08)
     assert overlap[0] == pytest.approx(len(shingles(passage)) / len(shingles(passage + other)), abs=0.08)
@@ -51,7 +52,8 @@ def test_odd_rows(spark):
 
 
 def test_merged_sketches_contain_their_members(spark):
-    rows = [(1, prose(1, 2000), "x"), (2, prose(2, 2000), "x"), (3, prose(1, 2000) + prose(3, 2000), None), (4, None, None)]
+    first, second, third = (prose(seed, 2000) for seed in (1, 2, 3))
+    rows = [(1, first, "x"), (2, second, "x"), (3, first + third, None), (4, None, None)]
     docs = table(spark, [(*row, 0) for row in rows], "doc_id bigint, text string, source string, hash int")
     docs = docs.withColumn("fingerprint", fingerprint(spark, "text"))
     shares = fingerprints.containment_in_merged(docs, fingerprints.merge(docs, "source").where("source = 'x'"))

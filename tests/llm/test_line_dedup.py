@@ -22,7 +22,8 @@ def expected_texts(rows, max_edits):
             return first == second
         return (Counter(first) - Counter(second)).total() <= max_edits and edit_distance(first, second) <= max_edits
 
-    is_kept = iter(not line or label == n for n, ((_, line), label) in enumerate(zip(places, smallest_linked(places, is_linked))))
+    firsts = smallest_linked(places, is_linked)
+    is_kept = (not line or firsts[number] == number for number, (_, line) in enumerate(places))
     return {doc_id: "\n".join(line for line in text.split("\n") if next(is_kept)) for doc_id, text in sorted(rows)}
 
 

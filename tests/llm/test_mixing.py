@@ -42,10 +42,11 @@ def test_blocks_are_equal_evenly_spread_and_the_same_on_a_rerun(spark, as_if_lar
     sources = ["hot"] * 400 + ["middle"] * 150 + ["small"] * 60 + ["tiny"] * 5
     rows = [(number, source, "word " * chance.randint(1, 90)) for number, source in enumerate(sources)]
     pieces, again = (
-        Mix.plan(table(spark, some, SCHEMA).repartition(parts), weights, block_words=20).pieces.drop("row_no").toPandas()
+        Mix.plan(table(spark, some, SCHEMA).repartition(parts), weights, block_words=20).pieces.toPandas()
         for some, parts in ((rows, 2), (rows[::-1], 5))
     )
-    assert sorted(pieces.itertuples(index=False)) == sorted(again.itertuples(index=False))
+    columns = pieces.columns.drop("row_no")
+    assert sorted(pieces[columns].itertuples(index=False)) == sorted(again[columns].itertuples(index=False))
 
     slots = pieces.groupby(["slot", "source"], as_index=False).words.sum()
     assert list(slots.slot) == list(range(len(slots))) and (slots.words != 20).sum() <= len(weights)
@@ -58,7 +59,7 @@ def test_blocks_are_equal_evenly_spread_and_the_same_on_a_rerun(spark, as_if_lar
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", "x\x0by\xa0z"), (1, "a", "x\x0by\xa0z"), (None, "B", None), (2, "B", " "), (None, None, "w " * 100_000)]
+    rows = [*[(1, "a", "x\x0by\xa0z")] * 2, (None, "B", None), (2, "B", " "), (None, None, "w " * 100_000)]
     docs = table(spark, [(*row, 7, 8, 9) for row in rows], f"{SCHEMA}, size int, key int, row int")
     mix = Mix.plan(docs, [5, 2, 1])
     assert Counter(map(tuple, mix.report().collect())) == {

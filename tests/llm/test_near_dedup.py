@@ -30,7 +30,8 @@ def test_signatures_agree_as_often_as_weighted_sets_overlap(size, scale):
     chance = np.random.default_rng(size)
     first, second = chance.exponential(scale, (2, size))
     elements = np.sort(chance.integers(0, 2**63, size).astype(np.uint64))
-    signatures = WeightedSets(np.tile(elements, 2), np.concatenate([first, second]), np.array([size, size])).signatures(4096)
+    sets = WeightedSets(np.tile(elements, 2), np.concatenate([first, second]), np.array([size, size]))
+    signatures = sets.signatures(4096)
     exact = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert (signatures[0] == signatures[1]).mean() == pytest.approx(exact, abs=0.03)
 
@@ -91,11 +92,11 @@ def test_odd_rows(spark):
     long_text = " ".join(made_up_words(random.Random(0), 100_000))
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a b"), (4, "a b"), (None, "A b"), (None, "alone"), (4, "c")]
     rows += [(6, long_text), (5, f"{long_text} and more")]
-    docs = table(spark, [(*row, n, n, n) for n, row in enumerate(rows)], "doc_id bigint, text string, key int, row int, digest int")
-    classes = Counter(map(tuple, duplicate_classes(docs).collect()))
-    assert classes == Counter(
-        [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 3), (4, 4, 3), (None, 4, 3), (None, None, 1), (4, 4, 1), (5, 5, 2), (6, 5, 2)]
-    )
+    schema = "doc_id bigint, text string, key int, row int, digest int"
+    docs = table(spark, [(*row, n, n, n) for n, row in enumerate(rows)], schema)
+    classes = [(1, 3)] * 3 + [(4, 3)] * 3 + [(None, 1), (4, 1), (5, 2), (5, 2)]
+    expected = [(doc_id, *found) for (doc_id, _), found in zip(rows, classes)]
+    assert Counter(map(tuple, duplicate_classes(docs).collect())) == Counter(expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert kept.agg(F.sort_array(F.collect_list("key"))).first()[0] == [0, 3, 6, 7, 9]

@@ -122,7 +122,8 @@ class _TextEncoder:
         self._special_ids = {token["content"]: array("i", [token["id"]]).tobytes() for token in added}
         self._special = regex.compile(f"({'|'.join(map(regex.escape, self._special_ids))})")
         self._pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        unicode_rules = Tokenizer.from_str(definition)
+        without_tokens = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        unicode_rules = Tokenizer.from_str(json.dumps(settings | without_tokens))
         self._normalizer, self._pre_tokenizer = unicode_rules.normalizer, unicode_rules.pre_tokenizer
         self._memo = WordMemo(self._encode_chunk)
 

@@ -75,7 +75,8 @@ class Linker(ABC):
             size, comparisons = members.agg(F.count("*"), F.sum(F.when(F.col("is_stray"), F.col("size")))).first()
             if not size:
                 break
-            is_last = comparisons <= (MANY_COMPARISONS if attempt else FEW_COMPARISONS) * size or 2 * comparisons > before
+            tolerated = size * (MANY_COMPARISONS if attempt else FEW_COMPARISONS)
+            is_last = comparisons <= tolerated or 2 * comparisons > before
             links = self.link_strays(members) if is_last else self._link_pivots(members, attempt)
             roots = connected_components(links.union(roots))
             if is_last:

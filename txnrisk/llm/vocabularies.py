@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable
 from pathlib import Path
 
-MEMO_ENTRIES = 800_000
+MEMO_ENTRIES = 650_000
 LONGEST_MEMO_KEY = 40
 
 

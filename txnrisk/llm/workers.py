@@ -55,6 +55,7 @@ def map_texts(spark: SparkSession, work: Callable[[pa.Array], pa.Array], text: C
     def map_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(shared.value, slices(batch))
+            pa.default_memory_pool().release_unused()
 
     # Without this mark, the optimizer would run the work once more for each filter on its result.
     return map_slices.asNondeterministic()(valid_text(text))

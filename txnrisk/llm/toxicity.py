@@ -31,7 +31,8 @@ STRIDE = 24
 GRAM_BYTES = 5
 _EMBEDDING = 8
 _HIDDEN = 16
-_MIN_TEXTS = 2
+_MIN_SIGHTINGS = 2
+_MAX_SIGHTINGS_PER_TEXT = 4
 _STEPS_PER_PASS = 60
 _TRAINING_BATCH = 64
 _SCORING_BATCH = 512
@@ -84,7 +85,7 @@ class Bags:
 
 @dataclass(frozen=True)
 class Embedding:
-    """A vector for each feature that several training texts have. A word's vector is the sum over its features."""
+    """A vector for each feature that training has met several times. A word's vector is the sum over its features."""
 
     known: np.ndarray
     vectors: np.ndarray
@@ -93,8 +94,8 @@ class Embedding:
     def start(cls, bags: Bags, words: Words, labels: np.ndarray) -> Embedding:
         """Begin with one coordinate that says how strongly a feature points to toxic texts, and zeros beside it."""
         known = np.unique(bags.features)
-        clean, toxic = _texts_with_feature(bags.numbered(known), len(known), words, labels)
-        frequent = clean + toxic >= _MIN_TEXTS
+        clean, toxic = _sightings(bags.numbered(known), len(known), words, labels)
+        frequent = clean + toxic >= _MIN_SIGHTINGS
         vectors = np.zeros((frequent.sum(), _EMBEDDING), np.float32)
         vectors[:, 0] = _evidence(clean[frequent], toxic[frequent], toxic.sum() / max(1, (clean + toxic).sum()))
         return cls(known[frequent], vectors)
@@ -108,21 +109,20 @@ class Embedding:
         np.subtract.at(self.vectors, bags.features, _EMBEDDING_RATE * gradient[bags.owners])
 
 
-def _texts_with_feature(bags: Bags, features: int, words: Words, labels: np.ndarray) -> np.ndarray:
-    """How many clean and how many toxic texts have each feature."""
-    counts = np.zeros((2, features), np.int64)
-    starts = boundaries(bags.sizes)
-    for label, ids in zip(labels, np.split(words.ids, np.cumsum(words.counts))):
+def _sightings(bags: Bags, features: int, words: Words, labels: np.ndarray) -> np.ndarray:
+    """In how many distinct words of clean and of toxic texts each feature occurs. No text counts often."""
+    counts, starts = np.zeros((2, features), np.int64), boundaries(bags.sizes)
+    for label, ids in zip(labels, map(np.unique, np.split(words.ids, np.cumsum(words.counts)))):
         owners, places = enumerate_runs(bags.sizes[ids])
-        # An index that is repeated adds only once.
-        counts[label, bags.features[starts[ids][owners] + places]] += 1
+        seen, forms = np.unique(bags.features[starts[ids][owners] + places], return_counts=True)
+        counts[label, seen] += np.minimum(forms, _MAX_SIGHTINGS_PER_TEXT)
     return counts
 
 
 def _evidence(clean: np.ndarray, toxic: np.ndarray, usual_share: float) -> np.ndarray:
     """How far the lower Wilson bound of a feature's toxic share lies above the usual share, from 0 to 4."""
-    texts, z = clean + toxic, _CONFIDENCE_SIGMAS
-    bound = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / texts + z**2 / 4)) / (texts + z**2)
+    total, z = clean + toxic, _CONFIDENCE_SIGMAS
+    bound = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / total + z**2 / 4)) / (total + z**2)
     return 4 * np.maximum(bound - usual_share, 0) / max(1 - usual_share, 1e-9)
 
 

@@ -32,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one. It is removed when the application ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
@@ -44,13 +45,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. It lasts as long as the application, or the enclosing scope."""
-    return f"{_scope.get(None) or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get(None) or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread stages inside the block when the block ends, as a stream must for each batch."""
-    folder = OwnFolder(spark, _application_folder(spark))
+    folder = OwnFolder(spark, application_folder(spark))
     token = _scope.set(folder.path)
     try:
         yield

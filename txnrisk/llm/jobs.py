@@ -7,7 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import bpe, language, line_dedup, mixing, near_dedup, neighbours, token_counts, toxicity
+from txnrisk.llm import (
+    bpe,
+    chat,
+    fingerprints,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    token_counts,
+    toxicity,
+)
 from txnrisk.llm.learning import fold
 from txnrisk.llm.tables import read_corpus_table
 from txnrisk.llm.vocabularies import vocabulary_file
@@ -77,3 +88,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = line
 def near_duplicate_classes(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Give every document its class of copies and near copies, named by the smallest id in it."""
     return near_dedup.duplicate_classes(_documents(spark, data_dir), near_dedup.Similarity(threshold))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, scale: int = fingerprints.SCALE) -> DataFrame:
+    """Give every document its fingerprint, which keeps about one in ``scale`` of its shingle hashes."""
+    fingerprint = fingerprints.fingerprint(spark, "text", scale).alias("fingerprint")
+    return _documents(spark, data_dir).select("doc_id", fingerprint)
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make one training example of every assistant turn in ``conversations``."""
+    return chat.expand_examples(read_corpus_table(spark, data_dir, "conversations"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -16,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.sources import files
-from txnrisk.sources.scratch import scratch_path
+from txnrisk.sources.scratch import application_folder
 
 SLICE_BYTES = 2 << 20
 
@@ -29,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_path(spark, package.name)}.zip"
+    path = f"{application_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
 

@@ -63,7 +63,7 @@ def test_a_crowded_bucket_is_linked_without_its_pairs(spark, as_if_large):
             verified.append(pairs.count())
             return pairs.where("a >= 3 AND b >= 3")
 
-    groups = AllButThree(nodes).groups(nodes.drop("sketch"))
+    groups = AllButThree().groups(nodes)
     assert dict(groups.collect()) == dict.fromkeys(range(3, 3000), 3)
     assert sum(verified) < 10 * 3000
 

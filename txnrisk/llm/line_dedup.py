@@ -71,7 +71,6 @@ def _fetch_lines(keyed: DataFrame, met: DataFrame, max_edits: int) -> DataFrame:
 
 class _LineLinker(Linker):
     def __init__(self, lines: DataFrame, max_edits: int) -> None:
-        super().__init__(lines)
         self._lines, self._max_edits = lines, max_edits
 
     def may_match(self, first: Column, second: Column) -> Column:
@@ -88,8 +87,8 @@ def _near_copies(keyed: DataFrame, distinct: DataFrame, max_edits: int) -> DataF
     met = stage(in_shared_buckets(probes, is_indexed=F.col("number") <= max_edits))
     lines = _fetch_lines(keyed, met, max_edits)
     # Lines made from one template share whole segments. Their projections tell them apart again.
-    postings = met.join(lines.select("node", "projections"), "node").withColumn("projection", F.explode("projections"))
-    postings = stage(postings.select(F.xxhash64("bucket", "projection").alias("bucket"), "node", "copies"))
+    postings = met.select("node", "bucket", "copies").join(lines, "node").withColumn("part", F.explode("projections"))
+    postings = stage(postings.select(F.xxhash64("bucket", "part").alias("bucket"), "node", "copies", "sketch"))
     members = _LineLinker(lines, max_edits).groups(postings).join(lines.select("node", "place"), "node")
     firsts = members.groupBy("group").agg(F.min("place").alias("place"))
     return members.select("place").join(firsts, "place", "left_anti")

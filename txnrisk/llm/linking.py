@@ -50,14 +50,11 @@ def _undecided_members(postings: DataFrame, roots: DataFrame) -> DataFrame:
     )
     is_stray = (F.col("root") != F.col("largest")) | (F.col("most") == 1)
     members = grouped.join(stage(buckets.where("most < size")), "bucket")
-    return stage(members.select("bucket", "node", "copies", "root", "size", is_stray.alias("is_stray")))
+    return stage(members.select(*postings.columns, "root", "size", is_stray.alias("is_stray")))
 
 
 class Linker(ABC):
-    """Groups nodes by a test in two steps: a cheap one on their ``sketch`` in ``sketches``, and an exact one."""
-
-    def __init__(self, sketches: DataFrame) -> None:
-        self._sketches = sketches.select("node", "sketch")
+    """Groups nodes by a test in two steps: a cheap one on their sketches, and an exact one."""
 
     @abstractmethod
     def may_match(self, first: Column, second: Column) -> Column:
@@ -68,7 +65,7 @@ class Linker(ABC):
         """The pairs of ``a`` and ``b`` that match."""
 
     def groups(self, postings: DataFrame) -> DataFrame:
-        """Every linked ``node`` with its ``group``, from rows of ``bucket``, ``node`` and the node's ``copies``."""
+        """Every linked ``node`` with its ``group``, from rows of ``bucket``, ``node``, ``copies`` and ``sketch``."""
         roots, before = postings.selectExpr("node", "node AS root").limit(0), math.inf
         for attempt in count():
             members = _undecided_members(postings, roots)
@@ -83,15 +80,16 @@ class Linker(ABC):
                 break
             # The first pivots are not drawn at random, so their failure says nothing about the next.
             before = comparisons if attempt else math.inf
+            postings = members.select(*postings.columns)
         return roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
 
     def _link_pivots(self, members: DataFrame, attempt: int) -> DataFrame:
         """Compare each member with one stray of its bucket. An original tends to have the most exact copies."""
-        merit = F.struct(F.col("copies") * int(attempt == 0), F.xxhash64("node", F.lit(attempt)), "node", "root")
-        pivots = stage(members.where("is_stray").groupBy("bucket").agg(F.max(merit).alias("pivot")))
-        pairs = members.join(pivots, "bucket").where("root != pivot.root").selectExpr("node AS a", "pivot.node AS b")
-        sketched = with_both(pairs.distinct(), self._sketches, "sketch")
-        return self.verify(sketched.where(self.may_match(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b"))
+        merit = F.col("copies") * int(attempt == 0), F.xxhash64("node", F.lit(attempt))
+        best = F.max(F.struct(*merit, "node", "root", "sketch")).alias("pivot")
+        pairs = members.join(stage(members.where("is_stray").groupBy("bucket").agg(best)), "bucket")
+        likely = pairs.where("root != pivot.root").where(self.may_match(F.col("sketch"), F.col("pivot.sketch")))
+        return self.verify(likely.selectExpr("node AS a", "pivot.node AS b").distinct())
 
     def link_strays(self, members: DataFrame) -> DataFrame:
         """Compare each stray with the members of the other groups in its bucket."""
@@ -103,15 +101,15 @@ class Linker(ABC):
         return pairs.distinct()
 
     def with_likely_partner(self, members: DataFrame) -> DataFrame:
-        """The ``bucket`` and ``node`` of the members that may match one of another group there."""
+        """The members, without their sketches, that may match one of another group in their bucket."""
         strays, others, is_likely = self._salted(members)
         both = strays.join(others, is_likely, "left_semi").union(others.join(strays, is_likely, "left_semi"))
-        return both.select("bucket", "node").distinct()
+        return both.drop("salt", "sketch").distinct()
 
     def _salted(self, members: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
         """The strays, all members, and the condition that joins them. A large bucket spreads over many tasks."""
-        sketched, salts = members.join(self._sketches, "node"), F.ceil(F.col("size") / MEMBERS_PER_TASK)
-        strays = sketched.where("is_stray").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        others = sketched.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
+        salts = F.ceil(F.col("size") / MEMBERS_PER_TASK)
+        strays = members.where("is_stray").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        others = members.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
         is_open = F.expr("a.bucket = b.bucket AND a.salt = b.salt AND (NOT b.is_stray OR a.root < b.root)")
         return strays.alias("a"), others.alias("b"), is_open & self.may_match(F.col("a.sketch"), F.col("b.sketch"))

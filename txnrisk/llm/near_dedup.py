@@ -121,7 +121,6 @@ class _TextLinker(Linker):
     """Verifies on the whole texts, which it fetches from ``docs`` for the nodes that need them."""
 
     def __init__(self, docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> None:
-        super().__init__(nodes)
         self._docs, self._nodes, self._similarity = docs, nodes, similarity
 
     def may_match(self, first: Column, second: Column) -> Column:
@@ -151,8 +150,8 @@ class _TextLinker(Linker):
 
     def _link_tiles(self, crowd: DataFrame, texts: DataFrame) -> DataFrame:
         spanning_links = self._similarity.spanning_links
-        loads = texts.select("node", (F.octet_length("text") / BLOCK_BYTES + 1 / MEMBERS_PER_TASK).alias("load"))
-        blocks = stage(crowd.join(loads, "node").groupBy("bucket").agg(F.ceil(F.sum("load")).alias("blocks")))
+        load = F.col("bytes") / BLOCK_BYTES + 1 / MEMBERS_PER_TASK
+        blocks = stage(crowd.groupBy("bucket").agg(F.ceil(F.sum(load)).alias("blocks")))
         tiles = F.expr("explode(transform(sequence(0, blocks - 1), other -> array(pmod(hash(node), blocks), other)))")
         placed = crowd.join(blocks, "bucket").withColumn("tile", tiles).withColumn("tile", F.sort_array("tile"))
         grouped = placed.join(texts, "node").groupBy("bucket", "tile")
@@ -168,19 +167,22 @@ class _TextLinker(Linker):
 def _grouped_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``digest`` of each distinct text, with its smallest ``doc_id``, its ``copies`` and its ``group``."""
     signature = map_texts(docs.sparkSession, similarity.sign, "text", _SIGNATURE)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
     distinct = (
-        docs.select("doc_id", _digest(), _address(), signature.alias("signature"))
+        docs.select("doc_id", _digest(), _address(), size, signature.alias("signature"))
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.min("address").alias("address"),
             F.count("*").alias("copies"),
+            F.max("bytes").alias("bytes"),
             *(F.first(F.col("signature")[name]).alias(name) for name in ("bands", "sketch")),
         )
     )
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
-    postings = stage(in_shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node", "copies")))
-    grouped = nodes.join(_TextLinker(docs, nodes, similarity).groups(postings), "node", "left")
+    postings = nodes.select(F.explode("bands").alias("bucket"), "node", "copies", "sketch", "bytes")
+    groups = _TextLinker(docs, nodes, similarity).groups(stage(in_shared_buckets(postings)))
+    grouped = nodes.join(groups, "node", "left")
     return stage(grouped.select("digest", "doc_id", "copies", F.coalesce("group", "node").alias("group")))
 
 

@@ -121,7 +121,9 @@ class MultiIndex:
         sizes = dict(entries.groupBy("cell").count().collect())
         cell_sizes = [sizes.get(number, 0) for number in range(codebooks.centroids**2)]
         share = codebooks.share_for_recall(sample, neighbours, recall)
-        return cls(codebooks, entries, cell_sizes, common["length"], share)
+        # A small index is cut finer, so that every core has a shard to rerank.
+        even_rows = math.ceil(sum(cell_sizes) / vectors.sparkSession.sparkContext.defaultParallelism)
+        return cls(codebooks, entries, cell_sizes, common["length"], share, min(SHARD_ROWS, even_rows))
 
     def _sharded_entries(self) -> DataFrame:
         spans = zip(boundaries(self.cell_sizes).tolist(), self.cell_sizes)

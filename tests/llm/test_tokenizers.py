@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, models
 from tests.llm.support import table
 from tests.support import data_folder
 from txnrisk.llm import bpe, jobs
-from txnrisk.llm.token_counts import PrefixTrie, UnigramModel, count_tokens
+from txnrisk.llm.token_counts import PieceMatcher, PrefixTrie, UnigramModel, count_tokens
 from txnrisk.llm.vocabularies import WordMemo, vocabulary_file
 
 ODD_TEXTS = [
@@ -118,12 +118,26 @@ def test_counts_of_a_corpus_lie_close_to_those_of_the_merges(spark):
     assert sum(counts.values()) == pytest.approx(sum(len(merging.encode(row["text"])) for row in corpus()), rel=0.03)
 
 
-def test_a_prefix_is_scored_once_and_a_full_trie_changes_no_count():
-    scores = {"a": -2.0, "b": -2.0, "ab": -3.0, "bab": -3.0}
-    trie, tiny = PrefixTrie(scores), PrefixTrie(scores, max_nodes=2)
-    words = ["abab", "aba", "ababé", "abb"]
-    assert [trie.insert(word) for word in words] == [tiny.insert(word) for word in words] == [2, 2, 4, 2]
-    assert trie.nodes == 6
+def test_a_prefix_is_scored_once():
+    matcher = PieceMatcher({"a": -2.0, "b": -2.0, "ab": -3.0, "bab": -3.0})
+    words = [word.encode() for word in ("aba", "abab", "ababé", "abb")]
+    trie = PrefixTrie(matcher, pa.array(words))
+    assert trie.terminal_counts.tolist() == [matcher.count(word) for word in words] == [2, 2, 4, 2]
+    assert trie.nodes == len({word[:end] for word in words for end in range(1, len(word) + 1)})
+
+
+def test_ties_fall_alike_inside_and_outside_the_trie():
+    matcher = PieceMatcher({"a": -1.0, "aa": -2.0, "ab": -2.0, "b": -1.0, "aab": -3.0, "éa": -2.0})
+    words = sorted("".join(letters).encode() for size in range(7) for letters in itertools.product("abé😀", repeat=size))
+    counts = dict(zip(words, PrefixTrie(matcher, pa.array(words)).terminal_counts.tolist()))
+    assert counts == {word: matcher.count(word) for word in words}
+    assert (counts[b"aa"], counts[b"aab"]) == (1, 1)
+
+
+def test_a_count_does_not_depend_on_the_texts_around_it(unigrams):
+    texts = ODD_TEXTS + random_texts(200)
+    together = unigrams.count(pa.array(["left out", *texts], pa.large_string())[1:]).to_pylist()
+    assert together == [unigrams.count(pa.array([text]))[0].as_py() for text in texts]
 
 
 def test_counting_odd_rows(spark, unigrams):

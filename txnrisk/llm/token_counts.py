@@ -1,78 +1,137 @@
 """Token counts under a unigram model, by dynamic programming that is shared through a trie.
 
-The best segmentation of a prefix doesn't depend on what follows it. Each distinct pre-token is therefore
-inserted in a trie whose nodes hold the forward score and the token count of their prefix. Only new nodes
-cost any work, and the count of a pre-token is read at its terminal node. No token is ever materialised.
+The best segmentation of a prefix doesn't depend on what follows it. The distinct pre-tokens of many texts are
+therefore inserted in one trie, whose nodes hold the forward score and the token count of their prefix. Each node
+is scored once, and the count of a pre-token is read at its terminal node. No token is ever materialised.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from txnrisk.llm.vocabularies import WordMemo
+from txnrisk.llm.arrays import text_bytes
 from txnrisk.llm.workers import map_texts
 
-TRIE_NODES = 300_000
-# Longer prefixes are hardly ever shared. Their scores are computed in the same way, but not stored.
-TRIE_DEPTH = 64
+# A level of the trie is scored in one go, which only pays while so many pre-tokens reach down to it.
+MIN_LEVEL_WIDTH = 32
 # How much less likely than the rarest piece a character without a piece is, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
 
 _BLANK = "▁"
-_FIRST_BLANK_OF_A_RUN = re.compile("(?<=[^ ]) ")
+_LONGEST_CHARACTER = 4
 
 
-class PrefixTrie:
-    """Counts the tokens of pre-tokens. A node is ``(children, forward score, token count)``.
+def _continues_character(byte: int | np.ndarray) -> bool | np.ndarray:
+    return byte & 0xC0 == 0x80
+
 
-    The trie starts afresh when it is full, which costs time and never changes a count.
+class PieceMatcher:
+    """An automaton over UTF-8 bytes whose state tells which pieces end at the current byte.
+
+    A state is the beginning of a piece, and has a finite score if it is a whole one. ``shorter`` leads from it
+    through all pieces that it ends with, down to the empty state 0.
     """
 
-    def __init__(self, scores: Mapping[str, float], max_nodes: int = TRIE_NODES) -> None:
-        # Every ending of a piece is listed, so that the search for longer pieces can stop at the first miss.
-        endings = (piece[start:] for piece in scores for start in range(1, len(piece)))
-        self._scores = dict.fromkeys(endings, -math.inf) | dict(scores)
-        self._unknown = min(scores.values()) - UNKNOWN_PENALTY
-        self._longest = max(map(len, scores))
-        self._root = ({}, 0.0, 0)
-        self._max_nodes, self.nodes = max_nodes, 0
-
-    def insert(self, pre_token: str) -> int:
-        """Add the missing nodes of a pre-token, and return the count at its terminal node."""
-        if self.nodes >= self._max_nodes:
-            self._root, self.nodes = ({}, 0.0, 0), 0
-        node = self._root
-        ancestors = deque([node], self._longest)
-        for end, character in enumerate(pre_token, 1):
-            children = node[0]
-            if (node := children.get(character)) is None:
-                node = self._new_node(pre_token, end, ancestors)
-                if end <= TRIE_DEPTH:
-                    children[character] = node
-                    self.nodes += 1
-            ancestors.appendleft(node)
-        return node[2]
-
-    def _new_node(self, pre_token: str, end: int, ancestors: deque) -> tuple:
-        """The best way to end a piece at ``end``. On a tie, the longer piece wins."""
-        best, tokens, start = ancestors[0][1] + self._unknown, None, end
-        for _, forward, count in ancestors:
-            start -= 1
-            if (score := self._scores.get(pre_token[start:end])) is None:
-                break
-            if forward + score >= best:
-                best, tokens = forward + score, count + 1
-        return {}, best, tokens or ancestors[0][2] + len(pre_token[end - 1].encode())
+    def __init__(self, scores: Mapping[str, float]) -> None:
+        pieces = {piece.encode(): score for piece, score in scores.items()}
+        prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)}, key=len)
+        states = {prefix: state for state, prefix in enumerate(prefixes)}
+        self.unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self.scores = np.array([pieces.get(prefix, -math.inf) for prefix in prefixes])
+        self.lengths = np.array([len(prefix) for prefix in prefixes])
+        self.shorter = np.zeros(len(prefixes), np.int64)
+        self.moves = np.zeros((len(prefixes), 256), np.min_scalar_type(len(prefixes)))
+        for state, prefix in enumerate(prefixes[1:], 1):
+            self.moves[states[prefix[:-1]], prefix[-1]] = state
+        for state, prefix in enumerate(prefixes[1:], 1):
+            ending = next(prefix[start:] for start in range(1, len(prefix) + 1) if prefix[start:] in states)
+            self.shorter[state] = states[ending] if ending in pieces else self.shorter[states[ending]]
+            np.copyto(self.moves[state], self.moves[states[ending]], where=self.moves[state] == 0)
+
+    def count(self, pre_token: bytes) -> int:
+        """The tokens of one pre-token of any length, in constant memory. It scores as ``PrefixTrie`` does."""
+        moves, scores, lengths, shorter = map(memoryview, (self.moves, self.scores, self.lengths, self.shorter))
+        behind, state, width = deque([(0.0, 0)], max(lengths[-1], _LONGEST_CHARACTER)), 0, 0
+        for byte in pre_token:
+            piece = state = moves[state, byte]
+            best, tokens = -math.inf, 0
+            while piece:
+                forward, count = behind[-lengths[piece]]
+                if forward + scores[piece] > best:
+                    best, tokens = forward + scores[piece], count + 1
+                piece = shorter[piece]
+            width = width + 1 if _continues_character(byte) else 1
+            forward, count = behind[-width]
+            behind.append((forward + self.unknown, count + width) if forward + self.unknown > best else (best, tokens))
+        return behind[-1][1]
+
+
+class PrefixTrie:
+    """The trie of sorted pre-tokens, with one node for each distinct prefix of their bytes, grown level by level."""
+
+    def __init__(self, matcher: PieceMatcher, pre_tokens: pa.Array) -> None:
+        data, bounds = text_bytes(pre_tokens)
+        self._matcher, self.nodes = matcher, 0
+        self._forward = np.zeros(len(data) + 1)
+        self._counts, self._states, self._widths = np.zeros((3, len(data) + 1), np.int32)
+        # For one pre-token after the other: the root 0, and the node that each of its bytes leads to.
+        self._paths = np.zeros(len(data) + len(pre_tokens), np.int64)
+
+        lengths, growing = np.diff(bounds), np.arange(len(pre_tokens))
+        for depth in range(lengths.max(initial=0)):
+            growing = growing[lengths[growing] > depth]
+            places = bounds[growing] + depth
+            self._add_level(places + growing + 1, data[places])
+        self.terminal_counts = self._counts[self._paths[bounds[1:] + np.arange(len(pre_tokens))]]
+
+    def _add_level(self, steps: np.ndarray, labels: np.ndarray) -> None:
+        """Extend the paths by one byte each. Being sorted, those that share a node stand together."""
+        is_new = np.diff(self._paths[steps - 1] << 8 | labels, prepend=-1) != 0
+        self._paths[steps] = self.nodes + np.cumsum(is_new)
+        steps, labels = steps[is_new], labels[is_new]
+        level, parents = slice(self.nodes + 1, self.nodes + 1 + len(steps)), self._paths[steps - 1]
+        self.nodes += len(steps)
+        self._states[level] = self._matcher.moves[self._states[parents], labels]
+        self._widths[level] = np.where(_continues_character(labels), self._widths[parents] + 1, 1)
+        self._forward[level], self._counts[level] = self._best_endings(steps, self._states[level], self._widths[level])
+
+    def _best_endings(self, steps: np.ndarray, pieces: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forward scores and counts of new nodes. On a tie the longer piece wins, and any piece beats bytes."""
+        matcher, rows = self._matcher, np.arange(len(steps))
+        best, counts = np.full(len(steps), -math.inf), np.zeros(len(steps), np.int32)
+        while len(rows):
+            origins = self._paths[steps[rows] - matcher.lengths[pieces]]
+            forward = self._forward[origins] + matcher.scores[pieces]
+            wins = np.flatnonzero(forward > best[rows])
+            best[rows[wins]], counts[rows[wins]] = forward[wins], self._counts[origins[wins]] + 1
+            pieces = matcher.shorter[pieces]
+            rows, pieces = rows[pieces > 0], pieces[pieces > 0]
+        origins = self._paths[steps - widths]
+        as_bytes = self._forward[origins] + matcher.unknown
+        return np.maximum(as_bytes, best), np.where(as_bytes > best, self._counts[origins] + widths, counts)
+
+
+def pre_tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Put a blank before each text, and cut it where a run of blanks begins. Also tell each text's first pre-token."""
+    spaced = pc.replace_substring(texts, _BLANK, " ").cast(pa.large_binary())
+    data, bounds = text_bytes(pc.binary_replace_slice(spaced, 0, 0, " "))
+    is_blank, is_cut = data == ord(" "), np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = is_blank[1:] & ~is_blank[:-1]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pre_tokens.dictionary_encode(), np.searchsorted(cuts, bounds[:-1])
 
 
 @dataclass(frozen=True)
@@ -99,21 +158,27 @@ class UnigramModel:
         return cls({model.id_to_piece(number).replace(_BLANK, " "): score for number, score in zip(ids, scores)})
 
     def __reduce__(self) -> tuple:
-        """Only the scores travel. Each worker grows a trie of its own."""
+        """Only the scores travel. Each worker builds its own matcher."""
         return UnigramModel, (self.scores,)
 
     @cached_property
-    def _terminal_counts(self) -> WordMemo:
-        trie = PrefixTrie(self.scores)
-        return WordMemo(lambda word: trie.insert(f" {word}"))
-
-    def _count(self, text: str) -> int:
-        text = text.replace(_BLANK, " ")
-        words = _FIRST_BLANK_OF_A_RUN.split(text) if "  " in f" {text}" else text.split(" ")
-        return sum(map(self._terminal_counts.__getitem__, words)) if text else 0
+    def _matcher(self) -> PieceMatcher:
+        return PieceMatcher(self.scores)
+
+    def _count_distinct(self, pre_tokens: pa.Array) -> np.ndarray:
+        """All pre-tokens go into one trie, but for the few longest, whose deep levels would be nearly empty."""
+        lengths, order = pc.binary_length(pre_tokens).to_numpy(), pc.sort_indices(pre_tokens).to_numpy()
+        depth = np.sort(lengths)[-MIN_LEVEL_WIDTH] if len(lengths) >= MIN_LEVEL_WIDTH else 0
+        shared, alone = order[lengths[order] <= depth], np.flatnonzero(lengths > depth)
+        counts = np.zeros(len(pre_tokens), np.int64)
+        counts[shared] = PrefixTrie(self._matcher, pre_tokens.take(shared)).terminal_counts
+        counts[alone] = [self._matcher.count(pre_token) for pre_token in pre_tokens.take(alone).to_pylist()]
+        return counts
 
     def count(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._count, texts.to_pylist()), pa.int64())
+        pre_tokens, firsts = pre_tokenize(texts)
+        counts = self._count_distinct(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
+        return pa.array(np.add.reduceat(counts, firsts) * (pc.binary_length(texts).to_numpy() > 0))
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel, text: str = "text") -> DataFrame:

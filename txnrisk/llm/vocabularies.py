@@ -1,4 +1,4 @@
-"""What the tokenizers share: where their files lie, and a memo for the words they have already seen."""
+"""Where the tokenizers' files lie, and a memo for the words that a tokenizer has already seen."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Source mixing, against targets that are reshared step by step. All texts are made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -58,6 +58,20 @@ def test_blocks_are_equal_evenly_spread_and_the_same_on_a_rerun(spark, as_if_lar
         assert list(own.first_word) == [0, *own.words.cumsum()[:-1]]
 
 
+def test_the_texts_of_the_blocks_join_to_the_documents_again(spark):
+    rows = [(number, "a", f" d{number}" + " é\xa0😀\t\r\nword" * number) for number in range(20)]
+    rows += [(None, None, "".join(f"w{number} " for number in range(400))), (20, "a", None), (21, None, " ")]
+    docs = table(spark, [(*row, 1, 2) for row in rows], f"{SCHEMA}, cuts int, slot int")
+    result = Mix.plan(docs, [1], volume=2, block_words=16).block_texts(docs)
+    blocks, joined = sorted(result.collect()), defaultdict(str)
+    assert [block.slot for block in blocks] == list(range(100)) and not runs_python(result)
+    for block in blocks:
+        assert sum(len(text.encode().split()) for text in block.texts) == 16
+        for doc_id, text in zip(block.doc_ids, block.texts, strict=True):
+            joined[doc_id, block.source] += text
+    assert joined == {(doc_id, source): text.lstrip(" ") * 2 for doc_id, source, text in rows[:-2]}
+
+
 def test_odd_rows(spark):
     rows = [*[(1, "a", "x\x0by\xa0z")] * 2, (None, "B", None), (2, "B", " "), (None, None, "w " * 100_000)]
     docs = table(spark, [(*row, 7, 8, 9) for row in rows], f"{SCHEMA}, size int, key int, row int")
@@ -68,6 +82,7 @@ def test_odd_rows(spark):
         (2, 0, 0, 0.0, 0, "B"): 1,
         (None, 100_000, 100_000, 99_992.0, 99_992, None): 1,
     }
+    assert mix.block_texts(docs).where("source = 'a'").select("texts").collect() == [(["x\x0by\xa0z"] * 6,)]
     mixed = mix.whole_documents(docs)
     assert mixed.columns == docs.columns
     assert Counter(map(tuple, mixed.drop("text").collect())) == {(1, "a", 7, 8, 9): 6, (None, None, 7, 8, 9): 1}
@@ -75,7 +90,10 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", "")]])
 def test_nothing_to_mix(spark, rows):
-    assert [row.taken for row in Mix.plan(table(spark, rows, SCHEMA), [1]).report().collect()] == [0] * len(rows)
+    docs = table(spark, rows, SCHEMA)
+    mix = Mix.plan(docs, [1])
+    assert [row.taken for row in mix.report().collect()] == [0] * len(rows)
+    assert mix.block_texts(docs).collect() == []
 
 
 def test_negative_weights_are_refused(spark):

@@ -78,6 +78,12 @@ def source_mix(spark: SparkSession, data_dir: str, weights: Sequence[float] = SO
     return mixing.Mix.plan(_documents(spark, data_dir), weights).report()
 
 
+def mixed_blocks(spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+    """Give the mixed texts in blocks of equally many words. In the order of ``slot``, the sources alternate."""
+    docs = _documents(spark, data_dir)
+    return mixing.Mix.plan(docs, weights).block_texts(docs)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str, max_edits: int = line_dedup.MAX_EDITS) -> DataFrame:
     """Give every document's text without the lines that repeat an earlier one, and the characters removed."""
     docs = _documents(spark, data_dir).select("doc_id", "text", F.length("text").cast("long").alias("chars_before"))

@@ -30,11 +30,12 @@ MAX_EPOCHS = 3
 SEED = 42
 
 _POINTS_PER_CELL = 1 << 14
+_WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of anything but ASCII white space."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(f"[^{_WHITE_SPACE}]+")), F.lit(0)).cast("long")
 
 
 def _content_key() -> Column:
@@ -159,6 +160,27 @@ class Mix:
         """Every document with its size, its source's size and target, and the words ``taken`` from it."""
         return self._usage().select("doc_id", "size", "source_size", "target", "taken", "source")
 
+    def block_texts(self, docs: DataFrame) -> DataFrame:
+        """The mix as a trainer reads it: each ``slot`` with its ``source``, and its pieces' ``doc_ids`` and ``texts``.
+
+        A word keeps the white space after it, so the pieces of one pass over a document join to its text from the
+        first word on. A document is split once for all its pieces, and a slot has no more pieces than words.
+        """
+        cuts = F.collect_list(F.struct("slot", "start", "first_word", "words")).alias("cuts")
+        planned = self.pieces.groupBy("row_no", "key").agg(cuts)
+        rows = first_documents(docs.select("doc_id", "source", "text"), _content_key()).join(planned, "key")
+        words = F.regexp_extract_all("row.text", F.lit(f"[^{_WHITE_SPACE}]+[{_WHITE_SPACE}]*"), 0)
+
+        def with_text(cut: Column) -> Column:
+            return cut.withField("text", F.concat_ws("", F.slice("all_words", cut["first_word"] + 1, cut["words"])))
+
+        # Exploding one value keeps the optimizer from splitting the text again for each piece.
+        split = rows.select("row.doc_id", "row.source", "cuts", F.explode(F.array(words)).alias("all_words"))
+        pieces = split.select("doc_id", "source", F.inline(F.transform("cuts", with_text)))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces")
+        slots = pieces.groupBy("slot", "source").agg(in_order)
+        return slots.selectExpr("slot", "source", "pieces.doc_id AS doc_ids", "pieces.text AS texts")
+
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The planned rows, with all their columns, each as often as the mix takes at least half of it.
 

@@ -73,6 +73,19 @@ def count_scans(plans: Iterable[str], name: str) -> int:
     return scans
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows all shuffles of a frame wrote while it was collected."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes.extend(node.children().apply(number) for number in range(node.children().size()))
+    return total
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each source table that the folder has."""
     connection = duckdb.connect()

@@ -10,6 +10,7 @@ from tests.support import (
     data_folder,
     logged_score,
     message,
+    shuffled_rows,
     sql_rows,
     transaction,
     write_table,
@@ -18,8 +19,9 @@ from tests.support import (
 from txnrisk.functions.risk import predict
 from txnrisk.models.dataset import TrainingData
 from txnrisk.models.recipes import Trainer
-from txnrisk.operators.changes import summed_up_past
+from txnrisk.operators.changes import Revision, as_versions
 from txnrisk.plans import history_sql, loading
+from txnrisk.plans.ledger import Ledger
 from txnrisk.plans.training import WEIGHTED_MODEL
 from txnrisk.sources.inputs import read_tables
 from txnrisk.sources.scratch import stage
@@ -96,11 +98,32 @@ def test_untouched_users_are_dropped_before_anything_is_summed_up(spark, tmp_pat
     # Summing up the amounts of user b would overflow, and so fail the query.
     amounts = {"a": 2, "b": 2**62}
     rows = [transaction(f"{name}{n}", name, amount_usd=amounts[name]) for name in amounts for n in range(3)]
-    (stored,) = read_tables(spark, write_tables(tmp_path, transactions=rows), "transactions")
-    past = summed_up_past(stored, stage(spark.sql("SELECT 'a' AS user_id")))
+    data_dir = write_tables(tmp_path, transactions=rows, transaction_feed=[message(1, "new", "a")])
+    stored, feed = read_tables(spark, data_dir, "transactions", "transaction_feed")
+    past = Revision.of(Ledger(Warehouse(spark), "ledger", stored).find, feed).histories.where("NOT is_revised")
     assert past.select("user_id", "amount_usd").collect() == [("a", 6)]
 
 
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_a_lookup_in_a_ledger_shuffles_none_of_its_other_rows(spark, tmp_path, as_if_large, starts_empty):
+    rows = [transaction(f"t{number}", f"u{number // 2}") for number in range(2000)]
+    (stored,) = read_tables(spark, write_tables(tmp_path, transactions=rows), "transactions")
+    ledger = Ledger(Warehouse(spark), "ledger", None if starts_empty else stored)
+    if starts_empty:
+        ledger.applied.upsert(as_versions(stored))
+    for message_id in (1, 2):
+        ledger.applied.upsert(as_versions(stored.where("id = 't0'"), message_id))
+
+    wanted = stage(spark.sql("SELECT 't0' AS id, 'u0' AS user_id"))
+    for key, expected in {"id": [("t0", 2)], "user_id": [("t0", 2), ("t1", None)]}.items():
+        found = ledger.find(wanted, key).select("id", "message_id")
+        assert sorted(found.collect()) == expected
+        assert 0 < shuffled_rows(found) < 50
+
+    ledger.applied.upsert(as_versions(stored.where("id = 't1'").replace("u0", "someone else", "user_id"), 3))
+    assert [row.id for row in ledger.find(wanted, "user_id").collect()] == ["t0"]
+
+
 def test_incomplete_messages_are_quarantined_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, transaction_feed=[message(1, "t1", None), message(2, "t2", "a")])
     write_table(data_dir, "transaction_feed", [message(1, "t1", None)], part=1)

@@ -6,12 +6,12 @@ Messages can be incomplete, repeated and out of order. Per transaction id, the c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.filters import probably_in
 from txnrisk.operators.history import WEIGHT
 from txnrisk.operators.slicing import lookup
 from txnrisk.sources.layouts import TRANSACTIONS
@@ -21,6 +21,9 @@ from txnrisk.sources.scratch import stage, stage_if_large
 VERSION_COLUMNS = (*TRANSACTIONS.columns, "message_id")
 VERSION_SCHEMA = f"{TRANSACTIONS.schema}, message_id bigint"
 
+# Takes a frame and a column's name, and gives the current versions that share a value there, and perhaps some more.
+Finder = Callable[[DataFrame, str], DataFrame]
+
 
 def as_versions(transactions: DataFrame, message_id: int | None = None) -> DataFrame:
     return transactions.select(*TRANSACTIONS.columns, F.lit(message_id).cast("bigint").alias("message_id"))
@@ -42,10 +45,10 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return complete_messages(feed).groupBy("id").agg(winner).select("winner.*")
 
 
-def newer_versions(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """The winners that ``current`` has not seen yet, each with the row it replaces as ``replaced``."""
+def newer_versions(find: Finder, feed: DataFrame) -> DataFrame:
+    """The winners that are newer than the current versions, each with the row it replaces as ``replaced``."""
     winners = stage(latest_versions(feed))
-    stored = probably_in(current, winners, "id").select("id", F.struct(*current.columns).alias("replaced"))
+    stored = find(winners, "id").select("id", F.struct("*").alias("replaced"))
     return winners.join(stored, "id", "left").where("coalesce(message_id > replaced.message_id, true)")
 
 
@@ -68,10 +71,10 @@ class Revision:
     histories: DataFrame
 
     @classmethod
-    def of(cls, current: DataFrame, feed: DataFrame) -> Revision | None:
-        """None if ``current`` has seen all of ``feed``."""
+    def of(cls, find: Finder, feed: DataFrame) -> Revision | None:
+        """None if ``feed`` holds nothing newer than the current versions."""
         was = "struct(replaced.user_id, replaced.created_date) AS was"
-        changes = stage(newer_versions(current, feed).selectExpr(*VERSION_COLUMNS, was))
+        changes = stage(newer_versions(find, feed).selectExpr(*VERSION_COLUMNS, was))
         places = changes.select(F.inline(F.array(F.struct("user_id", "created_date"), "was"))).dropna()
         earliest = places.agg(F.min("created_date").cast("string")).first()[0]
         if earliest is None:
@@ -80,9 +83,9 @@ class Revision:
         changes = changes.drop("was")
 
         is_recent = F.col("created_date") >= F.lit(earliest).cast("timestamp_ntz")
-        old = summed_up_past(current.where(~is_recent), users)
-        recent = stage_if_large(probably_in(current.where(is_recent), users, "user_id"))
-        recent = lookup(recent, users, ["user_id"], "inner")
+        current = find(users, "user_id")
+        old = _summed_up(current.where(~is_recent)).join(users, "user_id", "left_semi")
+        recent = lookup(stage_if_large(current.where(is_recent)), users, ["user_id"], "inner")
         revised = overlay(recent.where("created_date >= revised_from").drop("revised_from"), changes)
         histories = revised.withColumns({WEIGHT: F.lit(1), "is_revised": F.lit(True)}).unionByName(
             old.unionByName(_summed_up(recent.where("created_date < revised_from"))), allowMissingColumns=True
@@ -90,11 +93,6 @@ class Revision:
         return cls(changes, users.select("user_id"), stage_if_large(histories))
 
 
-def summed_up_past(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """The transactions of ``users``, summed up where they lie. Those of other users are dropped at the scan."""
-    return _summed_up(probably_in(transactions, users, "user_id")).join(users, "user_id", "left_semi")
-
-
 def _summed_up(transactions: DataFrame) -> DataFrame:
     """Rows that leave the same trace on all later history measures as the transactions they stand for."""
     return transactions.groupBy("user_id", "currency", "merchant_country").agg(

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from txnrisk.operators.changes import VERSION_SCHEMA, Revision, as_versions, overlay
+from txnrisk.operators.changes import VERSION_SCHEMA, Revision, as_versions
+from txnrisk.operators.filters import probably_in
 from txnrisk.sources.warehouse import Warehouse
 
 
@@ -17,9 +18,15 @@ class Ledger:
         self.applied = warehouse.table(name, key=["id"]).create(VERSION_SCHEMA)
         self.stored = stored
 
-    def current(self) -> DataFrame:
-        applied = self.applied.read()
-        return applied if self.stored is None else overlay(as_versions(self.stored), applied)
+    def find(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The current versions whose ``column`` is ``probably_in`` ``wanted``. The rest are dropped at the scan."""
+        applied = self.applied.find(wanted, column)
+        if self.stored is None:
+            return applied
+        # A correction can change every column but the id, and then still replaces the stored row.
+        replaced = applied if column == "id" else self.applied.read()
+        stored = probably_in(as_versions(self.stored), wanted, column)
+        return applied.unionByName(stored.join(replaced.select("id"), "id", "left_anti"))
 
     def apply(self, feed: DataFrame, update: Callable[[Revision], object]) -> None:
         """Let ``update`` upsert the derived rows of the users that ``feed`` touches, then note the changes.
@@ -27,7 +34,7 @@ class Ledger:
         In that order a stop loses nothing: until the changes are noted, the same messages give the same
         revision again, and afterwards they give none.
         """
-        revision = Revision.of(self.current(), feed)
+        revision = Revision.of(self.find, feed)
         if revision is not None:
             update(revision)
             self.applied.upsert(revision.changes)

@@ -148,4 +148,4 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str, out_dir: str | No
     feed = read_table(spark, data_dir, "transaction_feed")
     warehouse.publish("feed_quarantine", changes.incomplete_messages(feed))
     kind = F.when(F.col("replaced.change_kind") != "inserted", "updated").otherwise("inserted")
-    return target.upsert(changes.newer_versions(target.read(), feed).withColumn("change_kind", kind)).read()
+    return target.upsert(changes.newer_versions(target.find, feed).withColumn("change_kind", kind)).read()

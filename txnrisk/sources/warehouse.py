@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txnrisk.operators.filters import probably_in
 from txnrisk.session import run_concurrently
 from txnrisk.sources import files
 from txnrisk.sources.scratch import scratch_path
@@ -145,10 +146,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't change the returned frame."""
+        return self._merged(lambda part: part)
+
+    def find(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is ``probably_in`` ``wanted``.
+
+        Filtering the result of ``read`` instead would shuffle the whole snapshot first: the optimizer does not move
+        the filter's semi join below the anti join of the merge.
+        """
+        return self._merged(lambda part: probably_in(part, wanted, column))
+
+    def _merged(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, schema = self._open()
         current = [snapshot, *self.versions.newest_first(after=snapshot.number)]
         upserts = [version for version in current if version.label == "upsert"]
-        rows = self.spark.read.schema(schema).parquet(*(v.path for v in current if v.label != "upsert"))
+        rows = narrow(self.spark.read.schema(schema).parquet(*(v.path for v in current if v.label != "upsert")))
         if not upserts:
             return rows
         key = self.versions.note(upserts[0])["key"]
@@ -158,7 +170,7 @@ class Table:
         if len(upserts) > 1:
             age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where("_age = 1")
-        return unchanged.select(*schema.names).union(changes.where("NOT _deleted").select(*schema.names))
+        return unchanged.select(*schema.names).union(narrow(changes.where("NOT _deleted").select(*schema.names)))
 
 
 class Warehouse:

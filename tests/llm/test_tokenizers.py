@@ -128,7 +128,8 @@ def test_a_prefix_is_scored_once():
 
 def test_ties_fall_alike_inside_and_outside_the_trie():
     matcher = PieceMatcher({"a": -1.0, "aa": -2.0, "ab": -2.0, "b": -1.0, "aab": -3.0, "éa": -2.0})
-    words = sorted("".join(letters).encode() for size in range(7) for letters in itertools.product("abé😀", repeat=size))
+    spellings = (letters for size in range(7) for letters in itertools.product("abé😀", repeat=size))
+    words = sorted("".join(letters).encode() for letters in spellings)
     counts = dict(zip(words, PrefixTrie(matcher, pa.array(words)).terminal_counts.tolist()))
     assert counts == {word: matcher.count(word) for word in words}
     assert (counts[b"aa"], counts[b"aab"]) == (1, 1)

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources import files
-from txnrisk.sources.scratch import application_folder
+from txnrisk.sources.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
 
 
-@cache
-def ship_package(spark: SparkSession) -> None:
-    """Hand the library's source to the session's Python workers, so that executors need not install it."""
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{application_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
-
-
 def valid_text(text: Column | str) -> Column:
     """The text as Python code gets it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txnrisk.models.boosting import TreeParams
 from txnrisk.models.layout import VALIDATES, Matrix
 from txnrisk.models.scorer import Scorer
+from txnrisk.models.search import Search
 from txnrisk.operators.features import NUMERIC
 from txnrisk.sources.scratch import stage
 
@@ -81,3 +82,10 @@ def test_a_small_fit_starts_no_job_per_tree(spark, encoded):
     with jobs_of(spark) as jobs:
         assert fit(encoded, TreeParams(trees=50)).classifier.getNumTrees == 50
     assert 0 < len(jobs) < 50
+
+
+def test_a_small_search_starts_no_job_per_tree(spark, encoded):
+    sample = encoded.withColumn("tuning_fold", F.pmod(F.hash("id"), F.lit(3)))
+    with jobs_of(spark) as jobs:
+        assert Search.run(sample, [TreeParams(trees=250)]).means[0] > 0.6
+    assert 0 < len(jobs) < 100

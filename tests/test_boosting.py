@@ -89,3 +89,10 @@ def test_a_small_search_starts_no_job_per_tree(spark, encoded):
     with jobs_of(spark) as jobs:
         assert Search.run(sample, [TreeParams(trees=250)]).means[0] > 0.6
     assert 0 < len(jobs) < 100
+
+
+def test_calibration_scores_each_row_once(spark, encoded, as_if_large):
+    scorer, seen = fit(encoded, TreeParams(trees=2)), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda label: seen.add(1) or label, "int", useArrow=False).asNondeterministic()
+    assert scorer.calibrated_on(encoded.withColumn("label", counted("label"))).calibration is not None
+    assert seen.value == encoded.count()

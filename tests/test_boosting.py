@@ -96,3 +96,7 @@ def test_calibration_scores_each_row_once(spark, encoded, as_if_large):
     counted = F.udf(lambda label: seen.add(1) or label, "int", useArrow=False).asNondeterministic()
     assert scorer.calibrated_on(encoded.withColumn("label", counted("label"))).calibration is not None
     assert seen.value == encoded.count()
+
+
+def test_a_fit_is_spread_once_it_outgrows_one_partition():
+    assert [packed_partition_count(rows, cores=12) for rows in (1, 10**6, 10**6 + 1)] == [1, 1, 6]

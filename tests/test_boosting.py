@@ -10,7 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from txnrisk.models.boosting import TreeParams
-from txnrisk.models.layout import VALIDATES, Matrix
+from txnrisk.models.layout import VALIDATES, Matrix, packed_partition_count
 from txnrisk.models.scorer import Scorer
 from txnrisk.models.search import Search
 from txnrisk.operators.features import NUMERIC
@@ -98,5 +98,9 @@ def test_calibration_scores_each_row_once(spark, encoded, as_if_large):
     assert seen.value == encoded.count()
 
 
+def test_tasks_follow_the_cores_until_they_are_full():
+    assert [packed_partition_count(rows, cores=12) for rows in (2 * 10**6, 2 * 10**7, 10**9)] == [12, 12, 504]
+
+
 def test_a_fit_is_spread_once_it_outgrows_one_partition():
     assert [packed_partition_count(rows, cores=12) for rows in (1, 10**6, 10**6 + 1)] == [1, 1, 6]

@@ -10,9 +10,11 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from txnrisk.models.boosting import TreeParams
+from txnrisk.models.histograms import Grower, Rows, Tree
 from txnrisk.models.layout import VALIDATES, Matrix, packed_partition_count
 from txnrisk.models.scorer import Scorer
 from txnrisk.models.search import Search
+from txnrisk.models.tree_fit import fit_trees
 from txnrisk.operators.features import NUMERIC
 from txnrisk.sources.scratch import stage
 
@@ -52,6 +54,12 @@ def jobs_of(spark):
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def tasks_of(spark, jobs):
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(info.numCompletedTasks for stage in stages if (info := tracker.getStageInfo(stage)))
+
+
 @pytest.mark.parametrize("validated", [False, True])
 def test_the_trees_and_their_early_stop_are_those_of_mllib(encoded, validated):
     trees = 40 if validated else 6
@@ -104,3 +112,27 @@ def test_tasks_follow_the_cores_until_they_are_full():
 
 def test_a_fit_is_spread_once_it_outgrows_one_partition():
     assert [packed_partition_count(rows, cores=12) for rows in (1, 10**6, 10**6 + 1)] == [1, 1, 6]
+
+
+def test_features_with_few_values_are_summed_in_one_pass_to_the_same_histograms():
+    chance, size = np.random.default_rng(2), 20_000
+    numbers = np.array([chance.integers(values, size=size) for values in (200, 2, 3)], float)
+    indicators = np.array([chance.integers(4, size=size), 4 + chance.integers(5, size=size)], np.uint8)
+    labels = chance.integers(2, size=size, dtype=np.uint8)
+    rows = Rows(numbers, indicators, labels, np.arange(size, dtype=np.uint64), np.zeros(size, bool))
+    grower = Grower(TreeParams(), size, 3 + 9).with_edges([rows])
+    (block,) = grower.bundled([rows])
+    cells = np.vstack([numbers + [[0], [200], [202]], indicators + 205]).astype(int)
+    normal, fraud = (np.bincount(cells[:, labels == label].ravel()) for label in (0, 1))
+    assert len(block.bundles) == 2
+    np.testing.assert_array_equal(grower.histograms(Tree(0), [1], [block])[1], [normal, fraud, fraud - normal])
+
+
+def test_a_level_takes_one_task_per_partition_and_one_to_choose_the_splits(spark, encoded):
+    with Matrix.of(encoded, partitions=2) as matrix:
+        rows = matrix.packed.rows()
+        rows.count()
+        grower = Grower(TreeParams(trees=2, max_leaves=8), matrix.size, matrix.packed.width)
+        with jobs_of(spark) as jobs:
+            fit_trees(rows, grower, validated=False)
+    assert len(jobs) == 1 + 2 * 3 and 0 < tasks_of(spark, jobs) <= 3 * len(jobs)

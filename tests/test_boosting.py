@@ -136,3 +136,11 @@ def test_a_level_takes_one_task_per_partition_and_one_to_choose_the_splits(spark
         with jobs_of(spark) as jobs:
             fit_trees(rows, grower, validated=False)
     assert len(jobs) == 1 + 2 * 3 and 0 < tasks_of(spark, jobs) <= 3 * len(jobs)
+
+
+def test_trees_score_runs_of_rows_as_mllib_scores_each_row(encoded, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.ensemble.RUN_NUMBERS", 1000)
+    scorer = fit(encoded, TreeParams(trees=12))
+    assert "ArrowEvalPython" in scorer.score(encoded)._jdf.queryExecution().executedPlan().toString()
+    by_row = Scorer(scorer.classifier, scorer.inputs)
+    np.testing.assert_allclose(scores(scorer, encoded), scores(by_row, encoded), rtol=0, atol=1e-14)

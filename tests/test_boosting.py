@@ -144,3 +144,9 @@ def test_trees_score_runs_of_rows_as_mllib_scores_each_row(encoded, monkeypatch)
     assert "ArrowEvalPython" in scorer.score(encoded)._jdf.queryExecution().executedPlan().toString()
     by_row = Scorer(scorer.classifier, scorer.inputs)
     np.testing.assert_allclose(scores(scorer, encoded), scores(by_row, encoded), rtol=0, atol=1e-14)
+
+
+def test_a_search_writes_no_model_for_its_trials(encoded, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.scorer.as_classifier", lambda *_: pytest.fail("a trial was written out"))
+    sample = encoded.withColumn("tuning_fold", F.pmod(F.hash("id"), F.lit(3)))
+    assert min(Search.run(sample, [TreeParams(trees=5), TreeParams(trees=9, row_share=0.8)]).means) > 0.6

@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from txnrisk.models.boosting import TreeParams
+from txnrisk.models.fraud_model import FraudModel, score_together
 from txnrisk.models.histograms import Grower, Rows, Tree
 from txnrisk.models.layout import VALIDATES, Matrix, packed_partition_count
 from txnrisk.models.scorer import Scorer
@@ -150,3 +151,12 @@ def test_a_search_writes_no_model_for_its_trials(encoded, monkeypatch):
     monkeypatch.setattr("txnrisk.models.scorer.as_classifier", lambda *_: pytest.fail("a trial was written out"))
     sample = encoded.withColumn("tuning_fold", F.pmod(F.hash("id"), F.lit(3)))
     assert min(Search.run(sample, [TreeParams(trees=5), TreeParams(trees=9, row_share=0.8)]).means) > 0.6
+
+
+def test_several_models_score_in_one_pass_as_each_does_alone(encoded):
+    short, long = (fit(encoded, TreeParams(trees)) for trees in (1, 4))
+    scored = score_together(encoded, {"one": FraudModel(None, [long]), "both": FraudModel(None, [short, long])})
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    _, one, both = zip(*sorted(scored.select("id", "one", "both").collect()))
+    assert list(one) == scores(long, encoded)
+    np.testing.assert_array_equal(both, np.add(scores(short, encoded), one) / 2)

@@ -424,3 +424,12 @@ def test_a_rerun_starts_at_the_first_stage_whose_input_has_changed(spark, data_d
     write_table(tmp_path, "csv_lines", landed_file(10**6, "users", "header"), part=1)
     assert stages_run(trees=5) == list(end_to_end.STAGES)
     assert stages_run(data_dir, trees=5) == list(end_to_end.STAGES)
+
+
+def test_training_stores_no_vectors(spark, tmp_path, monkeypatch):
+    payments = [transaction(f"{name}{n}", name) for name in "ab" for n in range(10)]
+    data_dir = write_tables(tmp_path, transactions=payments, users=[user("a", True), user("b")])
+    data = training.training_data(spark, data_dir)
+    monkeypatch.setattr("txnrisk.models.dataset.stage", lambda _: pytest.fail("the vectors were stored"))
+    (scorer,) = Trainer(data, trees=1).weighted().scorers
+    assert scorer.applied["rows"] == 16

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -160,3 +160,16 @@ def test_several_models_score_in_one_pass_as_each_does_alone(encoded):
     _, one, both = zip(*sorted(scored.select("id", "one", "both").collect()))
     assert list(one) == scores(long, encoded)
     np.testing.assert_array_equal(both, np.add(scores(short, encoded), one) / 2)
+
+
+def test_a_forest_scores_runs_of_rows_as_mllib_scores_each_row(encoded):
+    scorer = fit(encoded, RandomForestClassifier(numTrees=7, maxDepth=8, seed=1))
+    assert len(scorer.ensemble.trees) == 7
+    np.testing.assert_allclose(scores(scorer, encoded), scores(Scorer(scorer.classifier), encoded), rtol=0, atol=1e-14)
+
+
+def test_a_learner_that_draws_nothing_gets_fewer_tasks_and_the_same_fit(encoded, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.layout.ROWS_PER_PARTITION", 500)
+    merged, as_asked = (fit(encoded, LogisticRegression(maxIter=5), partitions) for partitions in (None, 7))
+    assert (merged.applied["partitions"], as_asked.applied["partitions"]) == (1, 7)
+    np.testing.assert_allclose(scores(merged, encoded), scores(as_asked, encoded), atol=1e-9)

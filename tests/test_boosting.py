@@ -39,6 +39,11 @@ def fit(encoded, params, partitions=None):
         return Scorer.fit(matrix, params)
 
 
+def fit_learner(encoded, learner, partitions=None):
+    with Matrix.of(encoded, partitions=partitions) as matrix:
+        return Scorer.fit(matrix, learner)
+
+
 def scores(scorer, encoded):
     return [score for _, score in sorted(scorer.score(encoded).select("id", "score").collect())]
 
@@ -163,13 +168,19 @@ def test_several_models_score_in_one_pass_as_each_does_alone(encoded):
 
 
 def test_a_forest_scores_runs_of_rows_as_mllib_scores_each_row(encoded):
-    scorer = fit(encoded, RandomForestClassifier(numTrees=7, maxDepth=8, seed=1))
+    scorer = fit_learner(encoded, RandomForestClassifier(numTrees=7, maxDepth=8, seed=1))
     assert len(scorer.ensemble.trees) == 7
     np.testing.assert_allclose(scores(scorer, encoded), scores(Scorer(scorer.classifier), encoded), rtol=0, atol=1e-14)
 
 
 def test_a_learner_that_draws_nothing_gets_fewer_tasks_and_the_same_fit(encoded, monkeypatch):
     monkeypatch.setattr("txnrisk.models.layout.ROWS_PER_PARTITION", 500)
-    merged, as_asked = (fit(encoded, LogisticRegression(maxIter=5), partitions) for partitions in (None, 7))
+    merged, as_asked = (fit_learner(encoded, LogisticRegression(maxIter=5), partitions) for partitions in (None, 7))
     assert (merged.applied["partitions"], as_asked.applied["partitions"]) == (1, 7)
     np.testing.assert_allclose(scores(merged, encoded), scores(as_asked, encoded), atol=1e-9)
+
+
+def test_many_partitions_are_added_up_in_steps_to_the_same_trees(encoded, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.tree_fit.FAN_IN", 2)
+    params = TreeParams(2, max_leaves=8)
+    assert scores(fit(encoded, params, 5), encoded) == scores(fit(encoded, params, 1), encoded)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, executed_plans, transaction, user, write_tables
 from txnrisk.models.recipes import Trainer
-from txnrisk.plans import training
+from txnrisk.plans import scoring, training
 
 USERS = [user(f"u{number}", number % 3 == 0, birth_year=1960 + number % 4) for number in range(10)]
 # The last two users are unknown.
@@ -36,3 +36,10 @@ def test_trees_score_feature_rows_as_their_vectors_without_assembling_those(spar
     assert_no_vector_is_read(plans, "ArrowEvalPython")
     assert len({row.score for row in found}) > 2
     assert_same_rows(found, model.score_encoded(data.encode(rows)).select("id", "score").collect())
+
+
+def test_a_model_is_fitted_calibrated_and_evaluated_without_assembling_vectors(spark, data_dir):
+    with executed_plans(spark) as plans:
+        rows = scoring.evaluate_saved_model(spark, data_dir, trees=2).collect()
+    assert_no_vector_is_read(plans, "MapInArrow")
+    assert [(row.test_rows, row.test_frauds) for row in rows] == [(80, 32)] * 3 and rows[0].auc > 0.8

@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from txnrisk.models import histograms, tree_fit
 from txnrisk.models.boosting import TreeParams
 from txnrisk.models.fraud_model import FraudModel, score_together
 from txnrisk.models.histograms import Grower, Rows, Tree
@@ -184,3 +185,18 @@ def test_many_partitions_are_added_up_in_steps_to_the_same_trees(encoded, monkey
     monkeypatch.setattr("txnrisk.models.tree_fit.FAN_IN", 2)
     params = TreeParams(2, max_leaves=8)
     assert scores(fit(encoded, params, 5), encoded) == scores(fit(encoded, params, 1), encoded)
+
+
+def random_rows(size):
+    chance = np.random.default_rng(3)
+    numbers, indicators = chance.normal(size=(2, size)), chance.integers(3, size=(1, size), dtype=np.uint8)
+    labels = (numbers.sum(axis=0) > chance.normal(size=size)).astype(np.uint8)
+    return Rows(numbers, indicators, labels, np.arange(size, dtype=np.uint64), np.zeros(size, bool))
+
+
+def test_a_fit_in_one_task_draws_its_rows_once_per_tree(monkeypatch):
+    uniform, turns = histograms._uniform, []
+    monkeypatch.setattr(histograms, "_uniform", lambda *draw: turns.append(draw[-1]) or uniform(*draw))
+    grower = Grower(TreeParams(trees=3, row_share=0.5), 2000, 5)
+    _, trees = tree_fit._boost(tree_fit._OnePartition([random_rows(2000)], grower), validated=False)
+    assert turns == [-1, 0, 1, 2] and all(len(tree.splits) > 7 and 900 < tree.rows(1) < 1100 for tree in trees)

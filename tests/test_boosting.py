@@ -200,3 +200,11 @@ def test_a_fit_in_one_task_draws_its_rows_once_per_tree(monkeypatch):
     grower = Grower(TreeParams(trees=3, row_share=0.5), 2000, 5)
     _, trees = tree_fit._boost(tree_fit._OnePartition([random_rows(2000)], grower), validated=False)
     assert turns == [-1, 0, 1, 2] and all(len(tree.splits) > 7 and 900 < tree.rows(1) < 1100 for tree in trees)
+
+
+def test_many_batches_are_summed_as_one_block_to_the_same_histograms():
+    rows = random_rows(500)
+    grower = Grower(TreeParams(), 20 * 500, 5).with_edges([rows])
+    (block,) = grower.bundled([rows] * 20)
+    whole, single = (grower.histograms(Tree(0), [1], blocks)[1] for blocks in ([block], grower.bundled([rows])))
+    np.testing.assert_array_equal(whole, 20 * single)

@@ -1,10 +1,13 @@
 """Training and scoring do no needless work, and steps that don't depend on each other don't wait for each other."""
 
+import threading
+
 import pytest
 
 from tests.support import assert_same_rows, executed_plans, transaction, user, write_tables
 from txnrisk.models.recipes import Trainer
-from txnrisk.plans import scoring, training
+from txnrisk.models.search import Search
+from txnrisk.plans import profiling, report, scoring, training
 
 USERS = [user(f"u{number}", number % 3 == 0, birth_year=1960 + number % 4) for number in range(10)]
 # The last two users are unknown.
@@ -28,6 +31,20 @@ def assert_no_vector_is_read(plans, operator):
     assert any(operator in plan for plan in plans) and not any("unwrap_udt" in plan for plan in plans)
 
 
+def assert_side_by_side(monkeypatch, job, calls, *steps):
+    """Hold the job at the given steps, and stop it once so many calls of them are under way at the same time."""
+    together = threading.Barrier(calls, timeout=120)
+
+    def hold(*_):
+        together.wait()
+        raise InterruptedError
+
+    for owner, name in steps:
+        monkeypatch.setattr(owner, name, hold)
+    with pytest.raises(InterruptedError):
+        job()
+
+
 def test_trees_score_feature_rows_as_their_vectors_without_assembling_those(spark, data):
     model = Trainer(data, trees=4).weighted()
     rows = data.features.replace("GBP", "never seen", "currency").union(data.features)
@@ -43,3 +60,8 @@ def test_a_model_is_fitted_calibrated_and_evaluated_without_assembling_vectors(s
         rows = scoring.evaluate_saved_model(spark, data_dir, trees=2).collect()
     assert_no_vector_is_read(plans, "MapInArrow")
     assert [(row.test_rows, row.test_frauds) for row in rows] == [(80, 32)] * 3 and rows[0].auc > 0.8
+
+
+def test_the_report_profiles_searches_and_fits_weighted_trees_side_by_side(spark, data_dir, monkeypatch):
+    steps = (profiling, "user_class_balance"), (Search, "run"), (Trainer, "weighted")
+    assert_side_by_side(monkeypatch, lambda: report.analysis_report(spark, data_dir), 3, *steps)

@@ -1,13 +1,15 @@
 """Training and scoring do no needless work, and steps that don't depend on each other don't wait for each other."""
 
 import threading
+from functools import partial
 
 import pytest
 
 from tests.support import assert_same_rows, executed_plans, transaction, user, write_tables
 from txnrisk.models.recipes import Trainer
+from txnrisk.models.scorer import Scorer
 from txnrisk.models.search import Search
-from txnrisk.plans import profiling, report, scoring, training
+from txnrisk.plans import from_features, profiling, report, scoring, training
 
 USERS = [user(f"u{number}", number % 3 == 0, birth_year=1960 + number % 4) for number in range(10)]
 # The last two users are unknown.
@@ -65,3 +67,9 @@ def test_a_model_is_fitted_calibrated_and_evaluated_without_assembling_vectors(s
 def test_the_report_profiles_searches_and_fits_weighted_trees_side_by_side(spark, data_dir, monkeypatch):
     steps = (profiling, "user_class_balance"), (Search, "run"), (Trainer, "weighted")
     assert_side_by_side(monkeypatch, lambda: report.analysis_report(spark, data_dir), 3, *steps)
+
+
+def test_small_trials_keep_every_core_of_a_cluster_busy(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    job = partial(from_features.feature_table_to_actions, spark, data_dir, candidates=8)
+    assert_side_by_side(monkeypatch, job, 24, (Scorer, "fit"))

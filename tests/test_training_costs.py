@@ -5,11 +5,13 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, executed_plans, transaction, user, write_tables
+from tests.support import assert_same_rows, count_scans, executed_plans, transaction, user, write_tables
+from txnrisk.models.dataset import TrainingData
 from txnrisk.models.recipes import Trainer
 from txnrisk.models.scorer import Scorer
 from txnrisk.models.search import Search
 from txnrisk.plans import from_features, profiling, report, scoring, training
+from txnrisk.sources.inputs import read_tables
 
 USERS = [user(f"u{number}", number % 3 == 0, birth_year=1960 + number % 4) for number in range(10)]
 # The last two users are unknown.
@@ -73,3 +75,11 @@ def test_small_trials_keep_every_core_of_a_cluster_busy(spark, data_dir, monkeyp
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     job = partial(from_features.feature_table_to_actions, spark, data_dir, candidates=8)
     assert_side_by_side(monkeypatch, job, 24, (Scorer, "fit"))
+
+
+def test_train_users_are_picked_from_totals_and_not_from_all_transactions(spark, data_dir, as_if_large):
+    with executed_plans(spark) as plans:
+        data = TrainingData.split_by_users(*read_tables(spark, data_dir, "transactions", "users"))
+    picking = [plan for plan in plans if "LeftSemi" in plan]
+    assert picking and count_scans(picking, "transactions") == 0
+    assert data.statistics.medians["birth_year"] == data.part("train").toPandas().birth_year.median()

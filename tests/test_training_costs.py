@@ -10,6 +10,7 @@ from txnrisk.models.dataset import TrainingData
 from txnrisk.models.recipes import Trainer
 from txnrisk.models.scorer import Scorer
 from txnrisk.models.search import Search
+from txnrisk.operators.validation import Screening
 from txnrisk.plans import from_features, profiling, report, scoring, training
 from txnrisk.sources.inputs import read_tables
 
@@ -83,3 +84,8 @@ def test_train_users_are_picked_from_totals_and_not_from_all_transactions(spark,
     picking = [plan for plan in plans if "LeftSemi" in plan]
     assert picking and count_scans(picking, "transactions") == 0
     assert data.statistics.medians["birth_year"] == data.part("train").toPandas().birth_year.median()
+
+
+def test_deliveries_are_screened_while_the_model_is_trained(spark, data_dir, monkeypatch):
+    steps = (TrainingData, "split_within_users"), (Screening, "of")
+    assert_side_by_side(monkeypatch, lambda: scoring.score_new_deliveries(spark, data_dir), 2, *steps)

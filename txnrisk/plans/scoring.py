@@ -23,6 +23,7 @@ from txnrisk.operators.sampling import MIN_TRANSACTIONS
 from txnrisk.operators.slicing import lookup
 from txnrisk.operators.validation import Screening
 from txnrisk.plans.training import PRODUCTION_MODEL, WEIGHTED_MODEL
+from txnrisk.session import run_concurrently
 from txnrisk.sources.deliveries import landed_lines
 from txnrisk.sources.inputs import read_tables
 from txnrisk.sources.layouts import TRANSACTIONS, USERS
@@ -192,6 +193,17 @@ def evaluate_saved_model(
     )
 
 
+def _screen_deliveries(lines: DataFrame, deployed: Deployment) -> tuple[Screening, Screening, DataFrame]:
+    """The verdicts on delivered transactions and users, and the new transactions with their users' stored ones."""
+    payments, accounts = (
+        Screening.of(lines, layout).against(stored.selectExpr("id AS key", "bigint(NULL) AS stored_batch_id"))
+        for layout, stored in ((TRANSACTIONS, deployed.transactions), (USERS, deployed.users))
+    )
+    arrivals = payments.accepted.select(*TRANSACTIONS.columns, "batch_id")
+    pasts = probably_in(deployed.transactions, arrivals, "user_id")
+    return payments, accounts, stage_if_large(arrivals.unionByName(pasts, allowMissingColumns=True))
+
+
 def score_new_deliveries(
     spark: SparkSession,
     data_dir: str,
@@ -210,17 +222,14 @@ def score_new_deliveries(
     delivered one with its id. The outputs are ``delivery_scores``, ``delivery_actions`` and ``delivery_quarantine``.
     """
     deployed = Deployment(spark, data_dir, out_dir, model_dir, name)
-    model, warehouse = deployed.train_if_missing("calibrated_weighted", trees, partitions).model, deployed.warehouse
-    lines = landed_lines(spark, deliveries_dir or data_dir)
-    payments, accounts = (
-        Screening.of(lines, layout).against(stored.selectExpr("id AS key", "bigint(NULL) AS stored_batch_id"))
-        for layout, stored in ((TRANSACTIONS, deployed.transactions), (USERS, deployed.users))
+    steps = (
+        lambda: deployed.train_if_missing("calibrated_weighted", trees, partitions).model,
+        lambda: _screen_deliveries(landed_lines(spark, deliveries_dir or data_dir), deployed),
     )
+    model, (payments, accounts, histories) = run_concurrently(spark, lambda step: step(), steps)
+    warehouse = deployed.warehouse
     warehouse.publish("delivery_quarantine", payments.refused.union(accounts.refused))
 
-    arrivals = payments.accepted.select(*TRANSACTIONS.columns, "batch_id")
-    pasts = probably_in(deployed.transactions, arrivals, "user_id")
-    histories = stage_if_large(arrivals.unionByName(pasts, allowMissingColumns=True))
     features = model.encoder.features(histories, deployed.users.unionByName(accounts.accepted.select(*USERS.columns)))
     scored = model.score_features(features.where("batch_id IS NOT NULL")).withColumn("label", as_label())
     columns = "id", "user_id", "batch_id", "txn_count", "rolling_sum", "label", "score"

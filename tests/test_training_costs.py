@@ -89,3 +89,10 @@ def test_train_users_are_picked_from_totals_and_not_from_all_transactions(spark,
 def test_deliveries_are_screened_while_the_model_is_trained(spark, data_dir, monkeypatch):
     steps = (TrainingData, "split_within_users"), (Screening, "of")
     assert_side_by_side(monkeypatch, lambda: scoring.score_new_deliveries(spark, data_dir), 2, *steps)
+
+
+def test_unknown_users_are_judged_without_assembling_vectors(spark, data_dir):
+    with executed_plans(spark) as plans:
+        rows = scoring.score_unlabeled(spark, data_dir, trees=2).collect()
+    assert_no_vector_is_read(plans, "ArrowEvalPython")
+    assert sorted(row.user_id for row in rows) == ["u10"] * 40 + ["u11"] * 40

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, count_scans, executed_plans, transaction, user, write_tables
+from tests.support import assert_same_rows, count_scans, executed_plans, message, transaction, user, write_tables
 from txnrisk.models.dataset import TrainingData
 from txnrisk.models.recipes import Trainer
 from txnrisk.models.scorer import Scorer
@@ -13,6 +13,7 @@ from txnrisk.models.search import Search
 from txnrisk.operators.validation import Screening
 from txnrisk.plans import from_features, profiling, report, scoring, training
 from txnrisk.sources.inputs import read_tables
+from txnrisk.streaming.transactions import stream_score_transactions
 
 USERS = [user(f"u{number}", number % 3 == 0, birth_year=1960 + number % 4) for number in range(10)]
 # The last two users are unknown.
@@ -96,3 +97,11 @@ def test_unknown_users_are_judged_without_assembling_vectors(spark, data_dir):
         rows = scoring.score_unlabeled(spark, data_dir, trees=2).collect()
     assert_no_vector_is_read(plans, "ArrowEvalPython")
     assert sorted(row.user_id for row in rows) == ["u10"] * 40 + ["u11"] * 40
+
+
+def test_the_feed_is_scored_without_assembling_vectors(spark, tmp_path):
+    data_dir = write_tables(tmp_path, transactions=PAYMENTS, users=USERS, transaction_feed=[message(1, "new", "u0")])
+    with executed_plans(spark) as plans:
+        rows = stream_score_transactions(spark, data_dir, trees=2).collect()
+    assert_no_vector_is_read(plans, "ArrowEvalPython")
+    assert [(row.id, row.txn_count) for row in rows] == [("new", 41)]

@@ -1,7 +1,8 @@
 """Boosting gives MLlib's trees, on any partitioning, at a cost that follows the rows alone."""
 
+import pickle
 import uuid
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from txnrisk.models.search import Search
 from txnrisk.models.tree_fit import fit_trees
 from txnrisk.operators.features import NUMERIC
 from txnrisk.sources.scratch import stage
+from txnrisk.sources.shipping import ship_package
 
 
 @pytest.fixture(scope="module")
@@ -208,3 +210,19 @@ def test_many_batches_are_summed_as_one_block_to_the_same_histograms():
     (block,) = grower.bundled([rows] * 20)
     whole, single = (grower.histograms(Tree(0), [1], blocks)[1] for blocks in ([block], grower.bundled([rows])))
     np.testing.assert_array_equal(whole, 20 * single)
+
+
+def test_cached_blocks_hold_each_feature_once_and_give_the_same_trees(spark):
+    chance, size = np.random.default_rng(4), 40_000
+    numbers = np.array([chance.integers(values, size=size) for values in (200, *[2] * 12)], float)
+    indicators = np.array([chance.integers(3, size=size), 3 + chance.integers(300, size=size)], np.uint16)
+    risk = numbers[0] / 50 + numbers[1:5].sum(axis=0) + 2 * (indicators[0] == 1) + chance.normal(size=size)
+    rows = Rows(numbers, indicators, (risk > 5).view(np.uint8), np.arange(size, dtype=np.uint64), np.zeros(size, bool))
+    halves = [Rows(*(array[..., half::2] for array in rows)) for half in (0, 1)]
+    grower = Grower(TreeParams(trees=2), size, 13 + 303)
+    ship_package(spark)
+    with closing(tree_fit._Partitions(spark.sparkContext.parallelize(halves, 2), grower)) as spread:
+        assert spread.blocks.map(lambda block: len(pickle.dumps(block))).sum() < 10 * size
+        _, trees = tree_fit._boost(spread, validated=False)
+    assert len(trees[1].splits) > 20
+    assert trees == tree_fit._boost(tree_fit._OnePartition([rows], grower), validated=False)[1]

@@ -4,12 +4,16 @@ import threading
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, count_scans, executed_plans, message, transaction, user, write_tables
+from txnrisk.models.boosting import TreeParams
 from txnrisk.models.dataset import TrainingData
+from txnrisk.models.layout import Matrix
 from txnrisk.models.recipes import Trainer
 from txnrisk.models.scorer import Scorer
 from txnrisk.models.search import Search
+from txnrisk.operators.encoding import ENTRIES, entries_of
 from txnrisk.operators.validation import Screening
 from txnrisk.plans import from_features, profiling, report, scoring, training
 from txnrisk.sources.inputs import read_tables
@@ -104,3 +108,15 @@ def test_the_feed_is_scored_without_assembling_vectors(spark, tmp_path):
         rows = stream_score_transactions(spark, data_dir, trees=2).collect()
     assert_no_vector_is_read(plans, "ArrowEvalPython")
     assert [(row.id, row.txn_count) for row in rows] == [("new", 41)]
+
+
+def test_trees_are_handed_one_plain_value_per_feature_and_fit_and_score_as_on_vectors(data, monkeypatch):
+    handed = data.encoded.select(entries_of(data.encoded)).schema[0].dataType
+    assert [field.dataType.simpleString() for field in handed] == ["double"] * 12 + ["int"] * 10
+    monkeypatch.setattr("txnrisk.models.ensemble.RUN_NUMBERS", 100)
+    params, scores = TreeParams(trees=3, min_leaf_rows=5), []
+    for encoded in (data.encoded, data.encoded.drop(ENTRIES)):
+        rows = encoded.withColumn("label", F.pmod(F.hash("id"), F.lit(2)))
+        with Matrix.of(rows, params) as matrix:
+            scores.append(sorted(Scorer.fit(matrix, params).score(rows).select("id", "score").collect()))
+    assert scores[0] == scores[1] and len({row.score for row in scores[0]}) > 5
